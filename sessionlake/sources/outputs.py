@@ -78,6 +78,15 @@ def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
     )
 
 
+def read_partitioned(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Read a partitioned Parquet table with ``schema``, columns in its order.
+
+    Partition columns take their types from ``schema`` (no inference) and
+    are moved back to their place in it.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def day_path(root: str, column: str, day: str) -> str:
     return f"{root.rstrip('/')}/{column}={day}"
 
@@ -109,7 +118,7 @@ def write_events(classified: DataFrame, root: str, day: str | None = None) -> No
 
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(EVENTS_SCHEMA).parquet(root)
+    return read_partitioned(spark, EVENTS_SCHEMA, root)
 
 
 def read_clean_events(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -160,7 +169,7 @@ def write_sessions(sessions: DataFrame, root: str, day: str | None = None) -> No
 
 
 def read_sessions(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    sessions = spark.read.schema(SESSION_SCHEMA).parquet(root)
+    sessions = read_partitioned(spark, SESSION_SCHEMA, root)
     if day is not None:
         sessions = sessions.where(F.col("etl_date") == F.lit(day))
     return sessions
