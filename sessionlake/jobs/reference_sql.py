@@ -305,6 +305,12 @@ SELECT coalesce(sent.etl_date, stored.etl_date) AS etl_date,
 FROM sent FULL OUTER JOIN stored ON sent.etl_date = stored.etl_date
 """
 
+def moved_to(day: str, ts: str = "event_time") -> str:
+    """An instant moved onto ``day`` (a DATE expression), keeping its UTC time of day."""
+    wall = f"({ts} AT TIME ZONE 'UTC')"
+    return f"((CAST({day} AS TIMESTAMP) + ({wall} - date_trunc('day', {wall}))) AT TIME ZONE 'UTC')"
+
+
 LAKE_PROFILE = "SELECT date, CAST(count(*) AS BIGINT) AS rows FROM lake_events GROUP BY date"
 
 LAKE_DATES = "SELECT DISTINCT date FROM lake_events WHERE date IS NOT NULL ORDER BY date"
@@ -312,11 +318,11 @@ LAKE_DATES = "SELECT DISTINCT date FROM lake_events WHERE date IS NOT NULL ORDER
 LAKE_DAY = "SELECT * FROM lake_events WHERE date = '2025-03-17'"
 
 REBASED_LAKE_DAY = """
-SELECT event_time + (DATE '2025-03-19' - DATE '2025-03-17') * INTERVAL 1 DAY AS event_time,
+SELECT {moved} AS event_time,
        event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
        '2025-03-19' AS date
 FROM lake_events WHERE date = '2025-03-17'
-"""
+""".replace("{moved}", moved_to("DATE '2025-03-19'"))
 
 _NEAREST = f"""
 targets AS (SELECT DISTINCT {_VALID_DAY} AS target_date FROM job_runs WHERE {_VALID_DAY} IS NOT NULL),
@@ -338,14 +344,14 @@ NEAREST_LAKE_DAYS = f"WITH {_NEAREST} SELECT * FROM nearest"
 SLICES_FOR_RUNS = f"""
 WITH {_NEAREST}
 SELECT n.target_date, n.source_date,
-       l.event_time + datediff('day', n.source_date, n.target_date) * INTERVAL 1 DAY AS event_time,
+       {moved_to("n.target_date", "l.event_time")} AS event_time,
        l.event_type, l.product_id, l.category_id, l.category_code, l.brand, l.price, l.user_id, l.user_session
 FROM lake_events l JOIN nearest n ON CAST(l.date AS DATE) = n.source_date
 """
 
 DAY_SLICE = f"""
 WITH {_NEAREST}
-SELECT l.event_time + datediff('day', n.source_date, n.target_date) * INTERVAL 1 DAY AS event_time,
+SELECT {moved_to("n.target_date", "l.event_time")} AS event_time,
        l.event_type, l.product_id, l.category_id, l.category_code, l.brand, l.price, l.user_id, l.user_session,
        n.source_date
 FROM lake_events l JOIN nearest n ON CAST(l.date AS DATE) = n.source_date
