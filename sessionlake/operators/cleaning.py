@@ -101,6 +101,35 @@ def filter_future_events(df: DataFrame, as_of: str | datetime) -> DataFrame:
     return df.where(F.col("event_time") <= instant_literal(as_of))
 
 
+def with_typed_values(df: DataFrame, pattern: str = STRICT_PATTERN) -> DataFrame:
+    """Raw rows plus ``event_ts`` and ``price_value``, each parsed once.
+
+    Later steps refer to these columns instead of repeating the parse; since
+    they are referenced several times, Catalyst keeps this projection apart
+    instead of copying the parse into every consumer.
+    """
+    return df.withColumns({"event_ts": typed_event_time(df, pattern=pattern), "price_value": typed_price(df)})
+
+
+def _reason(as_of: str | datetime) -> Column:
+    return (
+        F.when(F.col("user_session").isNull(), F.lit("missing_session"))
+        .when(F.col("user_id").isNull(), F.lit("missing_user"))
+        .when(F.col("event_ts").isNull(), F.lit("bad_time"))
+        .when(~purchase_rule_keeps(F.col("event_type"), F.col("price_value")), F.lit("bad_purchase"))
+        .when(F.col("event_ts") > instant_literal(as_of), F.lit("future"))
+    )
+
+
+def classify(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> DataFrame:
+    """Raw rows with ``event_ts``, ``price_value`` and ``reason``.
+
+    ``reason`` is the first cleaning rule the row breaks, in the order of
+    ``REJECT_REASONS``, or NULL for a row that cleaning keeps.
+    """
+    return with_typed_values(df, pattern).withColumn("reason", _reason(as_of))
+
+
 def clean_events(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> DataFrame:
     """The full cleaning as one projection and one filter.
 
@@ -108,26 +137,22 @@ def clean_events(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PAT
     keeps rows with a session, a user and a time at or before ``as_of`` that
     pass the purchase rule. Every other column is passed through as is.
     """
-    typed = df.withColumns(
-        {
-            "event_time": typed_event_time(df, pattern=pattern),
-            "price": typed_price(df),
-        }
-    ).withColumnRenamed("user_session", "session_id")
-    keep = (
-        F.col("session_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("event_time").isNotNull()
-        & purchase_rule_keeps(F.col("event_type"), F.col("price"))
-        & (F.col("event_time") <= instant_literal(as_of))
-    )
-    return typed.where(keep)
+    kept = classify(df, as_of, pattern).where(F.col("reason").isNull())
+    columns = [
+        F.col("event_ts").alias("event_time") if c == "event_time"
+        else F.col("price_value").alias("price") if c == "price"
+        else F.col(c).alias("session_id") if c == "user_session"
+        else F.col(c)
+        for c in df.columns
+    ]
+    return kept.select(*columns)
 
 
 def rejection_reason(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> Column:
     """The first cleaning rule a raw row breaks, NULL when the row is kept.
 
-    Works on raw rows (``user_session`` not yet renamed).
+    A single column expression for use inside one projection; prefer
+    ``classify`` when the typed values are needed too.
     """
     event_time = typed_event_time(df, pattern=pattern)
     price = typed_price(df)
@@ -145,4 +170,4 @@ def rejected_rows(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PA
 
     Kept rows (``clean_events``) plus these rows are exactly the input.
     """
-    return df.withColumn("reason", rejection_reason(df, as_of, pattern)).where(F.col("reason").isNotNull())
+    return classify(df, as_of, pattern).where(F.col("reason").isNotNull()).select(*df.columns, "reason")

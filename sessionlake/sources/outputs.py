@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionlake.operators.cleaning import rejection_reason, typed_event_time, typed_price
+from sessionlake.operators.cleaning import classify
 from sessionlake.schemas import SESSION_SCHEMA, without
 
 CLEAN = "clean"
@@ -58,20 +58,20 @@ def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
     Raw text of time and price is kept only on rejected rows, so the
     quarantine can give back each removed row exactly as delivered.
     """
-    reason = rejection_reason(raw, as_of)
-    rejected = reason.isNotNull()
-    return raw.select(
-        typed_event_time(raw).alias("event_time"),
+    classified = classify(raw, as_of)
+    rejected = F.col("reason").isNotNull()
+    return classified.select(
+        F.col("event_ts").alias("event_time"),
         F.col("product_id").cast("string"),
         F.col("category_id").cast("string"),
         F.col("category_code"),
         F.col("brand"),
-        typed_price(raw).alias("price"),
+        F.col("price_value").alias("price"),
         F.col("user_id").cast("string"),
         F.col("user_session").alias("session_id"),
         F.when(rejected, F.col("event_time").cast("string")).alias("raw_event_time"),
         F.when(rejected, F.col("price").cast("string")).alias("raw_price"),
-        reason.alias("reason"),
+        F.col("reason"),
         F.col("file_date"),
         F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(CLEAN)).alias("status"),
         F.col("event_type"),
