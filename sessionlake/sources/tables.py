@@ -11,6 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that plans fewer splits than the cluster has cores.
+
+    A small table stored as one row group is read by one task, which then
+    parses every row alone. When the planned scan has fewer partitions than
+    ``min_partitions`` (default: the session's parallelism), rows are dealt
+    round-robin over that many partitions; a large input, which always has
+    more splits than cores, is returned untouched, so no shuffle is added at
+    scale. Filters on the result are still pushed below to the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -20,8 +36,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows of the delivered day files: nine text columns and ``file_date``."""
-    return read_table(spark, tables_dir, "shop_events")
+    """Raw rows of the delivered day files: nine text columns and ``file_date``.
+
+    Every row's text is parsed, so a scan of few splits is spread over the
+    session's cores first (see ``spread_small_input``).
+    """
+    return spread_small_input(read_table(spark, tables_dir, "shop_events"))
 
 
 def lake_events(spark: SparkSession, tables_dir: str) -> DataFrame:
