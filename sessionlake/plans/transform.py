@@ -55,7 +55,10 @@ def run_transform(
     ``raw`` has the nine text columns and ``file_date``. With ``day`` given,
     only that day's rows are used and its output folders are replaced
     whole; otherwise every day in ``raw`` is processed in the same jobs and
-    only those days' partitions are replaced. Days whose drop rate exceeds
+    the partitions of those days that the run did not write (an event type
+    or a whole session day that disappeared) are emptied, so each processed
+    day ends holding exactly this run's rows. The per-day report (one row
+    per day) is kept as a small local table. Days whose drop rate exceeds
     ``threshold`` raise a ``DropRateWarning``; the run never fails on it.
     """
     as_of = as_instant(as_of)
@@ -66,20 +69,30 @@ def run_transform(
         raw = raw.where(F.col("file_date") == F.lit(day))
 
     seen = Observation("transform_input")
+    leaf = F.struct("file_date", "status", "event_type")
     classified = outputs.classify_events(raw, as_of).observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.collect_set("file_date").alias("days")
+        seen, F.count(F.lit(1)).alias("rows"), F.collect_set(leaf).alias("leaves")
     )
     outputs.write_events(classified, events_root, day)
-    days = sorted(seen.get["days"]) if day is None else [day]
+    leaves = {tuple(v) for v in seen.get["leaves"]}
+    days = sorted({v[0] for v in leaves}) if day is None else [day]
     log.info("transform read %s raw rows of %d day(s)", seen.get["rows"], len(days))
+    if day is None:
+        stored = outputs.without_partitions(outputs.EVENTS_SCHEMA, ["file_date", *outputs.EVENT_PARTITIONS])
+        outputs.clear_stale_partitions(spark, events_root, "file_date", days, leaves, outputs.EVENT_PARTITIONS, stored)
 
     clean = outputs.read_clean_events(spark, events_root, day)
     if day is None:
         clean = clean.where(F.col("file_date").isin(days))
     sessions = session_stats(clean, as_of, etl_date=day)
-    outputs.write_sessions(sessions, sessions_root, day)
+    written = Observation("transform_sessions")
+    outputs.write_sessions(sessions.observe(written, F.collect_set("etl_date").alias("days")), sessions_root, day)
+    if day is None:
+        stored = outputs.without_partitions(sessions.schema, ["etl_date"])
+        session_days = {(d,) for d in written.get["days"]}
+        outputs.clear_stale_partitions(spark, sessions_root, "etl_date", days, session_days, [], stored)
 
     counts = outputs.run_counts(spark, events_root, sessions_root, days)
-    report = drop_rate_report(counts, threshold)
+    report = drop_rate_report(spark.createDataFrame(counts.collect(), counts.schema), threshold)
     flagged = [r["file_date"] for r in warn_high_drop_rates(report)]
     return TransformRun(events_root, sessions_root, days, report, flagged)

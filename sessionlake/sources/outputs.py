@@ -78,6 +78,11 @@ def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
     )
 
 
+def without_partitions(schema: T.StructType, columns: list[str]) -> T.StructType:
+    """The stored (file) schema: ``schema`` minus its partition columns."""
+    return T.StructType([f for f in schema.fields if f.name not in columns])
+
+
 def read_partitioned(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Read a partitioned Parquet table with ``schema``, columns in its order.
 
@@ -104,6 +109,59 @@ def replace_partitions(rows: DataFrame, root: str, partition_by: list[str]) -> N
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root)
 
 
+def partition_dir_name(spark: SparkSession, column: str, value: str | None) -> str:
+    """The folder name Spark gives a partition value (escaped; NULL and
+    empty text go to the default partition)."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    if value is None or value == "":
+        return f"{column}={utils.DEFAULT_PARTITION_NAME()}"
+    return f"{column}={utils.escapePathName(value)}"
+
+
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [
+        st.getPath().getName()
+        for st in fs.listStatus(hadoop_path)
+        if st.isDirectory() and "=" in st.getPath().getName() and not st.getPath().getName().startswith(("_", "."))
+    ]
+
+
+def clear_stale_partitions(
+    spark: SparkSession, root: str, day_column: str, days: list[str], written: set[tuple], levels: list[str], schema
+) -> list[str]:
+    """Empty the partitions of ``days`` that this run did not write.
+
+    Dynamic partition overwrite swaps in only the partitions that receive
+    rows, so a day re-run without, say, an event type it had before would
+    keep that type's earlier files. ``written`` holds the partition values
+    (day first, then ``levels``) the run wrote; every other existing
+    partition folder of those days is overwritten with no rows. Returns the
+    folders emptied.
+    """
+    expected = {
+        "/".join([partition_dir_name(spark, day_column, key[0])] + [
+            partition_dir_name(spark, col, value) for col, value in zip(levels, key[1:])
+        ])
+        for key in written
+    }
+    existing: list[str] = []
+    for day in days:
+        frontier = [partition_dir_name(spark, day_column, day)]
+        for _ in levels:
+            frontier = [f"{p}/{child}" for p in frontier for child in _child_dirs(spark, f"{root.rstrip('/')}/{p}")]
+        existing.extend(frontier)
+    stale = sorted(set(existing) - expected)
+    empty = spark.createDataFrame([], schema)
+    for folder in stale:
+        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
+    return stale
+
+
 def write_events(classified: DataFrame, root: str, day: str | None = None) -> None:
     """Write classified events; one day replaces its folder, else dynamic.
 

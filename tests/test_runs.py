@@ -171,3 +171,30 @@ def test_conformed_rows_fit_the_warehouse_schema(spark):
     from sessionlake.schemas import WAREHOUSE_SCHEMA
 
     assert [(f.name, f.dataType) for f in rows.schema.fields] == [(f.name, f.dataType) for f in WAREHOUSE_SCHEMA.fields]
+
+
+def test_multi_day_rerun_empties_a_day_that_lost_all_rows(spark, tmp_path):
+    root = str(tmp_path / "run")
+    raw = _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25"))
+    run_transform(raw, root, AS_OF)
+    broken = _day_rows(spark, "2020-09-24").unionByName(
+        raw_frame(spark, [raw_row(day="2020-09-25", session=None), raw_row(day="2020-09-25", user=None)])
+    )
+    again = run_transform(broken, root, AS_OF)
+    per_day = {r["etl_date"]: r["count"] for r in again.sessions().groupBy("etl_date").count().collect()}
+    assert per_day == {"2020-09-24": 2}
+    report = {r["file_date"]: (r["raw_rows"], r["clean_rows"]) for r in again.report.collect()}
+    assert report == {"2020-09-24": (3, 3), "2020-09-25": (2, 0)}
+
+
+def test_multi_day_rerun_drops_vanished_event_types(spark, tmp_path):
+    root = str(tmp_path / "run")
+    first = _day_rows(spark, "2020-09-24", ("view", " purchase", "a/b", "cart")).unionByName(
+        raw_frame(spark, [raw_row(event_type=None, price="1.00"), raw_row(day="2020-09-25")])
+    )
+    run_transform(first, root, AS_OF)
+    again = run_transform(_day_rows(spark, "2020-09-24", ("view",)).unionByName(
+        raw_frame(spark, [raw_row(day="2020-09-25")])), root, AS_OF)
+    types = sorted(r["event_type"] for r in again.clean_events().where("file_date = '2020-09-24'").collect())
+    assert types == ["view"]
+    assert again.clean_events().where("file_date = '2020-09-25'").count() == 1
