@@ -143,3 +143,13 @@ def drop_rate_check(
     local = spark.createDataFrame(rows, report.schema)
     quality.warn_high_drop_rates(local)
     return local
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered one or more days after their event day, per file day."""
+    return quality.late_arrivals(shop_events(spark, tables_dir))
+
+
+def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines repeated within a file or re-sent from the previous day's file."""
+    return quality.repeated_deliveries(shop_events(spark, tables_dir))

@@ -384,3 +384,41 @@ SELECT file_date, raw_rows, clean_rows,
        CASE WHEN raw_rows = 0 THEN 0.0 ELSE (raw_rows - clean_rows) / raw_rows END > 0.05 AS warn
 FROM ({STAGE_ROW_COUNTS})
 """
+
+LATE_ARRIVALS = f"""
+SELECT file_date, days_late, CAST(count(*) AS BIGINT) AS rows
+FROM (
+    SELECT file_date,
+           CAST(datediff('day', CAST(ts AT TIME ZONE 'UTC' AS DATE), CAST(file_date AS DATE)) AS INTEGER) AS days_late
+    FROM (SELECT file_date, {_LENIENT_TIME} AS ts FROM shop_events)
+)
+WHERE days_late >= 1
+GROUP BY file_date, days_late
+"""
+
+REPEATED_DELIVERIES = """
+WITH counted AS (
+    SELECT file_date, event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+           user_session, count(*) AS copies
+    FROM shop_events
+    GROUP BY ALL
+),
+resent AS (
+    SELECT c.file_date, sum(c.copies) AS resent
+    FROM counted c
+    WHERE EXISTS (
+        SELECT 1 FROM counted p
+        WHERE CAST(CAST(p.file_date AS DATE) + INTERVAL 1 DAY AS DATE) = CAST(c.file_date AS DATE)
+          AND p.event_time IS NOT DISTINCT FROM c.event_time AND p.event_type IS NOT DISTINCT FROM c.event_type
+          AND p.product_id IS NOT DISTINCT FROM c.product_id AND p.category_id IS NOT DISTINCT FROM c.category_id
+          AND p.category_code IS NOT DISTINCT FROM c.category_code AND p.brand IS NOT DISTINCT FROM c.brand
+          AND p.price IS NOT DISTINCT FROM c.price AND p.user_id IS NOT DISTINCT FROM c.user_id
+          AND p.user_session IS NOT DISTINCT FROM c.user_session
+    )
+    GROUP BY c.file_date
+)
+SELECT counted.file_date, CAST(sum(copies) AS BIGINT) AS raw_rows, CAST(sum(copies - 1) AS BIGINT) AS repeated_in_file,
+       CAST(coalesce(max(resent.resent), 0) AS BIGINT) AS resent_from_previous_day
+FROM counted LEFT JOIN resent USING (file_date)
+GROUP BY counted.file_date
+"""

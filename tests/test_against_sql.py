@@ -63,6 +63,8 @@ CASES = {
     "write_session_stats": (runs.write_session_stats, sql.SESSION_ROWS_OF_DAY),
     "transform_day": (runs.transform_day, sql.SESSION_ROWS_OF_DAY),
     "backfill_days": (runs.backfill_days, sql.SESSION_ROWS),
+    "late_arrivals": (events.late_arrivals, sql.LATE_ARRIVALS),
+    "repeated_deliveries": (events.repeated_deliveries, sql.REPEATED_DELIVERIES),
 }
 
 ORDERED = {
