@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionlake.jobs import AS_OF
 from sessionlake.operators import cleaning, conform, lake, quality, reports, sessions
 from sessionlake.schemas import RAW_TABLE_COLUMNS, SESSION_COLUMNS
+from sessionlake.sources import outputs, workdir
 from sessionlake.sources.tables import shop_events, stored_sessions
 
 TRANSFORM_DAY = "2025-04-07"
@@ -54,10 +55,15 @@ def clean_events(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
     return cleaning.clean_events(shop_events(spark, tables_dir), as_of)
 
 
-def rejected_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Every raw row cleaning removes, with the first rule it breaks."""
-    raw = shop_events(spark, tables_dir)
-    return cleaning.rejected_rows(raw, as_of).select(*RAW_TABLE_COLUMNS, "reason")
+def rejected_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_root: str | None = None) -> DataFrame:
+    """Every raw row cleaning removes, with the first rule it breaks.
+
+    The rows are written as the quarantine beside the clean events of every
+    file day (one classification, one write) and read back from there.
+    """
+    root = out_root or workdir.fresh_dir(spark, "events")
+    outputs.write_events(outputs.classify_events(shop_events(spark, tables_dir), as_of), root)
+    return outputs.read_rejected_events(spark, root).select(*RAW_TABLE_COLUMNS, "reason")
 
 
 def derive_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
