@@ -115,12 +115,16 @@ def move_to_day(ts: Column, day: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + shift)
 
 
-def as_instant(value: str | datetime) -> datetime:
+def as_instant(value: str | datetime | None) -> datetime:
     """Normalise a run's fixed current time to an aware UTC datetime.
 
-    Accepts an aware datetime, a naive one (taken as UTC) or text such as
-    ``2025-06-01 00:00:00`` or ``2025-06-01T00:00:00+00:00``.
+    Accepts an aware datetime, a naive one (taken as UTC), text such as
+    ``2025-06-01 00:00:00`` or ``2025-06-01T00:00:00+00:00``, or None for
+    the current time. A run converts it once at its start, so every step
+    sees the same instant.
     """
+    if value is None:
+        return datetime.now(timezone.utc)
     if isinstance(value, str):
         text = value.strip().replace(" UTC", "+00:00").replace("Z", "+00:00")
         value = datetime.fromisoformat(text)

@@ -148,23 +148,6 @@ def clean_events(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PAT
     return kept.select(*columns)
 
 
-def rejection_reason(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> Column:
-    """The first cleaning rule a raw row breaks, NULL when the row is kept.
-
-    A single column expression for use inside one projection; prefer
-    ``classify`` when the typed values are needed too.
-    """
-    event_time = typed_event_time(df, pattern=pattern)
-    price = typed_price(df)
-    return (
-        F.when(F.col("user_session").isNull(), F.lit("missing_session"))
-        .when(F.col("user_id").isNull(), F.lit("missing_user"))
-        .when(event_time.isNull(), F.lit("bad_time"))
-        .when(~purchase_rule_keeps(F.col("event_type"), price), F.lit("bad_purchase"))
-        .when(event_time > instant_literal(as_of), F.lit("future"))
-    )
-
-
 def rejected_rows(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> DataFrame:
     """Every raw row that cleaning removes, unchanged, with its ``reason``.
 
