@@ -58,11 +58,13 @@ def clean_events(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 def rejected_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_root: str | None = None) -> DataFrame:
     """Every raw row cleaning removes, with the first rule it breaks.
 
-    The rows are written as the quarantine beside the clean events of every
-    file day (one classification, one write) and read back from there.
+    The rows are written as the quarantine partitions (``status=rejected``)
+    of the events layout, where a transform puts them beside the clean
+    events, and read back from there.
     """
     root = out_root or workdir.fresh_dir(spark, "events")
-    outputs.write_events(outputs.classify_events(shop_events(spark, tables_dir), as_of), root)
+    classified = outputs.classify_events(shop_events(spark, tables_dir), as_of)
+    outputs.write_events(classified.where(F.col("status") == outputs.REJECTED), root)
     return outputs.read_rejected_events(spark, root).select(*RAW_TABLE_COLUMNS, "reason")
 
 

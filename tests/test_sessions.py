@@ -116,3 +116,20 @@ def test_rollup_aggregates_partially_before_the_shuffle(spark):
     assert "partial_count" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert stats.where(F.col("event_count") == 30).count() == 1
+
+
+def test_rollup_does_not_depend_on_partitioning(spark):
+    rows = [
+        raw_row(time=f"2020-09-24 10:{m:02d}:00+00:00", session=f"s{m % 7}", user=f"u{m % 3}",
+                event_type="purchase" if m % 5 == 0 else "view", price=f"{m}.25")
+        for m in range(60)
+    ]
+    raw = raw_frame(spark, rows)
+    base = sorted(map(tuple, sessions.session_stats(cleaning.clean_events(raw, AS_OF), AS_OF).collect()))
+    for parts in (1, 3, 11):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            again = sessions.session_stats(cleaning.clean_events(raw.repartition(parts), AS_OF), AS_OF)
+            assert sorted(map(tuple, again.collect())) == base
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
