@@ -67,8 +67,9 @@ FROM (SELECT event_time, {_LENIENT_TIME} AS ts FROM shop_events)
 """
 
 TYPED_EVENT_ROWS = f"""
-SELECT {_LENIENT_TIME} AS event_time, event_type, product_id, category_id, category_code, brand,
-       {_PRICE} AS price, user_id, user_session, file_date
+SELECT {_LENIENT_TIME} AS event_time, nullif(event_type, '') AS event_type, nullif(product_id, '') AS product_id,
+       nullif(category_id, '') AS category_id, nullif(category_code, '') AS category_code, nullif(brand, '') AS brand,
+       {_PRICE} AS price, nullif(user_id, '') AS user_id, nullif(user_session, '') AS user_session, file_date
 FROM shop_events
 """
 
