@@ -11,6 +11,12 @@ resumes with the first unfinished batch, and a batch that is run again
 re-reads the same files and writes the same rows over the same days. So
 every file counts exactly once, each day's rows appear whole, and a later
 file never touches an earlier day.
+
+A day must reach the input folder whole: as one file, or as a folder of
+part files moved in once complete (write it elsewhere, then rename it in).
+The file source never splits a file between batches, so every batch then
+holds complete days. ``max_files_per_trigger`` bounds the batch size and is
+safe only when each day is a single file.
 """
 
 from __future__ import annotations
@@ -33,7 +39,8 @@ def raw_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger:
     """A stream of raw rows from day files under ``input_dir``, with ``file_date``.
 
     Columns are declared as text; each file's header is checked against
-    them. ``file_date`` is the day in the file's name.
+    them. ``file_date`` is the day in the file's name (``events_<day>.csv``,
+    a file or the folder holding its parts).
     """
     reader = (
         spark.readStream.schema(RAW_EVENT_SCHEMA)
