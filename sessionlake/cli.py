@@ -79,9 +79,10 @@ def main(argv: list[str] | None = None) -> int:
         report = {"rows": sum(r["rows"] for r in profile), "days": sum(1 for r in profile if r["date"])}
     elif args.command == "slice":
         from sessionlake.plans.slicing import slice_day
-        from sessionlake.sources.lake import read_lake
+        from sessionlake.sources.lake import partition_days, read_lake
 
-        sliced = slice_day(read_lake(spark, args.lake), args.day, export_dir=args.out, allow_fallback=not args.no_fallback)
+        sliced = slice_day(read_lake(spark, args.lake), args.day, export_dir=args.out,
+                           allow_fallback=not args.no_fallback, days=partition_days(spark, args.lake))
         report = {"day": args.day, "source_day": sliced.source.isoformat(), "fallback": sliced.fallback,
                   "path": sliced.csv_path}
     elif args.command == "transform":
@@ -93,9 +94,10 @@ def main(argv: list[str] | None = None) -> int:
                   "counts": [r.asDict() for r in run.report.orderBy("file_date").collect()]}
     elif args.command == "daily-run":
         from sessionlake.plans.daily import daily_run
-        from sessionlake.sources.lake import read_lake
+        from sessionlake.sources.lake import partition_days, read_lake
 
-        run = daily_run(read_lake(spark, args.lake), args.warehouse, args.work, args.day, as_of)
+        run = daily_run(read_lake(spark, args.lake), args.warehouse, args.work, args.day, as_of,
+                        lake_days=partition_days(spark, args.lake))
         report = {"day": run.day, "source_day": run.slice.source.isoformat(), "fallback": run.slice.fallback,
                   "rows_sent": run.rows_sent, "rows_stored": run.rows_stored}
     else:
