@@ -198,3 +198,11 @@ def test_multi_day_rerun_drops_vanished_event_types(spark, tmp_path):
     types = sorted(r["event_type"] for r in again.clean_events().where("file_date = '2020-09-24'").collect())
     assert types == ["view"]
     assert again.clean_events().where("file_date = '2020-09-25'").count() == 1
+
+
+def test_first_load_creates_the_table(spark, tmp_path):
+    root = str(tmp_path / "new-warehouse")
+    rows = _conformed(spark, raw_frame(spark, [raw_row(day="2020-09-27"), raw_row(day="2020-09-28")]))
+    result = loads.load_day(rows, root, str(tmp_path / "stage"), "2020-09-27", AS_OF)
+    assert (result.loaded, result.rows_sent) == (True, 1)
+    assert warehouse.read_warehouse(spark, root).count() == 1
