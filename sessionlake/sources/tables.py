@@ -19,12 +19,16 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     ``min_partitions`` (default: the session's parallelism), rows are dealt
     round-robin over that many partitions; a large input, which always has
     more splits than cores, is returned untouched, so no shuffle is added at
-    scale. Filters on the result are still pushed below to the scan.
+    scale. Filters on the result are still pushed below to the scan. A
+    session without access to the planned partitions (Spark Connect) gets
+    the input untouched.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df
+    return df.repartition(target) if planned < target else df
 
 
 def table_path(tables_dir: str, name: str) -> str:
