@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv``, run one command and print its JSON report."""
     args = _parser().parse_args(argv)
 
     from pyspark.sql import SparkSession

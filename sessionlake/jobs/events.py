@@ -83,18 +83,22 @@ def _clean(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
 
 
 def session_event_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Clean events per (file day, session, user), repeats counted."""
     return sessions.session_event_count(_clean(spark, tables_dir, as_of))
 
 
 def session_purchase_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Exact ``purchase`` events per (file day, session, user)."""
     return sessions.session_purchase_count(_clean(spark, tables_dir, as_of))
 
 
 def session_revenue(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Summed purchase prices per (file day, session, user)."""
     return sessions.session_revenue(_clean(spark, tables_dir, as_of))
 
 
 def session_bounds(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """First and last clean event time per (file day, session, user)."""
     return sessions.session_bounds(_clean(spark, tables_dir, as_of))
 
 

@@ -13,18 +13,22 @@ DAY = "2025-04-07"
 
 
 def daily_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct sessions and users per warehouse day."""
     return reports.daily_distinct_counts(stored_sessions(spark, tables_dir))
 
 
 def approx_daily_distinct_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct sessions and users per warehouse day from HyperLogLog sketches."""
     return reports.approx_daily_distinct_counts(stored_sessions(spark, tables_dir), rsd)
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed events, purchases and whole-unit revenue per warehouse day."""
     return reports.daily_totals(stored_sessions(spark, tables_dir))
 
 
 def daily_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted share of session rows per warehouse day, in percent."""
     return reports.daily_conversion_rate(stored_sessions(spark, tables_dir))
 
 
@@ -34,30 +38,37 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: sessions per day, oldest first."""
     return reports.series(daily_summary(spark, tables_dir), "total_sessions")
 
 
 def series_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: conversion rate per day, oldest first."""
     return reports.series(daily_summary(spark, tables_dir), "conversion_rate_pct")
 
 
 def series_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: whole-unit revenue per day, oldest first."""
     return reports.series(daily_summary(spark, tables_dir), "total_revenue")
 
 
 def series_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: distinct users per day, oldest first."""
     return reports.series(daily_summary(spark, tables_dir), "unique_users")
 
 
 def recent_days_summary(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Dashboard table: the latest days without the event total."""
     return reports.recent_days_summary(daily_summary(spark, tables_dir), days)
 
 
 def summary_preview(spark: SparkSession, tables_dir: str, days: int = 10) -> DataFrame:
+    """The latest days of the summary with every column."""
     return reports.summary_preview(daily_summary(spark, tables_dir), days)
 
 
 def sessions_for_day(spark: SparkSession, tables_dir: str, day: str = DAY, rows: int = 5) -> DataFrame:
+    """The first session rows of one day by session id."""
     return reports.sessions_for_day(stored_sessions(spark, tables_dir), day, rows)
 
 
@@ -87,4 +98,5 @@ def load_reconciliation(spark: SparkSession, tables_dir: str, fail: bool = False
 
 
 def validate_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's requested day, parsed or with the reason it is unusable."""
     return runs.validate_run_dates(job_runs(spark, tables_dir))

@@ -71,21 +71,25 @@ def session_measures(clean: DataFrame, day_key: str | None = DAY_KEY) -> DataFra
 
 
 def session_event_count(clean: DataFrame, day_key: str | None = DAY_KEY) -> DataFrame:
+    """Clean rows per group, repeats counted."""
     keyed, keys = _keyed(clean, day_key)
     return keyed.groupBy(*keys).agg(event_count())
 
 
 def session_purchase_count(clean: DataFrame, day_key: str | None = DAY_KEY) -> DataFrame:
+    """Exact ``purchase`` rows per group; 0 without any."""
     keyed, keys = _keyed(clean, day_key)
     return keyed.groupBy(*keys).agg(purchase_count())
 
 
 def session_revenue(clean: DataFrame, day_key: str | None = DAY_KEY) -> DataFrame:
+    """Summed purchase prices per group (NULL price as 0); 0.0 without any."""
     keyed, keys = _keyed(clean, day_key)
     return keyed.groupBy(*keys).agg(revenue())
 
 
 def session_bounds(clean: DataFrame, day_key: str | None = DAY_KEY) -> DataFrame:
+    """First and last event time per group."""
     keyed, keys = _keyed(clean, day_key)
     return keyed.groupBy(*keys).agg(*session_bounds_columns())
 

@@ -93,6 +93,7 @@ def read_partitioned(spark: SparkSession, schema: T.StructType, path: str) -> Da
 
 
 def day_path(root: str, column: str, day: str) -> str:
+    """The folder of one partition value under ``root``."""
     return f"{root.rstrip('/')}/{column}={day}"
 
 
@@ -176,6 +177,7 @@ def write_events(classified: DataFrame, root: str, day: str | None = None) -> No
 
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """All written events, clean and rejected, with their partition columns."""
     return read_partitioned(spark, EVENTS_SCHEMA, root)
 
 
@@ -227,6 +229,7 @@ def write_sessions(sessions: DataFrame, root: str, day: str | None = None) -> No
 
 
 def read_sessions(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Written session rows, pruned to ``day`` if given."""
     sessions = read_partitioned(spark, SESSION_SCHEMA, root)
     if day is not None:
         sessions = sessions.where(F.col("etl_date") == F.lit(day))

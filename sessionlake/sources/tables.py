@@ -32,10 +32,12 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The path of a table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
