@@ -5,6 +5,7 @@
     spark-submit sessionlake/cli.py transform --raw RAW_DIR --out OUT [--day 2025-03-19]
     spark-submit sessionlake/cli.py daily-run --lake LAKE --warehouse WH --work WORK --day 2025-03-19
     spark-submit sessionlake/cli.py summary   --warehouse WH
+    spark-submit sessionlake/cli.py stream    --input RAW_DIR --out OUT --checkpoint CK [--once]
 
 ``--as-of`` fixes the run's current time (default: the start of the run).
 Each command prints a short JSON report on standard output.
@@ -48,6 +49,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", required=True)
     daily.add_argument("--as-of")
 
+    stream = sub.add_parser("stream", help="keep per-day session rows current as day files arrive")
+    stream.add_argument("--input", required=True, help="folder receiving events_<day>.csv files")
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    stream.add_argument("--once", action="store_true", help="process the files present now, then stop")
+    stream.add_argument("--as-of")
+
     summary = sub.add_parser("summary", help="daily KPIs of the warehouse, newest first")
     summary.add_argument("--warehouse", required=True)
     summary.add_argument("--days", type=int, default=10)
@@ -101,6 +109,14 @@ def main(argv: list[str] | None = None) -> int:
                         lake_days=partition_days(spark, args.lake))
         report = {"day": run.day, "source_day": run.slice.source.isoformat(), "fallback": run.slice.fallback,
                   "rows_sent": run.rows_sent, "rows_stored": run.rows_stored}
+    elif args.command == "stream":
+        from sessionlake.streaming.file_sessions import start_session_stream
+
+        query = start_session_stream(spark, args.input, args.out, args.checkpoint, as_of, available_now=args.once)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        report = {"batches": query.lastProgress["batchId"] + 1 if query.lastProgress else 0}
     else:
         from sessionlake.operators.reports import daily_summary, summary_preview
         from sessionlake.sources.warehouse import read_warehouse
