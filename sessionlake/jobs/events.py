@@ -78,41 +78,43 @@ def scan_typed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.typed_events(shop_events(spark, tables_dir)).select(*RAW_TABLE_COLUMNS)
 
 
-def _clean(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
-    return cleaning.clean_events(shop_events(spark, tables_dir), as_of)
+def _measures(spark: SparkSession, tables_dir: str, as_of: str, *columns: str) -> DataFrame:
+    """Session measures of every file day from one parse per raw row."""
+    measures = sessions.raw_session_measures(shop_events(spark, tables_dir), as_of)
+    return measures.select("file_date", "session_id", "user_id", *columns)
 
 
 def session_event_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Clean events per (file day, session, user), repeats counted."""
-    return sessions.session_event_count(_clean(spark, tables_dir, as_of))
+    return _measures(spark, tables_dir, as_of, "event_count")
 
 
 def session_purchase_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Exact ``purchase`` events per (file day, session, user)."""
-    return sessions.session_purchase_count(_clean(spark, tables_dir, as_of))
+    return _measures(spark, tables_dir, as_of, "purchase_count")
 
 
 def session_revenue(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Summed purchase prices per (file day, session, user)."""
-    return sessions.session_revenue(_clean(spark, tables_dir, as_of))
+    return _measures(spark, tables_dir, as_of, "total_revenue")
 
 
 def session_bounds(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """First and last clean event time per (file day, session, user)."""
-    return sessions.session_bounds(_clean(spark, tables_dir, as_of))
+    return _measures(spark, tables_dir, as_of, "session_start", "session_end")
 
 
 def session_stats(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The twelve-column session table of every file day, one aggregation."""
-    return sessions.session_stats(_clean(spark, tables_dir, as_of), as_of)
+    return sessions.raw_session_stats(shop_events(spark, tables_dir), as_of)
 
 
 def session_audit_columns(
     spark: SparkSession, tables_dir: str, day: str = TRANSFORM_DAY, as_of: str = AS_OF
 ) -> DataFrame:
     """One day's session groups with the batch audit columns added."""
-    clean = _clean(spark, tables_dir, as_of).where(F.col("file_date") == F.lit(day))
-    measured = sessions.session_derived_columns(sessions.session_measures(clean, day_key=None))
+    raw = shop_events(spark, tables_dir).where(F.col("file_date") == F.lit(day))
+    measured = sessions.session_derived_columns(sessions.raw_session_measures(raw, as_of, day_key=None))
     return sessions.session_audit_columns(measured, as_of, etl_date=day).select(*SESSION_COLUMNS)
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.dates import parse_day
 from sessionlake.jobs import AS_OF
-from sessionlake.operators.cleaning import clean_events
-from sessionlake.operators.sessions import session_stats
+from sessionlake.operators.sessions import raw_session_stats
 from sessionlake.plans.transform import run_transform
 from sessionlake.schemas import CLEAN_COLUMNS, SESSION_COLUMNS
 from sessionlake.sources import outputs, workdir
@@ -56,5 +55,5 @@ def write_session_stats(
     root = out_root or workdir.fresh_dir(spark, "sessions")
     day = parse_day(day).isoformat()
     raw = shop_events(spark, tables_dir).where(F.col("file_date") == F.lit(day))
-    outputs.write_sessions(session_stats(clean_events(raw, as_of), as_of, etl_date=day), root, day)
+    outputs.write_sessions(raw_session_stats(raw, as_of, etl_date=day), root, day)
     return outputs.read_sessions(spark, root, day).select(*SESSION_COLUMNS)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sessionlake.functions.numbers import duration_minutes
 from sessionlake.functions.times import instant_literal, whole_seconds
-from sessionlake.operators.cleaning import PURCHASE
+from sessionlake.operators.cleaning import PURCHASE, classify
 from sessionlake.schemas import SESSION_COLUMNS
 
 DAY_KEY = "file_date"
@@ -145,3 +145,46 @@ def session_stats(
     measures = session_measures(clean, grouped_day)
     audited = session_audit_columns(session_derived_columns(measures), as_of, etl_date, day_key)
     return audited.select(*SESSION_COLUMNS)
+
+
+def raw_session_measures(raw: DataFrame, as_of: str | datetime, day_key: str | None = DAY_KEY) -> DataFrame:
+    """The five measures straight from raw rows, cleaning folded into the aggregates.
+
+    Each raw row is classified once (one parse of its time and price); the
+    aggregates count, sum and bound only the rows cleaning keeps, and groups
+    without a kept row are dropped afterwards. The result equals
+    ``session_measures(clean_events(raw))``, but the parse is not repeated in
+    a filter before the aggregation.
+    """
+    classified = classify(raw, as_of).select(
+        *([F.col(day_key)] if day_key else []),
+        F.col("user_session").alias("session_id"),
+        F.col("user_id").cast("string").alias("user_id"),
+        F.col("event_type"),
+        F.col("event_ts"),
+        F.col("price_value"),
+        F.col("reason").isNull().alias("kept"),
+    )
+    kept = F.col("kept")
+    bought = kept & F.coalesce(_is_purchase(), F.lit(False))
+    keys = ([day_key] if day_key else []) + SESSION_KEY
+    measures = classified.groupBy(*keys).agg(
+        F.count_if(kept).alias("event_count"),
+        F.count_if(bought).cast("long").alias("purchase_count"),
+        F.coalesce(
+            F.sum(F.when(bought, F.coalesce(F.col("price_value"), F.lit(0.0))).otherwise(F.lit(0.0))), F.lit(0.0)
+        ).alias("total_revenue"),
+        F.min(F.when(kept, F.col("event_ts"))).alias("session_start"),
+        F.max(F.when(kept, F.col("event_ts"))).alias("session_end"),
+    )
+    return measures.where(F.col("event_count") > 0)
+
+
+def raw_session_stats(
+    raw: DataFrame, as_of: str | datetime, etl_date: str | None = None, day_key: str = DAY_KEY
+) -> DataFrame:
+    """``session_stats`` of the clean rows of ``raw``, from one parse per row."""
+    grouped_day = None if etl_date is not None else day_key
+    measures = raw_session_measures(raw, as_of, grouped_day)
+    audited = session_audit_columns(session_derived_columns(measures), as_of, etl_date, day_key)
+    return audited.select(*SESSION_COLUMNS)

@@ -133,3 +133,25 @@ def test_rollup_does_not_depend_on_partitioning(spark):
             assert sorted(map(tuple, again.collect())) == base
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_fused_rollup_equals_filter_then_rollup(spark):
+    rows = [
+        raw_row(),
+        raw_row(),
+        raw_row(event_type="purchase", price="NaN", session="s2"),
+        raw_row(event_type="purchase", price="0", session="s2"),
+        raw_row(event_type=None, price="4.50", session="s2"),
+        raw_row(session=None),
+        raw_row(user=None, session="s3"),
+        raw_row(time="2025-04-01 10:00:00 UTC", session="s3"),
+        raw_row(time="2099-01-01 00:00:00+00:00", session="s4"),
+        raw_row(day="2020-09-25", time="2020-09-23 08:00:00+00:00"),
+    ]
+    raw = raw_frame(spark, rows)
+
+    def norm(df):
+        return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
+
+    assert norm(sessions.raw_session_stats(raw, AS_OF)) == norm(sessions.session_stats(cleaning.clean_events(raw, AS_OF), AS_OF))
+    assert {r["session_id"] for r in sessions.raw_session_stats(raw, AS_OF).collect()} == {"s1", "s2"}
