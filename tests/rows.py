@@ -1,4 +1,8 @@
-"""Small raw rows built by the tests."""
+"""Small raw rows built by the tests.
+
+All values are made up for the tests; some are deliberately malformed
+(bad times, unreadable prices, missing ids) to exercise the cleaning rules.
+"""
 
 from __future__ import annotations
 

@@ -36,7 +36,8 @@ def test_price_is_double(spark):
     assert out.first()["price"] == 29.99
 
 
-# The purchase rule, cell by cell: (event_type, price text) -> kept.
+# The purchase rule, cell by cell: (event_type, price text) -> kept. The
+# values are made up for the test, unreadable prices on purpose.
 PURCHASE_RULE = [
     ("purchase", "5.00", True),
     ("purchase", "0.00", False),

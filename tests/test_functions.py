@@ -19,6 +19,7 @@ def _as_utc(value):
     return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
+# Made-up time and price texts for the tests, many deliberately malformed.
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -37,6 +37,7 @@ def test_clean_events_rewrite_leaves_no_stale_type(spark, tmp_path):
 
 
 def test_quarantine_holds_raw_rows(spark, tmp_path):
+    # Made-up rows for the test, two of them deliberately malformed.
     root = str(tmp_path / "events")
     rows = [raw_row(), raw_row(price=" n/a", event_type="purchase"), raw_row(time="bad", event_type=None)]
     outputs.write_events(outputs.classify_events(raw_frame(spark, rows), AS_OF), root, "2020-09-24")
