@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 # A decimal or exponent number with an optional sign, or NaN / Infinity.
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^([+-]?Infinity|NaN)$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space ignored around a price: space, tab, newline, vertical tab,
+# form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def price_value(price: Column, dtype: T.DataType | None = None) -> Column:
@@ -20,7 +22,7 @@ def price_value(price: Column, dtype: T.DataType | None = None) -> Column:
     """
     if dtype is not None and isinstance(dtype, T.NumericType):
         return price.cast("double")
-    trimmed = F.regexp_replace(price, _EDGE_SPACE, "")
+    trimmed = F.btrim(price, F.lit(_WHITE_SPACE))
     return F.when(trimmed.rlike(NUMBER_SHAPE), trimmed.try_cast("double"))
 
 

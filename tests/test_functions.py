@@ -88,6 +88,7 @@ def test_utc_day_ignores_session_zone(spark):
         ("9.99", 9.99),
         ("1e3", 1000.0),
         (" 19.99", 19.99),
+        ("\t7\n", 7.0),
         ("-5.00", -5.0),
         ("n/a", None),
         ("12,50", None),
