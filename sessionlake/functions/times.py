@@ -51,14 +51,24 @@ def lenient_event_time(text: Column) -> Column:
 
     Fractions are kept to the microsecond. A value that is not a real date
     and time, or does not have the shape, gives NULL.
+
+    Once the anchored shape has matched, the parts sit at known places: the
+    date in characters 1-10, the clock in 12-19, then an optional fraction
+    and an optional zone at the very end (``Z``, `` UTC`` or a six-character
+    offset). They are cut out with plain string functions, so the regex runs
+    once per row.
     """
-    day = F.regexp_extract(text, LENIENT_SHAPE, 1)
-    clock = F.regexp_extract(text, LENIENT_SHAPE, 2)
-    fraction = F.regexp_extract(text, LENIENT_SHAPE, 4)
-    zone = F.regexp_extract(text, LENIENT_SHAPE, 5)
+    tail = text.substr(F.lit(20), F.length(text))
+    zone = (
+        F.when(tail.endswith("Z"), F.lit("Z"))
+        .when(tail.endswith(" UTC"), F.lit(" UTC"))
+        .when((F.length(tail) >= 6) & F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6))
+        .otherwise(F.lit(""))
+    )
+    fraction = F.when(tail.startswith("."), tail.substr(F.lit(2), F.length(tail) - F.lit(1) - F.length(zone)))
     offset = F.when((zone == "") | (zone == "Z") | (zone == " UTC"), F.lit("+00:00")).otherwise(zone)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    normalised = F.concat(day, F.lit(" "), clock, F.lit("."), micros, offset)
+    micros = F.rpad(F.substring(F.coalesce(fraction, F.lit("")), 1, 6), 6, "0")
+    normalised = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), micros, offset)
     return F.when(text.rlike(LENIENT_SHAPE), F.try_to_timestamp(normalised, F.lit(_LENIENT_PATTERN)))
 
 
