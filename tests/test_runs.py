@@ -207,3 +207,19 @@ def test_first_load_creates_the_table(spark, tmp_path):
     result = loads.load_day(rows, root, str(tmp_path / "stage"), "2020-09-27", AS_OF)
     assert (result.loaded, result.rows_sent) == (True, 1)
     assert warehouse.read_warehouse(spark, root).count() == 1
+
+
+def test_daily_run_validates_the_day_and_reruns_the_same(spark, tmp_path):
+    from sessionlake.plans.daily import daily_run
+    from tests.test_lake import lake_rows
+
+    lake = lake_rows(spark, "2020-09-20", 6).unionByName(lake_rows(spark, "2020-09-26", 4))
+    root = str(tmp_path / "wh")
+    with pytest.raises(ValueError):
+        daily_run(lake, root, str(tmp_path / "work0"), "2020-9-22", AS_OF)
+    first = daily_run(lake, root, str(tmp_path / "work1"), "2020-09-22", AS_OF)
+    first_rows = sorted(map(tuple, first.rows.collect()))
+    again = daily_run(lake, root, str(tmp_path / "work2"), "2020-09-22", AS_OF)
+    assert (first.slice.source, first.slice.fallback) == (date(2020, 9, 20), True)
+    assert first_rows == sorted(map(tuple, again.rows.collect()))
+    assert first.rows_sent == first.rows_stored == warehouse.read_warehouse(spark, root).count()
