@@ -123,3 +123,17 @@ def test_export_day_csv_reads_back_the_lake_day(spark, tables):
         match = [b for b in back if b[8] == row["user_session"] and b[2] == str(row["product_id"])]
         assert match, row
         assert any((b[6] is None and price is None) or (b[6] is not None and float(b[6]) == price) for b in match)
+
+
+def test_approximate_counts_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    test_approximate_distinct_counts_within_five_percent(spark, odd)
+
+
+def test_bulk_ingest_rerun_replaces_instead_of_adding(spark, tables, tmp_path):
+    root = str(tmp_path / "lake")
+    first = sorted(tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect())
+    again = sorted(tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect())
+    assert first == again
