@@ -134,6 +134,6 @@ def test_approximate_counts_on_odd_rows(spark, data_root):
 
 def test_bulk_ingest_rerun_replaces_instead_of_adding(spark, tables, tmp_path):
     root = str(tmp_path / "lake")
-    first = sorted(tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect())
-    again = sorted(tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect())
+    first = sorted((tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect()), key=str)
+    again = sorted((tuple(r) for r in lake.bulk_ingest_lake(spark, tables, lake_root=root).collect()), key=str)
     assert first == again
