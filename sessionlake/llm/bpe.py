@@ -22,16 +22,16 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import in_blocks
+from sessionlake.llm.tables import in_blocks, unpacked
 
 #: The vocabularies' pattern for texts; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
-WORDS_KEPT = 300_000
+WORDS_KEPT = 150_000
 LONGEST_WORD_KEPT = 60
 
 Ranks = dict[bytes, int]
@@ -76,62 +76,74 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """doc_id and ids, an array of token ids, of every row; a NULL text has none."""
     blocks = in_blocks(docs)
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind = "<u2" if len(ranks) <= 1 << 16 else "<u4"
 
-    def distinct_words(block: pa.Table) -> pa.Table:
-        found = set()
-        for text in block.column("text"):
-            found.update(words_of(text.as_py()))
-        dealt: dict[int, list[str]] = {}
-        for word in found:
-            dealt.setdefault(xxhash.xxh32_intdigest(word) % groups, []).append(word)
+    def ask(block: pa.Table) -> pa.Table:
+        words = _distinct_words(block, groups)
         return pa.table(
             {
-                "block": [block.column("block")[0].as_py()] * len(dealt),
-                "word_group": list(dealt),
-                "words": list(dealt.values()),
-            },
-            pa.schema({"block": pa.int32(), "word_group": pa.int32(), "words": pa.list_(pa.string())}),
+                "block": pa.array([block.column("block")[0].as_py()] * len(words), pa.int32()),
+                "word_group": pa.array(list(words), pa.int32()),
+                "words": pa.array([_packed(pa.array(w)) for w in words.values()], pa.binary()),
+            }
         )
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(ranks)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids = WordIds(ranks)
         for batch in batches:
-            for row in range(batch.num_rows):
-                words = batch.column("words")[row].as_py()
-                encoded = pa.array([[ids[word] for word in words]], pa.list_(pa.binary()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("block").slice(row, 1), batch.column("words").slice(row, 1), encoded],
-                    ["block", "words", "ids"],
-                )
-
-    def put_in_place(block: pa.Table, encoded: pa.Table) -> pa.Table:
-        ids = {}
-        for words, found in zip(encoded.column("words"), encoded.column("ids"), strict=True):
-            ids.update(zip(words.as_py(), found.as_py(), strict=True))
-        texts = [b"".join(map(ids.__getitem__, words_of(text.as_py()))) for text in block.column("text")]
+            ids, sizes = [], []
+            for words in batch.column("words"):
+                found = [word_ids[word] for word in _unpacked(words).to_pylist()]
+                ids.append(_packed(pa.array(np.frombuffer(b"".join(found), "<u4").astype(kind))))
+                sizes.append(_packed(pa.array(np.fromiter(map(len, found), "<u4"))))
+            columns = [batch.column("block"), batch.column("word_group"), pa.array(ids), pa.array(sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "word_group", "ids", "sizes"])
+
+    def put_in_place(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, ids = _distinct_words(block, groups), {}
+        for group, found, sizes in zip(*(answers.column(c) for c in ("word_group", "ids", "sizes")), strict=True):
+            joined = _unpacked(found).to_numpy().astype("<u4").tobytes()
+            ends = np.cumsum(_unpacked(sizes).to_numpy()).tolist()
+            for word, start, end in zip(words.pop(group.as_py()), [0, *ends], ends, strict=False):
+                ids[word] = joined[start:end]
+        texts = [b"".join(map(ids.__getitem__, words_of(text))) for text in unpacked(block)]
         ends = np.cumsum([0, *[len(text) // 4 for text in texts]], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(texts), "<u4").astype(np.int32))
+        values = pa.array(np.frombuffer(b"".join(texts), "<i4"))
         return pa.table({"doc_id": block.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
 
-    words = blocks.groupBy("block").applyInArrow(distinct_words, "block int, word_group int, words array<string>")
-    encoded = words.repartition("word_group").mapInArrow(
-        encode_words, "block int, words array<string>, ids array<binary>"
-    )
-    return (
-        blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_in_place, "doc_id long, ids array<int>")
-    )
+    asked = blocks.groupBy("block").applyInArrow(ask, "block int, word_group int, words binary")
+    answered = asked.repartition("word_group").mapInArrow(answer, "block int, word_group int, ids binary, sizes binary")
+    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(put_in_place, "doc_id long, ids array<int>")
 
 
-def with_decoded(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for.
+def _distinct_words(block: pa.Table, groups: int) -> dict[int, list[str]]:
+    """A block's words in order, by the group in which each is encoded."""
+    found: set[str] = set()
+    for text in unpacked(block):
+        found.update(words_of(text))
+    dealt: dict[int, list[str]] = {}
+    for word in sorted(found):
+        dealt.setdefault(xxhash.xxh32_intdigest(word) % groups, []).append(word)
+    return dealt
 
-    The table of tokens is as large as the vocabulary and goes to every task.
-    """
-    tokens = {rank: token for token, rank in ranks.items()}
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+def _packed(values: pa.Array) -> bytes:
+    """An array as compressed Arrow data, for one cell of a shuffled row."""
+    sink, batch = pa.BufferOutputStream(), pa.RecordBatch.from_arrays([values], ["values"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(cell: pa.BinaryScalar) -> pa.Array:
+    return pa.ipc.open_stream(cell.as_buffer()).read_next_batch().column(0)
 
-    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(b"")).schema)
+
+def decoded(ids: Column, ranks: Ranks) -> Column:
+    """The bytes that an array of token ids stands for.
+
+    The table of tokens, no larger than the vocabulary, is part of the plan.
+    """
+    by_rank = {rank: token.hex() for token, rank in ranks.items()}
+    tokens = F.split(F.lit(",".join(by_rank.get(rank, "") for rank in range(max(by_rank, default=0) + 1))), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""))

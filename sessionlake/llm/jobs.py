@@ -78,12 +78,12 @@ def documents_packed(
 def documents_encoded(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Checksums of every document's token ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(ranks_file or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.with_decoded(bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
 

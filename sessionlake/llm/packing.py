@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.bpe import Ranks, WordIds
-from sessionlake.llm.tables import numbered, saved
+from sessionlake.llm.tables import in_small_batches, numbered, saved
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 2_000_000
 
 
 def token_pieces(docs: DataFrame, ranks: Ranks, capacity: int, end_id: int = 0) -> DataFrame:
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, ranks: Ranks, capacity: int, end_id: int = 0)
         yield _piece_batch(rows)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    return in_small_batches(texts).mapInArrow(cut, PIECES)
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import in_blocks, saved
+from sessionlake.llm.tables import in_blocks, in_small_batches, saved, unpacked
 
 END = xxhash.xxh64_intdigest(b" ")
 TOKENS_AT_ONCE = 1_000_000
@@ -60,16 +60,19 @@ def token_hashes(text: str) -> np.ndarray:
     return np.append(hashes, np.uint64(END)).view(np.int64)
 
 
-def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (text.as_py() for batch in batches for text in batch.column("text"))
+
+
+def _slabs(source: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tokens of many texts at a time and where each text starts."""
     texts, held = [], 0
-    for batch in batches:
-        for text in batch.column("text"):
-            texts.append(token_hashes(text.as_py()))
-            held += len(texts[-1])
-            if held >= TOKENS_AT_ONCE:
-                yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
-                texts, held = [], 0
+    for text in source:
+        texts.append(token_hashes(text))
+        held += len(texts[-1])
+        if held >= TOKENS_AT_ONCE:
+            yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
+            texts, held = [], 0
     if texts:
         yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
 
@@ -90,7 +93,7 @@ def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _slabs(batches):
+        for tokens, _ in _slabs(_texts(batches)):
             words, counts = np.unique(tokens, return_counts=True)
             kept = counts >= share * len(tokens)
             yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(counts[kept])], ["word", "n"])
@@ -106,7 +109,7 @@ def _cells(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """How often each word follows each context, counted for parts of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, starts in _slabs(batches):
+        for tokens, starts in _slabs(_texts(batches)):
             context = _contexts(tokens, starts, frequent)
             words, word = np.unique(tokens, return_inverse=True)
             cells, counts = np.unique(word * (len(frequent) + 1) + context, return_counts=True)
@@ -246,7 +249,7 @@ class Model:
 
 def fit(docs: DataFrame, prior: Prior = Prior(), how: Sampling = Sampling()) -> Model:
     """Learn from the whole text of every row of ``docs``; a NULL text is an empty one."""
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = in_small_batches(docs.select(F.coalesce("text", F.lit("")).alias("text")))
     frequent = frequent_words(texts, how.context_share)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seated = saved(_seated(_cells(texts, frequent), len(frequent) + 1, parts, prior, how), "seating")
@@ -274,7 +277,7 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     blocks = in_blocks(docs)
 
     def distinct_words(block: pa.Table) -> pa.Table:
-        found = [np.unique(tokens) for tokens, _ in _slabs(block.to_batches())]
+        found = [np.unique(tokens) for tokens, _ in _slabs(unpacked(block))]
         words = np.unique(np.concatenate(found))
         return pa.table({"block": pa.array(np.full(len(words), block.column("block")[0].as_py()), pa.int32()), "word": words})
 
@@ -282,7 +285,7 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("word").combine_chunks()
-        scores = [_scores(tokens, starts, known, frequent, totals, prior) for tokens, starts in _slabs(block.to_batches())]
+        scores = [_scores(tokens, starts, known, frequent, totals, prior) for tokens, starts in _slabs(unpacked(block))]
         n_tokens, n_known, base, own = map(np.concatenate, zip(*scores, strict=True)) if scores else [np.zeros(0)] * 4
         return pa.table(
             {

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlake.llm.tables import in_small_batches
+
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 BUCKET_BITS = 20
 REPEATED = 0x5BD1E995
@@ -104,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, h
             )
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = texts.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text").mapInArrow(
+    rows = in_small_batches(texts).select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text").mapInArrow(
         counted, "doc_id long, label int, buckets array<int>, shares array<float>"
     ).toArrow().sort_by("doc_id")
     samples = [
@@ -131,4 +133,4 @@ def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             kept = [c for c in batch.schema.names if c != "score"]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(scores, pa.float64())], [*kept, "score"])
 
-    return docs.mapInArrow(score, docs.drop("score").withColumn("score", F.lit(0.0)).schema)
+    return in_small_batches(docs).mapInArrow(score, docs.drop("score").withColumn("score", F.lit(0.0)).schema)

@@ -27,8 +27,11 @@ CENTRES = 16
 CENTRE_SAMPLE = 5000
 CODES_IN_BLOCK = 50_000
 QUERIES_IN_BLOCK = 500
+#: Bits of a code for each component. Vectors are rotated in a space so many times
+#: larger, where signs lose less.
+BITS_EACH = 8
 #: Half-width of the error bound in standard deviations of the estimate.
-BOUND = 2.5
+BOUND = 1.5
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _candidates(queries: pd.DataFrame, codes: pd.DataFrame, rotated_centres: np.ndarray, rotation: np.ndarray, k: int) -> pd.DataFrame:
     """For each query of a block, the codes that may be among its ``k`` nearest in this block."""
-    size = rotation.shape[0]
+    size = rotation.shape[1]
     signs = np.unpackbits(np.frombuffer(b"".join(codes["signs"]), np.uint8).reshape(len(codes), -1), axis=1)[:, :size]
     signs = (signs * 2.0 - 1) / np.sqrt(size)
     centre, norm = codes["centre"].to_numpy(), codes["norm"].to_numpy()
@@ -122,7 +125,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 0) ->
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         )
     points = np.stack(sample["embedding"])
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(points.shape[1],) * 2))[0]
+    bits = points.shape[1] * BITS_EACH
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, bits)))[0][: points.shape[1]]
     turned_centres = centres(points, CENTRES, seed) @ rotation
 
     # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.components import component_roots
-from sessionlake.llm.tables import saved
+from sessionlake.llm.tables import in_small_batches, saved
 
 BITS = 64
 HASH_SEED = 42
@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
         F.xxhash64("text").alias("digest"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return texts.mapInArrow(of_batches, "doc_id long, digest long, fingerprint long")
+    return in_small_batches(texts).mapInArrow(of_batches, "doc_id long, digest long, fingerprint long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
