@@ -1,22 +1,15 @@
 """Keep per-day session rows current while raw day files keep arriving.
 
-Day files ``events_<day>.csv`` land in an input folder in any order. A
-Structured Streaming file source picks up new files; each micro-batch holds
-whole files, so every file day in it is complete. The batch is cleaned and
-rolled up per (file day, session_id, user_id) and the days it holds are
-swapped into the output table with dynamic partition overwrite.
+Day files ``events_<day>.csv`` land in an input folder in any order, whole or
+in parts. A Structured Streaming file source picks up new files. For the days
+a micro-batch holds, the session rows are rolled up again from all their files
+in the folder and swapped into the output table, so parts that come later add
+to a day and never replace it.
 
 Progress lives in the query's checkpoint: after a stop or crash the query
-resumes with the first unfinished batch, and a batch that is run again
-re-reads the same files and writes the same rows over the same days. So
-every file counts exactly once, each day's rows appear whole, and a later
-file never touches an earlier day.
-
-A day must reach the input folder whole: as one file, or as a folder of
-part files moved in once complete (write it elsewhere, then rename it in).
-The file source never splits a file between batches, so every batch then
-holds complete days. ``max_files_per_trigger`` bounds the batch size and is
-safe only when each day is a single file.
+resumes with the first unfinished batch, and a batch that is run again writes
+the same days from the same files. Delivered files must stay in the folder
+for as long as parts of their day can still arrive.
 """
 
 from __future__ import annotations
@@ -42,25 +35,38 @@ def raw_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger:
     them. ``file_date`` is the day in the file's name (``events_<day>.csv``,
     a file or the folder holding its parts).
     """
+    return with_file_day(raw_files(spark.readStream, input_dir, max_files_per_trigger))
+
+
+def raw_files(reader, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The event columns of all day files under ``input_dir``, as text."""
     reader = (
-        spark.readStream.schema(RAW_EVENT_SCHEMA)
+        reader.schema(RAW_EVENT_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(input_dir)
+    return reader.csv(input_dir)
+
+
+def with_file_day(raw: DataFrame) -> DataFrame:
+    """Add ``file_date``, the day in each row's file name."""
     file_day = F.regexp_extract(F.col("_metadata.file_path"), DAY_FILE_PATTERN, 1)
     return raw.withColumn("file_date", F.nullif(file_day, F.lit("")))
 
 
-def _publish_batch(output_root: str, as_of: datetime):
+def _publish_batch(input_dir: str, output_root: str, as_of: datetime):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sessions = session_stats(clean_events(batch, as_of), as_of)
+        spark = batch.sparkSession
+        days = [row["file_date"] for row in batch.select("file_date").distinct().collect()]
+        raw = with_file_day(raw_files(spark.read, input_dir)).where(F.col("file_date").isin(days))
+        sessions = session_stats(clean_events(raw, as_of), as_of)
         replace_partitions(sessions, output_root, ["etl_date"])
 
     return publish
@@ -79,7 +85,7 @@ def start_session_stream(
     as_of = as_instant(as_of)
     writer = (
         raw_file_stream(spark, input_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_publish_batch(output_root, as_of))
+        .writeStream.foreachBatch(_publish_batch(input_dir, output_root, as_of))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,17 +1,19 @@
 from sessionlake.operators import cleaning, sessions
 from sessionlake.schemas import EVENT_COLUMNS, SESSION_COLUMNS
-from sessionlake.streaming.file_sessions import run_until_caught_up
+from sessionlake.sources.outputs import read_sessions
+from sessionlake.streaming.file_sessions import run_until_caught_up, start_session_stream
 from tests.rows import raw_frame, raw_row
 
 AS_OF = "2025-01-01 00:00:00+00:00"
 
 
-def _drop_day_file(spark, folder, day, rows):
+def _drop_day_file(spark, folder, day, rows, mode="error"):
     (
         raw_frame(spark, rows)
         .select(*EVENT_COLUMNS)
         .coalesce(1)
-        .write.option("header", "true")
+        .write.mode(mode)
+        .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -37,3 +39,17 @@ def test_stream_survives_restarts_and_counts_each_file_once(spark, tmp_path):
     assert sorted(map(tuple, final.select(*SESSION_COLUMNS).collect())) == sorted(
         map(tuple, expected.select(*SESSION_COLUMNS).collect())
     )
+
+
+def test_parts_of_a_day_add_up_over_batches_and_restarts(spark, tmp_path):
+    folder, out, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    day, parts = "2025-02-03", []
+    for n in range(3):
+        time = f"{day} 0{n}:30:00+00:00"
+        parts += [raw_row(session="whole day", day=day, time=time), raw_row(session=f"part {n}", day=day, time=time, brand="two\nlines")]
+        _drop_day_file(spark, folder, day, parts[-2:], mode="append")
+        if n:  # the first two parts come in one run, one file at a time
+            query = start_session_stream(spark, folder, out, checkpoint, "2025-03-01 00:00:00+00:00", max_files_per_trigger=1)
+            query.awaitTermination()
+    counts = {r["session_id"]: r["event_count"] for r in read_sessions(spark, out).collect()}
+    assert counts == {"whole day": 3, "part 0": 1, "part 1": 1, "part 2": 1}
