@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 STRICT_PATTERN = "yyyy-MM-dd HH:mm:ssxxx"
 # The exact text shape that pattern accepts; guards against any leniency of
 # the formatter (surrounding text, short fields).
-STRICT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+STRICT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
 
 # Lenient shape used by bulk ingest: date, space or T, time, optional
 # fraction, then optionally Z, " UTC" or an offset (none means UTC).
-LENIENT_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z| UTC|[+-]\d{2}:\d{2})?$"
+LENIENT_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z| UTC|[+-]\d{2}:\d{2})?\z"
 _LENIENT_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 MICROS_PER_SECOND = 1_000_000

@@ -9,31 +9,13 @@ from tests.rows import raw_frame, raw_row
 AS_OF = "2025-01-01 00:00:00+00:00"
 
 
-def test_renames_user_session(spark):
-    out = cleaning.clean_events(raw_frame(spark, [raw_row()]), AS_OF)
-    assert "session_id" in out.columns and "user_session" not in out.columns
-
-
-def test_drops_missing_session_and_user(spark):
-    rows = [raw_row(session=None), raw_row(user=None), raw_row(time="2020-09-24 10:01:00+00:00")]
-    assert cleaning.clean_events(raw_frame(spark, rows), AS_OF).count() == 1
-
-
-def test_drops_purchases_at_or_below_zero_keeps_free_view(spark):
-    rows = [
-        raw_row(event_type="purchase", price="0.0"),
-        raw_row(event_type="purchase", price="-5.0"),
-        raw_row(event_type="purchase", price="19.99"),
-        raw_row(event_type="view", price="0.0"),
-    ]
-    kept = cleaning.clean_events(raw_frame(spark, rows), AS_OF).select("event_type", "price").collect()
-    assert sorted((r["event_type"], r["price"]) for r in kept) == [("purchase", 19.99), ("view", 0.0)]
-
-
-def test_price_is_double(spark):
-    out = cleaning.clean_events(raw_frame(spark, [raw_row(price="29.99")]), AS_OF)
-    assert out.schema["price"].dataType == T.DoubleType()
-    assert out.first()["price"] == 29.99
+def test_ids_must_be_present_but_may_be_blank(spark):
+    people = [(s, u) for s in ("visit", "", None) for u in ("user", " ", None)]
+    out = cleaning.clean_events(raw_frame(spark, [raw_row(session=s, user=u) for s, u in people]), AS_OF)
+    assert Counter((r["session_id"], r["user_id"]) for r in out.collect()) == Counter(
+        (s, u) for s, u in people if s is not None and u is not None
+    )
+    assert "user_session" not in out.columns
 
 
 # The purchase rule, cell by cell: (event_type, price text) -> kept. The

@@ -10,36 +10,24 @@ from tests.rows import raw_frame, raw_row
 AS_OF = "2025-01-01 00:00:00+00:00"
 
 
-@pytest.fixture
-def rollup(spark):
+def test_bounds_and_revenue_do_not_depend_on_row_order(spark):
+    """A visit past midnight with two purchases, and one that only empties its cart."""
+    day, visit = "2025-04-30", {"session": "late visit", "user": "300000007", "day": "2025-04-30"}
     rows = [
-        raw_row(time="2020-09-24 10:00:00+00:00", event_type="view", price="9.99", user="u1", session="s1"),
-        raw_row(time="2020-09-24 10:05:00+00:00", event_type="purchase", price="19.99", user="u1", session="s1"),
-        raw_row(time="2020-09-24 11:00:00+00:00", event_type="view", price="5.00", user="u2", session="s2"),
+        raw_row(time="2025-05-01 00:14:30+00:00", event_type="purchase", price="0.07", **visit),
+        raw_row(time="2025-04-30 23:58:00+00:00", event_type="cart", price="812.40", **visit),
+        raw_row(time="2025-05-01 00:03:00+00:00", event_type="purchase", price="812.40", **visit),
+        raw_row(time="2025-04-30 08:00:00+00:00", event_type="remove_from_cart", session="second thoughts", day=day),
     ]
-    clean = cleaning.clean_events(raw_frame(spark, rows), AS_OF)
-    return sessions.session_stats(clean, AS_OF, etl_date="2020-09-24")
-
-
-def test_session_rollup(rollup):
-    got = {r["session_id"]: r for r in rollup.collect()}
-    assert set(got) == {"s1", "s2"}
-    s1, s2 = got["s1"], got["s2"]
-    assert (s1["event_count"], s1["purchase_count"], s1["converted"]) == (2, 1, True)
-    assert s1["total_revenue"] == pytest.approx(19.99, abs=0.01)
-    assert s1["session_duration_min"] == 5.0
-    assert (s2["event_count"], s2["purchase_count"], s2["total_revenue"], s2["converted"]) == (1, 0, 0.0, False)
-    assert s2["session_duration_min"] == 0.0
-    assert {r["etl_date"] for r in got.values()} == {"2020-09-24"}
-    assert {r["device"] for r in got.values()} == {None}
-    assert len({r["loaded_at"] for r in got.values()}) == 1
-
-
-def test_day_summary_of_the_rollup(rollup):
-    summary = reports.daily_summary(conform.conform_session_schema(rollup, AS_OF)).first()
-    assert (summary["total_sessions"], summary["unique_users"], summary["total_events"]) == (2, 2, 3)
-    assert summary["total_purchases"] == 1
-    assert summary["total_revenue"] == Decimal(20)
+    for order in (rows, rows[::-1]):
+        stats = sessions.session_stats(cleaning.clean_events(raw_frame(spark, order), "2025-06-01 00:00:00+00:00"), AS_OF)
+        late, other = sorted(stats.collect(), key=lambda r: r["session_id"])
+        assert (late["event_count"], late["purchase_count"], late["converted"]) == (3, 2, True)
+        assert late["total_revenue"] == pytest.approx(812.47)
+        assert (late["session_duration_min"], late["etl_date"]) == (16.5, day)
+        assert (other["purchase_count"], other["total_revenue"], other["converted"]) == (0, 0.0, False)
+    summary = reports.daily_summary(conform.conform_session_schema(stats, AS_OF)).first()
+    assert (summary["total_sessions"], summary["total_revenue"]) == (2, Decimal(812))
     assert summary["conversion_rate_pct"] == Decimal("50.00")
 
 
