@@ -7,11 +7,11 @@ differs in at most one bit. Leaving out each bit of each segment in turn gives
 its signatures; two such fingerprints share one, so an equality join finds
 them, and counting the differing bits confirms the link.
 
-A signature shared by very many different fingerprints would still give all
-their pairs. Their fingerprints are linked another way, as exactly: by leaving
-out every choice of ``distance`` bits of the whole fingerprint. What then
-agrees is close enough by construction, and no such group has more than
-2^distance members.
+Where more than two different fingerprints share a signature, their pairs would
+grow with the square of their number. They are linked another way, as exactly:
+by leaving out every choice of ``distance`` bits of the whole fingerprint. What
+then agrees is close enough by construction, and no such group has more than
+2^distance members, which are linked to its first.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from sessionlake.llm.tables import in_small_batches, saved
 
 BITS = 64
 HASH_SEED = 42
-#: Fingerprints of one signature that are still paired off directly.
-PAIRED_GROUP = 50
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -132,19 +130,16 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     Every close pair is linked, directly or through fingerprints close to both.
     """
     signatures = _masked(fingerprints, _segment_masks(distance))
-    shared = signatures.groupBy("mask_no", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    found = saved(signatures.join(shared, ["mask_no", "rest"]), "signatures")
-    groups = found.where(F.col("n") <= PAIRED_GROUP).groupBy("mask_no", "rest").agg(
-        F.collect_list("fingerprint").alias("members")
-    )
-    pairs = groups.select("members", F.posexplode("members").alias("i", "a")).select(
-        "a", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("b")
+    shared = signatures.groupBy("mask_no", "rest").agg(
+        F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
     )
+    shared = saved(shared.where("n > 1"), "signatures")
+    pairs = shared.where("n = 2").select("a", "b")
     close = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
     everything = (1 << BITS) - 1
     choices = [everything & ~sum(1 << b for b in left_out) for left_out in combinations(range(BITS), distance)]
-    crowded = found.where(F.col("n") > PAIRED_GROUP).select("fingerprint").distinct()
+    crowded = signatures.join(shared.where("n > 2"), ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
     alike = _masked(crowded, choices).groupBy("mask_no", "rest").agg(F.collect_list("fingerprint").alias("members"))
     chained = alike.where(F.size("members") > 1).select(
         F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 1 << distance)).alias("b")

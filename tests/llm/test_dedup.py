@@ -83,15 +83,13 @@ def test_fingerprint(text):
     assert simhash.fingerprint(text, 3) == plain_fingerprint(text, 3)
 
 
-@pytest.mark.parametrize("paired", [1, 50])
 @pytest.mark.parametrize("distance", [1, 2])
-def test_close_fingerprints_are_all_joined(spark, monkeypatch, paired, distance):
-    monkeypatch.setattr(simhash, "PAIRED_GROUP", paired)
+def test_close_fingerprints_are_all_joined(spark, distance):
     draw = random.Random(5)
     values = {0}
-    for _ in range(30):
+    for copies in [2, 4, 12] * 15:
         value = draw.getrandbits(64)
-        for _ in range(4):
+        for _ in range(copies):
             values.add(value)
             for _ in range(draw.randint(1, 3)):
                 value ^= 1 << draw.randrange(64)
