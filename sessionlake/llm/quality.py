@@ -110,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, h
         counted, "doc_id long, label int, buckets array<int>, shares array<float>"
     ).toArrow().sort_by("doc_id")
     samples = [
-        (buckets.values.to_numpy().astype(np.int64), shares.values.to_numpy().astype(float), label.as_py())
+        (buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
         for buckets, shares, label in zip(rows["buckets"], rows["shares"], rows["label"], strict=True)
     ]
     return train(samples, how)
