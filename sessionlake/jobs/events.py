@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sessionlake.jobs import AS_OF
 from sessionlake.operators import cleaning, conform, lake, quality, reports, sessions
 from sessionlake.schemas import RAW_TABLE_COLUMNS, SESSION_COLUMNS
-from sessionlake.sources import outputs, workdir
+from sessionlake.sources import day_tables, outputs, workdir
 from sessionlake.sources.tables import shop_events, stored_sessions
 
 TRANSFORM_DAY = "2025-04-07"
@@ -58,14 +58,13 @@ def clean_events(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 def rejected_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_root: str | None = None) -> DataFrame:
     """Every raw row cleaning removes, with the first rule it breaks.
 
-    The rows are written as the quarantine partitions (``status=rejected``)
-    of the events layout, where a transform puts them beside the clean
-    events, and read back from there.
+    A transform's events output holds them beside the clean events; they are
+    written there and read back from this run's own rows.
     """
     root = out_root or workdir.fresh_dir(spark, "events")
-    classified = outputs.classify_events(shop_events(spark, tables_dir), as_of)
-    outputs.write_events(classified.where(F.col("status") == outputs.REJECTED), root)
-    return outputs.read_rejected_events(spark, root).select(*RAW_TABLE_COLUMNS, "reason")
+    load = outputs.replace_events(outputs.classify_events(shop_events(spark, tables_dir), as_of), root)
+    written = day_tables.read_load(spark, root, load.name, outputs.EVENTS_SCHEMA)
+    return outputs.rejected_rows(written).select(*RAW_TABLE_COLUMNS, "reason")
 
 
 def derive_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:

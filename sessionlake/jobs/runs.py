@@ -44,8 +44,8 @@ def write_clean_events(
     root = out_root or workdir.fresh_dir(spark, "events")
     day = parse_day(day).isoformat()
     raw = shop_events(spark, tables_dir).where(F.col("file_date") == F.lit(day))
-    outputs.write_events(outputs.classify_events(raw, as_of), root, day)
-    return outputs.read_clean_events(spark, root, day).select(*CLEAN_COLUMNS)
+    outputs.replace_events(outputs.classify_events(raw, as_of), root, day)
+    return outputs.clean_rows(outputs.read_events(spark, root, [day])).select(*CLEAN_COLUMNS)
 
 
 def write_session_stats(
@@ -55,5 +55,5 @@ def write_session_stats(
     root = out_root or workdir.fresh_dir(spark, "sessions")
     day = parse_day(day).isoformat()
     raw = shop_events(spark, tables_dir).where(F.col("file_date") == F.lit(day))
-    outputs.write_sessions(raw_session_stats(raw, as_of, etl_date=day), root, day)
-    return outputs.read_sessions(spark, root, day).select(*SESSION_COLUMNS)
+    outputs.replace_sessions(raw_session_stats(raw, as_of, etl_date=day), root, [day])
+    return outputs.read_sessions(spark, root, [day]).select(*SESSION_COLUMNS)

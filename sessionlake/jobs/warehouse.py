@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlake.operators import quality, reports, runs, sessions
 from sessionlake.sources import warehouse
-from sessionlake.sources.tables import job_runs, stored_sessions, table_path
+from sessionlake.sources.tables import job_runs, stored_sessions
 
 DAY = "2025-04-07"
 
@@ -74,8 +74,7 @@ def sessions_for_day(spark: SparkSession, tables_dir: str, day: str = DAY, rows:
 
 def scan_warehouse(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
     """One day of the warehouse table, filtered at the source."""
-    table = warehouse.read_warehouse(spark, table_path(tables_dir, "stored_sessions"))
-    return warehouse.scan_warehouse(table, day)
+    return warehouse.scan_warehouse(stored_sessions(spark, tables_dir), day)
 
 
 def session_derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

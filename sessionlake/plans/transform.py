@@ -3,8 +3,8 @@
 Both read raw rows once: the scan classifies every row (clean or rejected,
 with the first broken rule) and one write stores clean events by day and
 event type beside the quarantine. The session rollup then reads the written
-clean events, and the run's counts come from the written partitions, so the
-raw input is never scanned twice. One ``as_of`` serves every step.
+clean events, and the run's counts come from the written rows, so the raw
+input is never scanned twice. One ``as_of`` serves every step.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.functions.times import as_instant
 from sessionlake.operators.quality import DROP_RATE_WARN_THRESHOLD, drop_rate_report, warn_high_drop_rates
 from sessionlake.operators.sessions import session_stats
-from sessionlake.sources import outputs
+from sessionlake.sources import day_tables, outputs
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +36,11 @@ class TransformRun:
 
     def sessions(self) -> DataFrame:
         spark = self.report.sparkSession
-        return outputs.read_sessions(spark, self.sessions_root).where(F.col("etl_date").isin(self.days))
+        return outputs.read_sessions(spark, self.sessions_root, self.days)
 
     def clean_events(self) -> DataFrame:
         spark = self.report.sparkSession
-        return outputs.read_clean_events(spark, self.events_root).where(F.col("file_date").isin(self.days))
+        return outputs.clean_rows(outputs.read_events(spark, self.events_root, self.days))
 
 
 def run_transform(
@@ -53,13 +53,12 @@ def run_transform(
     """Clean, check and roll up raw rows of one day or of every day they hold.
 
     ``raw`` has the nine text columns and ``file_date``. With ``day`` given,
-    only that day's rows are used and its output folders are replaced
-    whole; otherwise every day in ``raw`` is processed in the same jobs and
-    the partitions of those days that the run did not write (an event type
-    or a whole session day that disappeared) are emptied, so each processed
-    day ends holding exactly this run's rows. The per-day report (one row
-    per day) is kept as a small local table. Days whose drop rate exceeds
-    ``threshold`` raise a ``DropRateWarning``; the run never fails on it.
+    only that day's rows are used; otherwise every day in ``raw`` is processed
+    in the same jobs. Each processed day ends holding exactly this run's rows,
+    and readers see earlier output until all new rows are written. The per-day
+    report (one row per day) is kept as a small local table. Days whose drop
+    rate exceeds ``threshold`` raise a ``DropRateWarning``; the run never fails
+    on it.
     """
     as_of = as_instant(as_of)
     spark = raw.sparkSession
@@ -68,31 +67,19 @@ def run_transform(
     if day is not None:
         raw = raw.where(F.col("file_date") == F.lit(day))
 
-    seen = Observation("transform_input")
-    leaf = F.struct("file_date", "status", "event_type")
-    classified = outputs.classify_events(raw, as_of).observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.collect_set(leaf).alias("leaves")
-    )
-    outputs.write_events(classified, events_root, day)
-    leaves = {tuple(v) for v in seen.get["leaves"]}
-    days = sorted({v[0] for v in leaves}) if day is None else [day]
-    log.info("transform read %s raw rows of %d day(s)", seen.get["rows"], len(days))
-    if day is None:
-        stored = outputs.without_partitions(outputs.EVENTS_SCHEMA, ["file_date", *outputs.EVENT_PARTITIONS])
-        outputs.clear_stale_partitions(spark, events_root, "file_date", days, leaves, outputs.EVENT_PARTITIONS, stored)
-
-    clean = outputs.read_clean_events(spark, events_root, day)
-    if day is None:
-        clean = clean.where(F.col("file_date").isin(days))
-    sessions = session_stats(clean, as_of, etl_date=day)
-    written = Observation("transform_sessions")
-    outputs.write_sessions(sessions.observe(written, F.collect_set("etl_date").alias("days")), sessions_root, day)
-    if day is None:
-        stored = outputs.without_partitions(sessions.schema, ["etl_date"])
-        session_days = {(d,) for d in written.get["days"]}
-        outputs.clear_stale_partitions(spark, sessions_root, "etl_date", days, session_days, [], stored)
-
-    counts = outputs.run_counts(spark, events_root, sessions_root, days)
-    report = drop_rate_report(spark.createDataFrame(counts.collect(), counts.schema), threshold)
+    events_load = outputs.write_events(outputs.classify_events(raw, as_of), events_root)
+    days = [day] if day is not None else sorted(d for d in events_load.rows if d is not None)
+    events = day_tables.read_load(spark, events_root, events_load.name, outputs.EVENTS_SCHEMA)
+    sessions = session_stats(outputs.clean_rows(events), as_of, etl_date=day)
+    sessions_load = day_tables.write(sessions, sessions_root, "etl_date")
+    clean = events.where(F.col("status") == outputs.CLEAN).groupBy("file_date").count().collect()
+    day_tables.publish(spark, events_root, [events_load], days)
+    day_tables.publish(spark, sessions_root, [sessions_load], days)
+
+    clean_rows = dict(map(tuple, clean))
+    counts = [(d, events_load.rows.get(d, 0), clean_rows.get(d, 0), sessions_load.rows.get(d, 0)) for d in days]
+    counted = spark.createDataFrame(counts, "file_date string, raw_rows bigint, clean_rows bigint, session_rows bigint")
+    report = drop_rate_report(counted, threshold)
     flagged = [r["file_date"] for r in warn_high_drop_rates(report)]
+    log.info("transform read %s raw rows of %d day(s)", sum(events_load.rows.values()), len(days))
     return TransformRun(events_root, sessions_root, days, report, flagged)

@@ -1,20 +1,14 @@
 """Outputs of a transform run, under one output root:
 
-``events/file_date=D/status=clean/event_type=T/``
-    clean events of day D, partitioned by event type;
-``events/file_date=D/status=rejected/event_type=T/``
-    the quarantine: rows cleaning removed, with their raw text and reason;
-``sessions/etl_date=D/``
-    session rows of day D.
+``events/``
+    clean events of each day, partitioned by event type, beside the
+    quarantine: the rows cleaning removed, with their raw text and reason;
+``sessions/``
+    session rows of each day.
 
 Clean and rejected rows of a day come out of one classification of the raw
-rows and are written by one job, so the raw input is read once. Row counts
-of a run are then read from the written partitions.
-
-Replacing a single day overwrites that day's folder outright, so event types
-absent from the new run leave nothing behind and an empty day reads back
-empty. Writing many days at once uses dynamic partition overwrite: only the
-partitions the new data produces are swapped in, each as a whole.
+rows and are written by one job, so the raw input is read once. Both are day
+tables: a run replaces its days as a whole, and all of them at once.
 """
 
 from __future__ import annotations
@@ -26,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlake.operators.cleaning import classify
-from sessionlake.schemas import SESSION_SCHEMA, without
+from sessionlake.schemas import SESSION_SCHEMA
+from sessionlake.sources import day_tables
 
 CLEAN = "clean"
 REJECTED = "rejected"
@@ -41,6 +36,7 @@ EVENTS_SCHEMA = T.StructType(
         T.StructField("price", T.DoubleType(), True),
         T.StructField("user_id", T.StringType(), True),
         T.StructField("session_id", T.StringType(), True),
+        T.StructField("raw_event_type", T.StringType(), True),
         T.StructField("raw_event_time", T.StringType(), True),
         T.StructField("raw_price", T.StringType(), True),
         T.StructField("reason", T.StringType(), True),
@@ -49,14 +45,16 @@ EVENTS_SCHEMA = T.StructType(
         T.StructField("event_type", T.StringType(), True),
     ]
 )
-EVENT_PARTITIONS = ["status", "event_type"]
+EVENT_PARTITIONS = ("status", "event_type")
 
 
 def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
     """Raw rows with typed values, the first broken rule and a status.
 
     Raw text of time and price is kept only on rejected rows, so the
-    quarantine can give back each removed row exactly as delivered.
+    quarantine can give back each removed row exactly as delivered. The event
+    type is stored as text too, as a folder name can't tell an empty one from
+    NULL; rejected rows aren't split by it, as theirs can be anything.
     """
     classified = classify(raw, as_of)
     rejected = F.col("reason").isNotNull()
@@ -69,126 +67,33 @@ def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
         F.col("price_value").alias("price"),
         F.col("user_id").cast("string"),
         F.col("user_session").alias("session_id"),
+        F.col("event_type").alias("raw_event_type"),
         F.when(rejected, F.col("event_time").cast("string")).alias("raw_event_time"),
         F.when(rejected, F.col("price").cast("string")).alias("raw_price"),
         F.col("reason"),
         F.col("file_date"),
         F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(CLEAN)).alias("status"),
-        F.col("event_type"),
+        F.when(~rejected, F.col("event_type")).alias("event_type"),
     )
 
 
-def without_partitions(schema: T.StructType, columns: list[str]) -> T.StructType:
-    """The stored (file) schema: ``schema`` minus its partition columns."""
-    return T.StructType([f for f in schema.fields if f.name not in columns])
-
-
-def read_partitioned(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Read a partitioned Parquet table with ``schema``, columns in its order.
-
-    Partition columns take their types from ``schema`` (no inference) and
-    are moved back to their place in it.
-    """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def day_path(root: str, column: str, day: str) -> str:
-    """The folder of one partition value under ``root``."""
-    return f"{root.rstrip('/')}/{column}={day}"
-
-
-def replace_day(rows: DataFrame, root: str, column: str, day: str, partition_by: list[str] | None = None) -> None:
-    """Replace the folder of one day (``root/column=day``) with ``rows``."""
-    writer = rows.drop(column).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(day_path(root, column, day))
+def write_events(classified: DataFrame, root: str) -> day_tables.Load:
+    """Write classified events without showing them to readers yet."""
+    return day_tables.write(classified, root, "file_date", EVENT_PARTITIONS)
 
 
-def replace_partitions(rows: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Swap in the partitions ``rows`` produce; others keep their data."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root)
+def replace_events(classified: DataFrame, root: str, day: str | None = None) -> day_tables.Load:
+    """Replace ``day``, or every day that ``classified`` holds, with its rows."""
+    load = write_events(classified, root)
+    day_tables.publish(classified.sparkSession, root, [load], list(load.rows) if day is None else [day])
+    return load
 
 
-def partition_dir_name(spark: SparkSession, column: str, value: str | None) -> str:
-    """The folder name Spark gives a partition value (escaped; NULL and
-    empty text go to the default partition)."""
-    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    if value is None or value == "":
-        return f"{column}={utils.DEFAULT_PARTITION_NAME()}"
-    return f"{column}={utils.escapePathName(value)}"
-
-
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return [
-        st.getPath().getName()
-        for st in fs.listStatus(hadoop_path)
-        if st.isDirectory() and "=" in st.getPath().getName() and not st.getPath().getName().startswith(("_", "."))
-    ]
-
-
-def clear_stale_partitions(
-    spark: SparkSession, root: str, day_column: str, days: list[str], written: set[tuple], levels: list[str], schema
-) -> list[str]:
-    """Empty the partitions of ``days`` that this run did not write.
-
-    Dynamic partition overwrite swaps in only the partitions that receive
-    rows, so a day re-run without, say, an event type it had before would
-    keep that type's earlier files. ``written`` holds the partition values
-    (day first, then ``levels``) the run wrote; every other existing
-    partition folder of those days is overwritten with no rows. Returns the
-    folders emptied.
-    """
-    expected = {
-        "/".join([partition_dir_name(spark, day_column, key[0])] + [
-            partition_dir_name(spark, col, value) for col, value in zip(levels, key[1:])
-        ])
-        for key in written
-    }
-    existing: list[str] = []
-    for day in days:
-        frontier = [partition_dir_name(spark, day_column, day)]
-        for _ in levels:
-            frontier = [f"{p}/{child}" for p in frontier for child in _child_dirs(spark, f"{root.rstrip('/')}/{p}")]
-        existing.extend(frontier)
-    stale = sorted(set(existing) - expected)
-    empty = spark.createDataFrame([], schema)
-    for folder in stale:
-        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
-    return stale
-
-
-def write_events(classified: DataFrame, root: str, day: str | None = None) -> None:
-    """Write classified events; one day replaces its folder, else dynamic.
-
-    The ``rebalance`` hint lets adaptive execution split a dominant event
-    type over several tasks and merge rare ones into few files.
-    """
-    if day is not None:
-        replace_day(classified.hint("rebalance", *EVENT_PARTITIONS), root, "file_date", day, EVENT_PARTITIONS)
-    else:
-        rows = classified.hint("rebalance", "file_date", *EVENT_PARTITIONS)
-        replace_partitions(rows, root, ["file_date", *EVENT_PARTITIONS])
-
-
-def read_events(spark: SparkSession, root: str) -> DataFrame:
-    """All written events, clean and rejected, with their partition columns."""
-    return read_partitioned(spark, EVENTS_SCHEMA, root)
-
-
-def read_clean_events(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Clean events (with ``file_date``) read back; pruned to ``day`` if given."""
-    events = read_events(spark, root).where(F.col("status") == CLEAN)
-    if day is not None:
-        events = events.where(F.col("file_date") == F.lit(day))
-    return events.select(
+def clean_rows(events: DataFrame) -> DataFrame:
+    """The clean ones of written events, with ``file_date``."""
+    return events.where(F.col("status") == CLEAN).select(
         "event_time",
-        "event_type",
+        F.col("raw_event_type").alias("event_type"),
         "product_id",
         "category_id",
         "category_code",
@@ -200,14 +105,11 @@ def read_clean_events(spark: SparkSession, root: str, day: str | None = None) ->
     )
 
 
-def read_rejected_events(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The quarantine read back: raw text columns and ``reason``."""
-    events = read_events(spark, root).where(F.col("status") == REJECTED)
-    if day is not None:
-        events = events.where(F.col("file_date") == F.lit(day))
-    return events.select(
+def rejected_rows(events: DataFrame) -> DataFrame:
+    """The quarantine among written events: raw text columns and ``reason``."""
+    return events.where(F.col("status") == REJECTED).select(
         F.col("raw_event_time").alias("event_time"),
-        "event_type",
+        F.col("raw_event_type").alias("event_type"),
         "product_id",
         "category_id",
         "category_code",
@@ -220,43 +122,22 @@ def read_rejected_events(spark: SparkSession, root: str, day: str | None = None)
     )
 
 
-def write_sessions(sessions: DataFrame, root: str, day: str | None = None) -> None:
-    """Write session rows; one day replaces its folder, else dynamic."""
-    if day is not None:
-        replace_day(sessions, root, "etl_date", day)
-    else:
-        replace_partitions(sessions, root, ["etl_date"])
-
+def read_events(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+    """Written events, clean and rejected, of all days or of ``days``."""
+    return day_tables.read(spark, root, EVENTS_SCHEMA, "file_date", days)
 
-def read_sessions(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Written session rows, pruned to ``day`` if given."""
-    sessions = read_partitioned(spark, SESSION_SCHEMA, root)
-    if day is not None:
-        sessions = sessions.where(F.col("etl_date") == F.lit(day))
-    return sessions
 
+def replace_sessions(sessions: DataFrame, root: str, days: list[str]) -> None:
+    """Replace the session rows of ``days``; a day without new rows ends empty."""
+    load = day_tables.write(sessions, root, "etl_date")
+    day_tables.publish(sessions.sparkSession, root, [load], days)
 
-def scan_session_stats(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """A day's written session rows, labelled with the run day as a DATE."""
-    rows = spark.read.schema(without(SESSION_SCHEMA, "etl_date")).parquet(day_path(root, "etl_date", day))
-    return rows.withColumn("etl_date", F.lit(day).cast("date"))
 
+def read_sessions(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+    """Written session rows of all days or of ``days``."""
+    return day_tables.read(spark, root, SESSION_SCHEMA, "etl_date", days)
 
-def run_counts(spark: SparkSession, events_root: str, sessions_root: str, days: list[str]) -> DataFrame:
-    """Raw, clean and session rows per day, read from a run's written output.
 
-    Only partition columns are read, so Spark takes the counts from Parquet
-    footers instead of scanning the data.
-    """
-    events = read_events(spark, events_root).where(F.col("file_date").isin(days))
-    event_counts = events.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("status") == CLEAN).alias("clean_rows")
-    )
-    sessions = read_sessions(spark, sessions_root).where(F.col("etl_date").isin(days))
-    session_counts = sessions.groupBy(F.col("etl_date").alias("file_date")).agg(F.count(F.lit(1)).alias("session_rows"))
-    requested = spark.createDataFrame([(d,) for d in days], "file_date string")
-    joined = requested.join(event_counts, "file_date", "left").join(session_counts, "file_date", "left")
-    return joined.select(
-        "file_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("raw_rows", "clean_rows", "session_rows")],
-    )
+def scan_session_stats(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """A day's written session rows, labelled with the run day as a DATE."""
+    return read_sessions(spark, root, [day]).withColumn("etl_date", F.lit(day).cast("date"))

@@ -25,7 +25,7 @@ from sessionlake.operators.cleaning import clean_events
 from sessionlake.operators.sessions import session_stats
 from sessionlake.schemas import RAW_EVENT_SCHEMA
 from sessionlake.sources.csv_files import DAY_FILE_PATTERN
-from sessionlake.sources.outputs import read_sessions, replace_partitions
+from sessionlake.sources.outputs import read_sessions, replace_sessions
 
 
 def raw_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def _publish_batch(input_dir: str, output_root: str, as_of: datetime):
         days = [row["file_date"] for row in batch.select("file_date").distinct().collect()]
         raw = with_file_day(raw_files(spark.read, input_dir)).where(F.col("file_date").isin(days))
         sessions = session_stats(clean_events(raw, as_of), as_of)
-        replace_partitions(sessions, output_root, ["etl_date"])
+        replace_sessions(sessions, output_root, days)
 
     return publish
 

@@ -9,7 +9,7 @@ from sessionlake.operators import cleaning, conform, reports, sessions
 from sessionlake.plans import loads
 from sessionlake.plans.transform import run_transform
 from sessionlake.schemas import SESSION_COLUMNS
-from sessionlake.sources import outputs, warehouse
+from sessionlake.sources import day_tables, outputs, warehouse
 from tests.rows import raw_frame, raw_row
 
 AS_OF = "2025-01-01 00:00:00+00:00"
@@ -23,39 +23,46 @@ def _day_rows(spark, day, types=("view", "purchase", "cart")):
     return raw_frame(spark, rows)
 
 
+def _replace_events(spark, root, day, types):
+    outputs.replace_events(outputs.classify_events(_day_rows(spark, day, types), AS_OF), root, day)
+
+
+def _types(spark, root, day):
+    return sorted(str(r["event_type"]) for r in outputs.clean_rows(outputs.read_events(spark, root, [day])).collect())
+
+
 def test_clean_events_rewrite_leaves_no_stale_type(spark, tmp_path):
     root = str(tmp_path / "events")
-    day = "2020-09-24"
-    outputs.write_events(outputs.classify_events(_day_rows(spark, day), AS_OF), root, day)
-    outputs.write_events(outputs.classify_events(_day_rows(spark, "2020-09-25"), AS_OF), root, "2020-09-25")
-    outputs.write_events(outputs.classify_events(_day_rows(spark, day, ("view", " view")), AS_OF), root, day)
-    back = outputs.read_clean_events(spark, root, day).collect()
-    assert sorted(r["event_type"] for r in back) == [" view", "view"]
-    assert outputs.read_clean_events(spark, root, "2020-09-25").count() == 3
-    outputs.write_events(outputs.classify_events(_day_rows(spark, day, ()), AS_OF), root, day)
-    assert outputs.read_clean_events(spark, root, day).count() == 0
+    _replace_events(spark, root, "2020-09-24", ("view", "purchase", "cart"))
+    _replace_events(spark, root, "2020-09-25", ("view", "a/b"))
+    _replace_events(spark, root, "2020-09-24", ("", " view", None))
+    assert _types(spark, root, "2020-09-24") == ["", " view", "None"]
+    _replace_events(spark, root, "2020-09-24", ())
+    assert _types(spark, root, "2020-09-24") == []
+    assert _types(spark, root, "2020-09-25") == ["a/b", "view"]
 
 
 def test_quarantine_holds_raw_rows(spark, tmp_path):
-    # Made-up rows for the test, two of them deliberately malformed.
+    # Made-up rows for the test, three of them deliberately malformed.
     root = str(tmp_path / "events")
     rows = [raw_row(), raw_row(price=" n/a", event_type="purchase"), raw_row(time="bad", event_type=None)]
-    outputs.write_events(outputs.classify_events(raw_frame(spark, rows), AS_OF), root, "2020-09-24")
-    back = outputs.read_rejected_events(spark, root, "2020-09-24").collect()
-    assert sorted((tuple(r)[:-1], r["reason"]) for r in back) == sorted(
-        [(rows[1], "bad_purchase"), (rows[2], "bad_time")]
-    )
+    rows.append(raw_row(time="", event_type=""))
+    outputs.replace_events(outputs.classify_events(raw_frame(spark, rows), AS_OF), root)
+    back = outputs.rejected_rows(outputs.read_events(spark, root)).collect()
+    assert {(tuple(r)[:-1], r["reason"]) for r in back} == {
+        (rows[1], "bad_purchase"), (rows[2], "bad_time"), (rows[3], "bad_time")
+    }
 
 
 def test_session_write_replaces_the_day(spark, tmp_path):
     root = str(tmp_path / "sessions")
     clean = cleaning.clean_events(_day_rows(spark, "2020-09-24"), AS_OF)
     stats = sessions.session_stats(clean, AS_OF, etl_date="2020-09-24")
-    outputs.write_sessions(stats, root, "2020-09-24")
-    outputs.write_sessions(stats, root, "2020-09-24")
-    assert outputs.read_sessions(spark, root, "2020-09-24").count() == 2
-    outputs.write_sessions(stats.limit(0), root, "2020-09-24")
-    assert outputs.read_sessions(spark, root, "2020-09-24").count() == 0
+    outputs.replace_sessions(stats, root, ["2020-09-24"])
+    outputs.replace_sessions(stats, root, ["2020-09-24"])
+    assert outputs.read_sessions(spark, root, ["2020-09-24"]).count() == 2
+    outputs.replace_sessions(stats.limit(0), root, ["2020-09-24"])
+    assert outputs.read_sessions(spark, root, ["2020-09-24"]).count() == 0
     scanned = outputs.scan_session_stats(spark, root, "2020-09-24")
     assert scanned.schema["etl_date"].dataType.simpleString() == "date"
 
@@ -91,8 +98,8 @@ def test_replace_day_is_idempotent_and_keeps_other_days(spark, tmp_path):
     old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
     root = _warehouse(spark, tmp_path, old)
     new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)), "2020-09-25")
-    for attempt in range(2):
-        loads.replace_day(new, root, str(tmp_path / f"staging{attempt}"), "2020-09-25")
+    for _ in range(2):
+        loads.replace_day(new, root, "2020-09-25")
     table = warehouse.read_warehouse(spark, root)
     per_day = {r["etl_date"]: r["count"] for r in table.groupBy("etl_date").count().collect()}
     assert per_day == {date(2020, 9, 24): 2, date(2020, 9, 25): 1}
@@ -102,9 +109,9 @@ def test_upsert_replaces_matches_and_is_idempotent(spark, tmp_path):
     old = _conformed(spark, _day_rows(spark, "2020-09-24"))
     root = _warehouse(spark, tmp_path, old)
     new = _conformed(spark, raw_frame(spark, [raw_row(session="s0", event_type="cart"), raw_row(session="s9")]))
-    first = loads.upsert_sessions(new, root, str(tmp_path / "stage1"), AS_OF)
+    first = loads.upsert_sessions(new, root, AS_OF)
     once = sorted(map(tuple, first.collect()))
-    again = sorted(map(tuple, loads.upsert_sessions(new, root, str(tmp_path / "stage2"), AS_OF).collect()))
+    again = sorted(map(tuple, loads.upsert_sessions(new, root, AS_OF).collect()))
     assert once == again
     by_session = {r[0]: r for r in once}
     assert set(by_session) == {"s0", "s1", "s9"}
@@ -136,13 +143,12 @@ def test_refresh_summary_recomputes_changed_days_only(spark, tmp_path):
     old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
     root = _warehouse(spark, tmp_path, old)
     summary_root = str(tmp_path / "summary")
-    loads.write_summary(reports.daily_summary(warehouse.read_warehouse(spark, root)), summary_root)
+    loads.refresh_daily_summary(warehouse.read_warehouse(spark, root), summary_root, ["2020-09-24", "2020-09-25"])
     new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)), "2020-09-25")
-    loads.replace_day(new, root, str(tmp_path / "staging"), "2020-09-25")
-    empty = new.limit(0)
-    loads.replace_day(empty.withColumn("etl_date", F.lit(date(2020, 9, 24))), root, str(tmp_path / "s2"), "2020-09-24")
+    loads.replace_day(new, root, "2020-09-25")
+    loads.replace_day(new.limit(0), root, "2020-09-24")
     refreshed = loads.refresh_daily_summary(
-        warehouse.read_warehouse(spark, root), summary_root, ["2020-09-24", "2020-09-25"], str(tmp_path / "s3")
+        warehouse.read_warehouse(spark, root), summary_root, ["2020-09-24", "2020-09-25"]
     ).collect()
     expected = reports.daily_summary(warehouse.read_warehouse(spark, root)).collect()
     assert [tuple(r) for r in refreshed] == [tuple(r) for r in expected]
@@ -154,13 +160,13 @@ def test_blocked_load_leaves_the_table_unchanged(spark, tmp_path):
     root = _warehouse(spark, tmp_path, old)
     clash = _conformed(spark, raw_frame(spark, [raw_row(user="u1", day="2020-09-26"), raw_row(user="u2", day="2020-09-26")]))
     before = sorted(map(tuple, warehouse.read_warehouse(spark, root).collect()))
-    result = loads.load_day(clash, root, str(tmp_path / "stage"), "2020-09-26", AS_OF, fail_on_violation=False)
+    result = loads.load_day(clash, root, "2020-09-26", AS_OF, fail_on_violation=False)
     assert (result.loaded, result.rows_sent) == (False, 0)
     assert sorted(map(tuple, warehouse.read_warehouse(spark, root).collect())) == before
     with pytest.raises(loads.LoadBlocked):
-        loads.load_day(clash, root, str(tmp_path / "stage2"), "2020-09-26", AS_OF)
+        loads.load_day(clash, root, "2020-09-26", AS_OF)
     fine = _conformed(spark, raw_frame(spark, [raw_row(day="2020-09-27")]))
-    ok = loads.load_day(fine, root, str(tmp_path / "stage3"), "2020-09-27", AS_OF)
+    ok = loads.load_day(fine, root, "2020-09-27", AS_OF)
     assert (ok.loaded, ok.rows_sent) == (True, 1)
     assert warehouse.scan_warehouse(warehouse.read_warehouse(spark, root), "2020-09-27").count() == 1
 
@@ -204,7 +210,7 @@ def test_multi_day_rerun_drops_vanished_event_types(spark, tmp_path):
 def test_first_load_creates_the_table(spark, tmp_path):
     root = str(tmp_path / "new-warehouse")
     rows = _conformed(spark, raw_frame(spark, [raw_row(day="2020-09-27"), raw_row(day="2020-09-28")]))
-    result = loads.load_day(rows, root, str(tmp_path / "stage"), "2020-09-27", AS_OF)
+    result = loads.load_day(rows, root, "2020-09-27", AS_OF)
     assert (result.loaded, result.rows_sent) == (True, 1)
     assert warehouse.read_warehouse(spark, root).count() == 1
 
@@ -223,3 +229,83 @@ def test_daily_run_validates_the_day_and_reruns_the_same(spark, tmp_path):
     assert (first.slice.source, first.slice.fallback) == (date(2020, 9, 20), True)
     assert first_rows == sorted(map(tuple, again.rows.collect()))
     assert first.rows_sent == first.rows_stored == warehouse.read_warehouse(spark, root).count()
+
+
+def _table(spark, root):
+    return sorted(map(tuple, warehouse.read_warehouse(spark, root).collect()))
+
+
+def test_change_that_stops_before_publishing_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
+    root, summary_root = _warehouse(spark, tmp_path, old), str(tmp_path / "summary")
+    loads.refresh_daily_summary(old, summary_root, ["2020-09-24", "2020-09-25"])
+    before, summary = _table(spark, root), loads.read_summary(spark, summary_root).collect()
+    new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)))
+
+    def stop(*args, **kwargs):
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(day_tables, "publish", stop)
+        for change in (
+            lambda: loads.replace_day(new, root, "2020-09-25"),
+            lambda: loads.upsert_sessions(new, root, AS_OF),
+            lambda: loads.refresh_daily_summary(new, summary_root, ["2020-09-25"]),
+        ):
+            with pytest.raises(ConnectionError):
+                change()
+    assert _table(spark, root) == before
+    assert loads.read_summary(spark, summary_root).collect() == summary
+
+    reader = warehouse.read_warehouse(spark, root)
+    loads.replace_day(new, root, "2020-09-25")
+    assert sorted(map(tuple, reader.collect())) == before != _table(spark, root)
+    assert day_tables.unused_loads(spark, root).count() == 0  # the first load still holds the other day
+    loads.replace_day(new.limit(0), root, "2020-09-24")
+    assert day_tables.unused_loads(spark, root).count() == 2  # the first one, and one without rows
+
+
+def test_interrupted_load_redoes_only_what_is_missing(spark, tmp_path, monkeypatch):
+    days = ["2020-09-24", "2020-09-25"]
+    new = _conformed(spark, _day_rows(spark, days[0]).unionByName(_day_rows(spark, days[1])))
+    root, state = _warehouse(spark, tmp_path, new.limit(0)), str(tmp_path / "state")
+    publish, write_rows, published = day_tables.publish, warehouse.write_rows, []
+
+    def publish_first_day_then_stop(spark, root, loads, days, replaces=True):
+        publish(spark, root, loads, days[:1], replaces)
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(day_tables, "publish", publish_first_day_then_stop)
+        with pytest.raises(ConnectionError):
+            loads.resumable_load(new, root, state, days)
+    first = {str(r["etl_date"]) for r in warehouse.read_warehouse(spark, root).collect()}
+    assert len(first) == 1
+
+    def note_and_publish(spark, root, loads, days, replaces=True):
+        published.extend(days)
+        publish(spark, root, loads, days, replaces)
+
+    monkeypatch.setattr(day_tables, "publish", note_and_publish)
+    monkeypatch.setattr(warehouse, "write_rows", lambda *a, **k: pytest.fail("rolled up again"))
+    loads.resumable_load(new, root, state, days)
+    loads.resumable_load(new, root, state, days)
+    assert set(published) == set(days) - first and len(published) == 1
+    monkeypatch.setattr(warehouse, "write_rows", write_rows)
+    assert _table(spark, root) == sorted(map(tuple, new.collect()))
+
+
+def test_unfit_values_block_a_load_and_are_reported_by_a_merge(spark, tmp_path, caplog):
+    # Made-up purchases whose prices don't fit the revenue column.
+    rows = [raw_row(event_type="purchase", price=p, session=p) for p in ("NaN", "99999999999.99")]
+    rollup = sessions.raw_session_stats(raw_frame(spark, rows), AS_OF)
+    root = _warehouse(spark, tmp_path, _conformed(spark, _day_rows(spark, "2020-09-20")))
+    before = _table(spark, root)
+    with pytest.raises(loads.LoadBlocked):
+        loads.load_day(rollup, root, "2020-09-24", AS_OF)
+    with pytest.raises(loads.LoadBlocked):
+        loads.upsert_sessions(rollup.withColumn("etl_date", F.lit(None).cast("string")), root, AS_OF)
+    assert _table(spark, root) == before
+    merged = loads.upsert_sessions(rollup, root, AS_OF)
+    assert merged.where("etl_date = '2020-09-24' and total_revenue is null").count() == 2
+    assert "total_revenue_overflow" in caplog.text
