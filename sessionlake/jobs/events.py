@@ -130,7 +130,8 @@ def column_constraint_check(spark: SparkSession, tables_dir: str, as_of: str = A
 def primary_key_check(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Keys of the new session rows repeated in the batch or already stored."""
     batch = conform_session_schema(spark, tables_dir, as_of)
-    return quality.primary_key_violations(batch, stored_sessions(spark, tables_dir))
+    days = shop_events(spark, tables_dir).select("file_date").where("file_date is not null").distinct().collect()
+    return quality.primary_key_violations(batch, stored_sessions(spark, tables_dir), [r["file_date"] for r in days])
 
 
 def daily_summary_from_events(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -87,13 +87,13 @@ def write_event_lake(spark: SparkSession, tables_dir: str, lake_root: str | None
 def bulk_ingest_lake(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Ingest every raw row into a day-partitioned lake; rows per day.
 
-    The report is read from the written lake's partition column alone, and
-    its totals (rows and days) are logged.
+    The report covers the days that were written, also where the lake holds
+    others. It reads their partition column alone, and its totals (rows and days) are logged.
     """
     root = lake_root or workdir.fresh_dir(spark, "lake")
     typed = lake_ops.with_event_date(lake_ops.typed_events(shop_events(spark, tables_dir)))
-    lake_io.write_event_lake(typed.select(*EVENT_COLUMNS, "date"), root)
-    profile = lake_ops.lake_profile(lake_io.read_lake(spark, root).select("date"))
+    written = lake_io.write_event_lake(typed.select(*EVENT_COLUMNS, "date"), root)
+    profile = lake_ops.lake_profile(written.select("date"))
     totals = profile.agg(F.sum("rows").alias("rows"), F.count("date").alias("days")).first()
     log.info("ingested %s rows into %s days at %s", totals["rows"], totals["days"], root)
     return profile

@@ -1,6 +1,9 @@
 import json
 
+import pytest
+
 from sessionlake import cli
+from sessionlake.operators.quality import ReconciliationError
 
 
 def _run(capsys, *argv):
@@ -35,6 +38,17 @@ def test_command_line_day_flow(spark, tmp_path, capsys):
     summary = _run(capsys, "summary", "--warehouse", wh)
     assert summary["days"][0]["etl_date"] == "2024-01-04"
 
+    day = ("--warehouse", wh, "--day", "2024-01-02")
+    assert _run(capsys, "load", "--out", out, *day, "--as-of", "2025-01-01 00:00:00")["rows_sent"] == 1
+    assert _run(capsys, "reconcile", *day, "--rows-sent", "1")["rows_stored"] == 1
+    with pytest.raises(ReconciliationError):
+        cli.main(["reconcile", *day, "--rows-sent", "2"])
+    for column in ("total_sessions", "conversion_rate_pct", "total_revenue", "unique_users"):
+        series = _run(capsys, "sql", "--warehouse", wh, f"SELECT etl_date AS time, {column} FROM daily_summary ORDER BY 1")
+        assert [r["time"] for r in series["rows"]] == ["2024-01-02", "2024-01-04"]
+    stored = _run(capsys, "sql", "--warehouse", wh, "SELECT sum(event_count) AS events FROM session_stats")
+    assert stored["rows"] == [{"events": 3}]
+
 
 def test_command_line_stream_once(spark, tmp_path, capsys):
     folder = tmp_path / "in" / "events_2024-01-02.csv"
