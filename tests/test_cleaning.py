@@ -55,7 +55,7 @@ def test_exact_duplicates_are_all_kept(spark):
 
 
 def test_no_trimming_or_case_folding(spark):
-    rows = [raw_row(event_type=" view", brand="Brand "), raw_row(user=" u1")]
+    rows = [raw_row(event_type=" view", brand="Brand "), raw_row(user=" u1", brand="brand")]
     got = cleaning.clean_events(raw_frame(spark, rows), AS_OF).select("event_type", "brand", "user_id").collect()
     assert sorted(tuple(r) for r in got) == [(" view", "Brand ", "u1"), ("view", "brand", " u1")]
 
