@@ -72,12 +72,13 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One row per row of ``docs``: doc_id, digest, fingerprint and component_id.
+    """One row per row of ``docs``: doc_id, digest, fingerprint, root and component_id.
 
     Documents are in one component if a chain of fingerprints, each at most
-    ``distance`` bits from the next, joins them; component_id is the smallest
-    doc_id there. Rows without a doc_id take part but never name a component
-    (NULL if no row of it has an id).
+    ``distance`` bits from the next, joins them. ``root`` is the smallest
+    fingerprint there and tells components apart; component_id is the smallest
+    doc_id. Rows without a doc_id take part but never name a component (NULL if
+    no row of it has an id), and components that share a doc_id can share a name.
     """
     rows = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -85,8 +86,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     root = F.coalesce("root", "fingerprint").alias("root")
     members = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", root)
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(names, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "digest", "fingerprint", "component_id")
+    named = members.join(names, "root").select("fingerprint", "root", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "digest", "fingerprint", "root", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -96,7 +97,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
     """
     groups = near_duplicates(docs, shingle, distance)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id", "first.digest")
+    first = groups.groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first.digest")
     same = first["doc_id"].eqNullSafe(docs["doc_id"]) & (first["digest"] == F.xxhash64(docs["text"]))
     return docs.join(first, same, "left_semi")
 

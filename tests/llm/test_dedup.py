@@ -118,3 +118,11 @@ def test_near_copies_of_odd_rows(spark):
     assert found == {5: 2, 2: 2, None: 2, 9: 8, 8: 8, 7: 7}
     assert sorted(r.doc_id for r in simhash.one_of_each_group(docs).collect()) == [2, 7, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    unnamed = [(None, words(seed, 60), "") for seed in range(10, 16)]
+    shared_id = [(1, words(seed, 60), "") for seed in range(20, 24)]
+    docs = spark.createDataFrame([*unnamed, *shared_id, (None, unnamed[0][1].upper(), "")], DOCS)
+    kept = [r.text.lower() for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(kept) == sorted(text for _, text, _ in [*unnamed, *shared_id])
