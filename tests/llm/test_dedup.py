@@ -43,7 +43,7 @@ def test_exact_copies_of_odd_rows(spark):
 
 
 def test_repeated_passages_go_and_the_rest_stays(spark):
-    passages = [lines(900 + p, 6) for p in range(20)]
+    passages = [lines(900 + p, 2 + p % 5) for p in range(20)]
     texts = {i: lines(i, 10) for i in range(60)}
     for i in range(40):
         texts[i][i % 9 : i % 9] = passages[i % 20]
@@ -53,7 +53,7 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     own = {i: set(texts[i]) - set(passages[i % 20]) for i in range(20, 40)}
     assert all(own[i] <= set(after[i]) for i in own)
     left = sum(len(set(after[i]) & set(passages[i % 20])) for i in own)
-    assert left < 0.25 * 20 * 6
+    assert left == 0
 
 
 def test_repeated_passages_of_odd_rows(spark):
