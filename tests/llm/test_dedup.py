@@ -56,6 +56,23 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert left == 0
 
 
+def test_repeated_passages_of_short_lines(spark):
+    menu, short = [f"item{i}" for i in range(30)], ["a b", "c d", "e f"]
+    spaced, row = [words(1, 9), "", words(2, 9)], words(3, 9)
+    texts = [
+        [*lines(1, 2), *menu, *lines(2, 2), *short, *lines(3, 1), *spaced, *lines(4, 1)],
+        [*lines(5, 2), *menu, *lines(6, 2), *short, *lines(7, 1), *spaced, *lines(8, 1)],
+        [*lines(9, 2), spaced[0], "", *lines(10, 1), *menu[3:11], *lines(11, 1), *menu[3:10]],
+        [row] * 5,
+    ]
+    docs = spark.createDataFrame([(i, "\n".join(t), "x") for i, t in enumerate(texts)], DOCS)
+    after = {r.doc_id: r.text.split("\n") for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert after[0] == texts[0]
+    assert after[1] == [*lines(5, 2), *lines(6, 2), *short, *lines(7, 1), *lines(8, 1)]
+    assert after[2] == [*lines(9, 2), *lines(10, 1), *lines(11, 1), *menu[3:10]]
+    assert after[3] == [row] * 2
+
+
 def test_repeated_passages_of_odd_rows(spark):
     copy = "\n".join(lines(1, 8))
     rows = [(1, copy, "a"), (1, copy, "a"), (2, None, "b"), (3, "", "c"), (4, "\n\n\n", "d"), (5, "\n\n\n", "e"), (None, "one line", "f")]
