@@ -1,8 +1,7 @@
 """A hierarchical Pitman-Yor language model, sampled and applied over a corpus.
 
-Each word is drawn in the restaurant of the word before it. Very frequent
-words have a restaurant of their own as contexts, all others share one. Every
-table opened there sends a customer to the parent restaurant, which all
+Each word is drawn in the restaurant of the word before it; every word has one.
+Every table opened there sends a customer to the parent restaurant, which all
 contexts share, and whose own tables draw words from a uniform base.
 
 Gibbs sampling moves one word's customers of one restaurant at a time: all
@@ -12,6 +11,10 @@ are in one partition. Totals over all words, which change little in a sweep,
 are estimated there from the partition's share of the vocabulary. The
 predictive probabilities use the mean seating of the sweeps after the first
 ones and the exact totals over all partitions, so they sum to 1.
+
+What was learned is a table with a row for each word and one for each pair of
+neighbouring words, however many there are. Scoring joins it with the words and
+pairs of the documents.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from sessionlake.llm.tables import in_blocks, in_small_batches, saved, unpacked
 
 END = xxhash.xxh64_intdigest(b" ")
 TOKENS_AT_ONCE = 1_000_000
-WORDS = "word long, customers long, excess double, contexts array<int>, context_excess array<float>"
-TOTALS = "context_customers array<long>, context_tables array<double>, tables double, words long"
+PAIRING = np.int64(-7046029254386353131)
+SEATED = "pair long, word long, customers long, excess double, parent_tables double, tables double"
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,8 @@ class Prior:
 
 @dataclass(frozen=True)
 class Sampling:
-    """A word is a context of its own if it makes up ``context_share`` of all tokens."""
+    """How many sweeps are left out and how many after them are averaged."""
 
-    context_share: float = 0.001
     burn_in: int = 4
     samples: int = 6
     seed: int = 0
@@ -77,52 +79,31 @@ def _slabs(source: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
 
 
-def _contexts(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The restaurant of each token: the place of the word before it in ``frequent``, or one past its end."""
+def _before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The word before each token; the end mark before the first of a text."""
     before = np.concatenate(([0], tokens[:-1]))
-    before[starts] = np.int64(np.uint64(END).view(np.int64))
-    at = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
-    return np.where(frequent[at] == before, at, len(frequent))
-
-
-def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
-    """Hashes, in order, of the end mark and all words with at least ``share`` of the tokens.
-
-    A word that frequent is so in some part of every split of the corpus, so
-    each part names at most 1 / share words.
-    """
+    before[starts] = np.uint64(END).view(np.int64)
+    return before
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _slabs(_texts(batches)):
-            words, counts = np.unique(tokens, return_counts=True)
-            kept = counts >= share * len(tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(counts[kept])], ["word", "n"])
-            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(tokens)])], ["word", "n"])
 
-    counts = saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
-    total = counts.where("word IS NULL").first()
-    rows = counts.where(F.col("word").isNotNull() & (F.col("n") >= share * (total["n"] if total else 0))).collect()
-    return np.array(sorted({row["word"] for row in rows} | {int(np.uint64(END).view(np.int64))}), np.int64)
+def _pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of a word and the one before it."""
+    return context * PAIRING + word
 
 
-def _cells(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often each word follows each context, counted for parts of the corpus."""
+def _cells(texts: DataFrame) -> DataFrame:
+    """How often each word follows each other word, counted for parts of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, starts in _slabs(_texts(batches)):
-            context = _contexts(tokens, starts, frequent)
             words, word = np.unique(tokens, return_inverse=True)
-            cells, counts = np.unique(word * (len(frequent) + 1) + context, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(words[cells // (len(frequent) + 1)]),
-                    pa.array((cells % (len(frequent) + 1)).astype(np.int32)),
-                    pa.array(counts.astype(np.int32)),
-                ],
-                ["word", "context", "n"],
-            )
+            context = np.searchsorted(words, _before(tokens, starts))
+            cells, counts = np.unique(word * len(words) + context, return_counts=True)
+            word, context = np.divmod(cells, len(words))
+            columns = [pa.array(words[word]), pa.array(words[context]), pa.array(counts.astype(np.int32))]
+            yield from pa.table(columns, ["word", "context", "n"]).to_batches(max_chunksize=100_000)
 
-    return texts.mapInArrow(count, "word long, context int, n int")
+    return texts.mapInArrow(count, "word long, context long, n int")
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -145,12 +126,14 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
 
 
 def sample_seating(
-    word: np.ndarray, context: np.ndarray, customers: np.ndarray, n_contexts: int, part: float, prior: Prior, how: Sampling
+    word: np.ndarray, context: np.ndarray, customers: np.ndarray, part: float, prior: Prior, how: Sampling
 ) -> tuple[np.ndarray, np.ndarray]:
     """Mean tables of each cell, and of each word in the parent restaurant.
 
-    ``word`` numbers the words of this partition from 0; ``part`` is its share
-    of the vocabulary.
+    ``word`` and ``context`` number those of this partition from 0; ``part`` is
+    its share of the vocabulary. A cell's own tables are known and only those of
+    the context's other words are scaled up, so that a context with few words
+    isn't taken for a large one where it occurs.
     """
     random = np.random.default_rng([how.seed, len(word)])
     n_words = int(word.max()) + 1
@@ -164,7 +147,7 @@ def sample_seating(
         others = sent[word] - tables
         others_excess = others - prior.parent_discount * np.minimum(parent_tables[word], others)
         share = (others_excess + new * base) / (prior.parent_strength + all_sent)
-        of_context = np.bincount(context, tables, n_contexts)[context] / part
+        of_context = tables + (np.bincount(context, tables)[context] - tables) / part
         tables = seat(customers, (prior.strength + prior.discount * of_context) * share, prior.discount, random)
         sent = np.bincount(word, tables, n_words).astype(np.int64)
         parent_tables = seat(sent, np.full(n_words, new * base), prior.parent_discount, random)
@@ -174,75 +157,66 @@ def sample_seating(
     return mean, parent_mean
 
 
-def _seated(cells: DataFrame, n_contexts: int, parts: int, prior: Prior, how: Sampling) -> DataFrame:
-    """A row for each word with what its seating adds to its probabilities, and
-    one without a word for each partition's totals."""
+def _seated(cells: DataFrame, parts: int, prior: Prior, how: Sampling) -> DataFrame:
+    """What the seating adds to the probability of each pair and of each word, and
+    each partition's tables in each word's restaurant."""
+
+    schema = pa.schema(
+        {"pair": pa.int64(), "word": pa.int64(), "customers": pa.int64()}
+        | {"excess": pa.float64(), "parent_tables": pa.float64(), "tables": pa.float64()}
+    )
+
+    def rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        n = len(next(iter(columns.values())))
+        arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema]
+        return iter(pa.table(arrays, schema=schema).to_batches(max_chunksize=100_000))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[b.column(c).to_numpy() for c in ("word", "context", "n")] for b in batches]
         if not columns:
             return
         word, context, n = map(np.concatenate, zip(*columns, strict=True))
+        del columns
         words, word = np.unique(word, return_inverse=True)
-        cells, cell = np.unique(word * n_contexts + context, return_inverse=True)
+        contexts, context = np.unique(context, return_inverse=True)
+        cells, cell = np.unique(word * len(contexts) + context, return_inverse=True)
         customers = np.bincount(cell, n).astype(np.int64)
-        word, context = np.divmod(cells, n_contexts)
+        word, context = np.divmod(cells, len(contexts))
         part = len(np.unique(words % parts)) / parts
-        tables, parent_tables = sample_seating(word, context, customers, n_contexts, part, prior, how)
-
-        first = np.searchsorted(word, np.arange(len(words) + 1)).astype(np.int32)
-        excess = np.bincount(word, tables) - prior.parent_discount * parent_tables
-        lists = [context.astype(np.int32), (customers - prior.discount * tables).astype(np.float32)]
-        totals = [np.bincount(context, x, n_contexts) for x in (customers, tables)]
-        schema = pa.schema(
-            {"word": pa.int64(), "customers": pa.int64(), "excess": pa.float64(), "contexts": pa.list_(pa.int32())}
-            | {"context_excess": pa.list_(pa.float32()), "context_customers": pa.list_(pa.int64())}
-            | {"context_tables": pa.list_(pa.float64()), "tables": pa.float64(), "words": pa.int64()}
-        )
-        table = pa.table(
-            {
-                "word": words,
-                "customers": np.bincount(word, customers).astype(np.int64),
-                "excess": excess,
-                "contexts": pa.ListArray.from_arrays(first, lists[0]),
-                "context_excess": pa.ListArray.from_arrays(first, lists[1]),
-                **{f.name: pa.nulls(len(words), f.type) for f in list(schema)[5:]},
-            },
-            schema,
-        )
-        yield from table.to_batches(max_chunksize=100_000)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "context_customers": totals[0].astype(np.int64),
-                    "context_tables": totals[1],
-                    "tables": parent_tables.sum(),
-                    "words": len(words),
-                }
-            ],
-            schema,
+        tables, parent_tables = sample_seating(word, context, customers, part, prior, how)
+
+        yield from rows(pair=_pairs(contexts[context], words[word]), excess=customers - prior.discount * tables)
+        yield from rows(
+            word=words,
+            customers=np.bincount(word, customers).astype(np.int64),
+            excess=np.bincount(word, tables) - prior.parent_discount * parent_tables,
+            parent_tables=parent_tables,
         )
+        yield from rows(word=contexts, tables=np.bincount(context, tables))
 
     dealt = cells.repartition(parts, F.pmod("word", F.lit(parts)))
-    return dealt.mapInArrow(sample, f"{WORDS}, {TOTALS}")
+    return dealt.mapInArrow(sample, SEATED)
 
 
 @dataclass(frozen=True)
 class Totals:
     """Sums over the vocabulary that every probability needs."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: int
+    tables: float
     parent_tables: float
     words: int
 
 
 @dataclass(frozen=True)
 class Model:
-    """``words`` is a table; everything else is small."""
+    """``counts`` has a row for each word and, where ``paired``, for each pair.
 
-    words: DataFrame
-    frequent: np.ndarray
+    A word follows as many tokens as it precedes, so ``customers`` are also
+    those of its own restaurant, and ``tables`` the tables there.
+    """
+
+    counts: DataFrame
     totals: Totals
     prior: Prior
 
@@ -250,19 +224,17 @@ class Model:
 def fit(docs: DataFrame, prior: Prior = Prior(), how: Sampling = Sampling()) -> Model:
     """Learn from the whole text of every row of ``docs``; a NULL text is an empty one."""
     texts = in_small_batches(docs.select(F.coalesce("text", F.lit("")).alias("text")))
-    frequent = frequent_words(texts, how.context_share)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seated = saved(_seated(_cells(texts, frequent), len(frequent) + 1, parts, prior, how), "seating")
-    rows = seated.where("word IS NULL").select("context_customers", "context_tables", "tables", "words").collect()
-    none = np.zeros(len(frequent) + 1)
-    totals = Totals(
-        sum((np.array(r["context_customers"]) for r in rows), none),
-        sum((np.array(r["context_tables"]) for r in rows), none),
-        sum(r["tables"] for r in rows),
-        sum(r["words"] for r in rows),
+    seated = saved(_seated(_cells(texts), parts, prior, how), "seating")
+    sums = [F.sum(c).alias(c) for c in ("customers", "excess", "parent_tables", "tables")]
+    words = saved(seated.where("pair IS NULL").groupBy("word").agg(*sums), "words")
+    row = words.agg(F.sum("customers"), F.sum("tables"), F.sum("parent_tables"), F.count("*")).first()
+    none = F.lit(None)
+    pairs = seated.where("pair IS NOT NULL").select(
+        F.lit(True).alias("paired"), F.col("pair").alias("key"), none.cast("long").alias("customers"), "excess", none.cast("double").alias("tables")
     )
-    words = seated.where("word IS NOT NULL").select("word", "customers", "excess", "contexts", "context_excess")
-    return Model(words, frequent, totals, prior)
+    counts = pairs.union(words.select(F.lit(False), "word", "customers", "excess", "tables"))
+    return Model(counts, Totals(*[x or 0 for x in row]), prior)
 
 
 def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
@@ -272,20 +244,25 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     training), train_tokens, base_score (add-half unigram model) and score,
     both sums of log10 probabilities. ``perplexity`` is that of the score. All
     unseen words together have the probability of one. Documents meet the
-    counts of their words in blocks, each distinct word of a block once.
+    counts of their words and pairs in blocks, each distinct one of a block once.
     """
     blocks = in_blocks(docs)
 
-    def distinct_words(block: pa.Table) -> pa.Table:
-        found = [np.unique(tokens) for tokens, _ in _slabs(unpacked(block))]
-        words = np.unique(np.concatenate(found))
-        return pa.table({"block": pa.array(np.full(len(words), block.column("block")[0].as_py()), pa.int32()), "word": words})
+    def distinct(block: pa.Table) -> pa.Table:
+        words, pairs = [], []
+        for tokens, starts in _slabs(unpacked(block)):
+            words.append(np.unique(tokens))
+            pairs.append(np.unique(_pairs(_before(tokens, starts), tokens)))
+        words, pairs = np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
+        number = np.full(len(words) + len(pairs), block.column("block")[0].as_py(), np.int32)
+        paired = np.arange(len(number)) >= len(words)
+        return pa.table({"block": number, "paired": paired, "key": np.concatenate([words, pairs])})
 
-    frequent, totals, prior = model.frequent, model.totals, model.prior
+    totals, prior = model.totals, model.prior
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("word").combine_chunks()
-        scores = [_scores(tokens, starts, known, frequent, totals, prior) for tokens, starts in _slabs(unpacked(block))]
+        found = _sorted(known)
+        scores = [_scores(tokens, starts, *found, totals, prior) for tokens, starts in _slabs(unpacked(block))]
         n_tokens, n_known, base, own = map(np.concatenate, zip(*scores, strict=True)) if scores else [np.zeros(0)] * 4
         return pa.table(
             {
@@ -297,8 +274,8 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
             }
         )
 
-    asked = blocks.groupBy("block").applyInArrow(distinct_words, "block int, word long")
-    known = asked.join(model.words, "word").groupBy("block")
+    asked = blocks.groupBy("block").applyInArrow(distinct, "block int, paired boolean, key long")
+    known = asked.join(model.counts, ["paired", "key"]).groupBy("block")
     scored = blocks.groupBy("block").cogroup(known).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
@@ -306,40 +283,48 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
         "doc_id",
         "n_tokens",
         "n_known",
-        F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"),
+        F.lit(totals.customers).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+def _sorted(known: pa.Table) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """The rows of words and those of pairs, each by key and with zeros at the end."""
+    paired, key = known.column("paired").to_numpy(), known.column("key").to_numpy()
+
+    def part(chosen: np.ndarray, names: list[str]) -> dict[str, np.ndarray]:
+        order = np.flatnonzero(chosen)
+        order = order[np.argsort(key[order])]
+        return {"key": key[order]} | {c: np.append(known.column(c).to_numpy()[order], 0) for c in names}
+
+    return part(~paired, ["customers", "excess", "tables"]), part(paired, ["excess"])
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is in the sorted ``keys``, or one past their end."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(np.append(keys, 0)[at] == wanted, at, len(keys))
+
+
 def _scores(
-    tokens: np.ndarray, starts: np.ndarray, known: pa.Table, frequent: np.ndarray, totals: Totals, prior: Prior
+    tokens: np.ndarray, starts: np.ndarray, words: dict[str, np.ndarray], pairs: dict[str, np.ndarray], totals: Totals, prior: Prior
 ) -> tuple[np.ndarray, ...]:
     """Tokens, known tokens, base score and score of each text."""
-    n_contexts = len(frequent) + 1
-    context = _contexts(tokens, starts, frequent)
-    words, customers, excess = (np.append(known.column(c).to_numpy(), 0) for c in ("word", "customers", "excess"))
-    at = np.searchsorted(words[:-1], tokens)
-    at = np.where(words[at] == tokens, at, len(words) - 1)
-    at[(at < len(words) - 1) & (customers[at] == 0)] = len(words) - 1
-
-    lists = known.column("contexts").combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
-    cells = np.append(np.repeat(np.arange(len(sizes)), sizes) * n_contexts + lists.flatten().to_numpy(), -1)
-    cell_excess = np.append(known.column("context_excess").combine_chunks().flatten().to_numpy(), 0)
-    wanted = at * n_contexts + context
-    cell = np.searchsorted(cells[:-1], wanted)
-    own = np.where(cells[cell] == wanted, cell_excess[cell], 0)
+    before = _before(tokens, starts)
+    at, context = _places(words["key"], tokens), _places(words["key"], before)
+    own = pairs["excess"][_places(pairs["key"], _pairs(before, tokens))]
+    customers = words["customers"][at]
 
     base_new = (prior.parent_strength + prior.parent_discount * totals.parent_tables) / (totals.words + 1)
-    parent = (excess[at] + base_new) / (prior.parent_strength + totals.tables.sum())
-    new = prior.strength + prior.discount * totals.tables[context]
-    probability = (own + new * parent) / (prior.strength + totals.customers[context])
-    base = (customers[at] + 0.5) / (totals.customers.sum() + 0.5 * (totals.words + 1))
+    parent = (words["excess"][at] + base_new) / (prior.parent_strength + totals.tables)
+    new = prior.strength + prior.discount * words["tables"][context]
+    probability = (own + new * parent) / (prior.strength + words["customers"][context])
+    base = (customers + 0.5) / (totals.customers + 0.5 * (totals.words + 1))
     return (
         np.diff(np.append(starts, len(tokens))),
-        np.add.reduceat((customers[at] > 0).astype(np.int64), starts),
+        np.add.reduceat((customers > 0).astype(np.int64), starts),
         np.add.reduceat(np.log10(base), starts),
         np.add.reduceat(np.log10(probability), starts),
     )

@@ -77,16 +77,24 @@ def test_probabilities_sum_to_one(spark):
     asked = spark.createDataFrame([(i, f"{c} {w}", "") for c in ("w1", "w49") for i, w in enumerate([*seen, "never"])], DOCS)
     pairs = pitman_yor.log_probabilities(asked, model).count()
     assert pairs == 2 * (len(seen) + 1)
-    words = model.words.toArrow().sort_by("word")
-    every = np.append(words["word"].to_numpy(), 12345)
-    for context in ("w1", "w2"):
+    known = pitman_yor._sorted(model.counts.toArrow())
+    every = np.append(known[0]["key"], 12345)
+    for context in ("w1", "w2", "w49", "never"):
         before = pitman_yor.token_hashes(context)[0]
         tokens = np.stack([np.full(len(every), before), every], axis=1).ravel()
-        both = pitman_yor._scores(tokens, np.arange(0, len(tokens), 2), words, model.frequent, model.totals, model.prior)[3]
-        first = pitman_yor._scores(np.array([before]), np.array([0]), words, model.frequent, model.totals, model.prior)[3]
+        both = pitman_yor._scores(tokens, np.arange(0, len(tokens), 2), *known, model.totals, model.prior)[3]
+        first = pitman_yor._scores(np.array([before]), np.array([0]), *known, model.totals, model.prior)[3]
         assert np.sum(10 ** (both - first)) == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_words_are_contexts_too(spark):
+    texts = [f"a{i} b{i}" for i in range(3000)]
+    model = pitman_yor.fit(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts * 4)], DOCS))
+    asked = spark.createDataFrame([(0, "a7 b7", ""), (1, "a7 b8", "")], DOCS)
+    scores = {r.doc_id: r.score for r in pitman_yor.log_probabilities(asked, model).collect()}
+    assert scores[0] > scores[1] + 1
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, tables):
     scores = jobs.documents_by_likelihood(spark, tables).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert scores[0] > 0.98 * scores[1]
