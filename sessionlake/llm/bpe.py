@@ -7,8 +7,8 @@ however often they occur.
 
 A word here is text from one space up to the next. The split pattern always
 starts a match at a space with something other than white space behind it, so
-cutting there changes no match. Texts where white space follows a space, or
-that end in one, are taken as a single word.
+cutting there changes no match. Where white space follows a space, or a text ends
+in one, only that stretch stays with the words beside it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from sessionlake.llm.tables import in_blocks, unpacked
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+SINGLE_SPACE = re.compile(r"(?<!\s)(?= \S)")
 WORDS_KEPT = 150_000
 LONGEST_WORD_KEPT = 60
 
@@ -46,7 +47,7 @@ def read_ranks(path: str) -> Ranks:
 def words_of(text: str) -> list[str]:
     """The text cut before its spaces; joined, the words give the text again."""
     if SPACE_BEFORE_SPACE.search(text):
-        return [text]
+        return SINGLE_SPACE.split(text)
     first, *rest = text.split(" ")
     return [first, *[" " + word for word in rest]]
 

@@ -38,6 +38,15 @@ def test_encoding_matches_the_library_and_decodes(docs):
     assert bpe.encode_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_only_wide_spaces_keep_words_together():
+    assert bpe.words_of("one two  three four five ") == ["one", " two  three", " four", " five "]
+    word_ids, draw = bpe.WordIds(ranks("byte_bpe_multi_50k.tiktoken")), np.random.default_rng(2)
+    for _ in range(3000):
+        text = "".join(draw.choice(list("   \n\t\u00a0\x1cab1.'sé"), 20))
+        assert "".join(bpe.words_of(text)) == text
+        assert word_ids.encode(text) == np.array(word_ids.encoding.encode_ordinary(text), "<u4").tobytes()
+
+
 def test_pieces_match_the_library_and_fill_sequences(docs):
     library = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
     library.encode_special_tokens = True
