@@ -12,7 +12,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.llm import bpe, exact_duplicates, hash_tree, host_reputation, line_chunks, packing, pitman_yor, quality, rotated_codes, simhash
+from sessionlake.llm import (
+    bpe,
+    exact_duplicates,
+    hash_tree,
+    host_reputation,
+    language_shape,
+    line_chunks,
+    packing,
+    phrases,
+    pitman_yor,
+    quality,
+    rotated_codes,
+    simhash,
+    treap_search,
+)
 from sessionlake.sources.tables import read_table
 
 URL_RULES = [
@@ -128,3 +142,18 @@ def documents_by_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = pitman_yor.fit(docs.where(~held_out(5, 1)))
     return pitman_yor.log_probabilities(docs, model).withColumn("held_out", held_out(5, 1))
+
+
+def documents_like_their_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and whether it reads like its language."""
+    return language_shape.judged(read_table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that share most with each item of the benchmark."""
+    return treap_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
+
+
+def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

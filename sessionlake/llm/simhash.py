@@ -9,9 +9,9 @@ them, and counting the differing bits confirms the link.
 
 Where more than two different fingerprints share a signature, their pairs would
 grow with the square of their number. They are linked another way, as exactly:
-by leaving out every choice of ``distance`` bits of the whole fingerprint. What
-then agrees is close enough by construction, and no such group has more than
-2^distance members, which are linked to its first.
+each is noted under every value that lies up to half of ``distance`` bits away
+from it. Two fingerprints have such a value in common just when they are close
+enough, so all that are noted under a value are linked to the first of them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.components import component_roots
@@ -130,7 +130,7 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
 
     Every close pair is linked, directly or through fingerprints close to both.
     """
-    signatures = _masked(fingerprints, _segment_masks(distance))
+    signatures = _masked(_spread_out(fingerprints), _segment_masks(distance))
     shared = signatures.groupBy("mask_no", "rest").agg(
         F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
     )
@@ -138,11 +138,29 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     pairs = shared.where("n = 2").select("a", "b")
     close = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
-    everything = (1 << BITS) - 1
-    choices = [everything & ~sum(1 << b for b in left_out) for left_out in combinations(range(BITS), distance)]
     crowded = signatures.join(shared.where("n > 2"), ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
-    alike = _masked(crowded, choices).groupBy("mask_no", "rest").agg(F.collect_list("fingerprint").alias("members"))
-    chained = alike.where(F.size("members") > 1).select(
-        F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 1 << distance)).alias("b")
-    )
+    noted = _spread_out(crowded).select("fingerprint", F.explode(_halfway_values(distance)).alias("value"))
+    first = noted.groupBy("value").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
+    chained = noted.join(first, "value").select("a", F.col("fingerprint").alias("b")).where("a != b")
     return close.union(chained).distinct()
+
+
+def _spread_out(fingerprints: DataFrame) -> DataFrame:
+    """Deal few rows that are about to become many to all tasks."""
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.repartition(tasks, "fingerprint")
+
+
+def _halfway_values(distance: int) -> Column:
+    """The values up to half of ``distance`` bits away from a fingerprint.
+
+    An odd distance has no half: each value is then noted 64 times, without one
+    of its bits, next to the number of that bit.
+    """
+    flips = [sum(1 << b for b in bits) for n in range(distance // 2 + 1) for bits in combinations(range(BITS), n)]
+    flipped = F.transform(F.lit([_signed(f) for f in flips]), lambda flip: F.col("fingerprint").bitwiseXOR(flip))
+    if distance % 2 == 0:
+        return F.transform(flipped, lambda value: F.struct(F.lit(-1).alias("left_out"), value.alias("rest")))
+    masks = F.lit([_signed((1 << BITS) - 1 - (1 << b)) for b in range(BITS)])
+    without = F.transform(flipped, lambda value: F.transform(masks, lambda m, b: F.struct(b.alias("left_out"), value.bitwiseAND(m).alias("rest"))))
+    return F.array_distinct(F.flatten(without))
