@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = sub.add_parser("daily-run", help="slice, clean, roll up, check and load one day")
     daily.add_argument("--lake", required=True)
     daily.add_argument("--warehouse", required=True)
-    daily.add_argument("--work", required=True)
+    daily.add_argument("--work", help="folder that also gets the day's events as a CSV file")
     daily.add_argument("--day", required=True)
     daily.add_argument("--as-of")
     daily.add_argument("--threshold", type=float, default=0.05, help="drop rate above which the day is warned of")
@@ -134,7 +134,7 @@ def main(argv: list[str] | None = None) -> int:
         from sessionlake.plans.loads import load_day
         from sessionlake.sources.outputs import read_sessions
 
-        sessions = read_sessions(spark, f"{args.out.rstrip('/')}/sessions", [args.day])
+        sessions = read_sessions(spark, args.out.rstrip("/"), [args.day])
         report = {"day": args.day, "rows_sent": load_day(sessions, args.warehouse, args.day, as_of).rows_sent}
     elif args.command == "reconcile":
         from pyspark.sql import functions as F
@@ -160,10 +160,10 @@ def main(argv: list[str] | None = None) -> int:
             raise query.exception()
         report = {"batches": query.lastProgress["batchId"] + 1 if query.lastProgress else 0}
     else:
-        from sessionlake.operators.reports import daily_summary, summary_preview
+        from sessionlake.operators.reports import summary_preview
         from sessionlake.sources.warehouse import read_warehouse
 
-        rows = summary_preview(daily_summary(read_warehouse(spark, args.warehouse)), args.days).collect()
+        rows = summary_preview(read_warehouse(spark, args.warehouse), args.days).collect()
         report = {"days": [{k: str(v) for k, v in r.asDict().items()} for r in rows]}
     print(json.dumps(report, default=str))
     return 0

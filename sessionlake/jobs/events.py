@@ -58,12 +58,15 @@ def clean_events(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 def rejected_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_root: str | None = None) -> DataFrame:
     """Every raw row cleaning removes, with the first rule it breaks.
 
-    A transform's events output holds them beside the clean events; they are
-    written there and read back from this run's own rows.
+    With ``out_root`` they are written there beside the clean events, as by a
+    transform; otherwise only they are written. They are read back from this
+    run's own rows.
     """
     root = out_root or workdir.fresh_dir(spark, "events")
-    load = outputs.replace_events(outputs.classify_events(shop_events(spark, tables_dir), as_of), root)
-    written = day_tables.read_load(spark, root, load.name, outputs.EVENTS_SCHEMA)
+    classified = outputs.classify_events(shop_events(spark, tables_dir), as_of)
+    if out_root is None:
+        classified = classified.where(F.col("status") == outputs.REJECTED)
+    written = day_tables.read_load(spark, root, outputs.replace_events(classified, root), outputs.EVENTS_SCHEMA)
     return outputs.rejected_rows(written).select(*RAW_TABLE_COLUMNS, "reason")
 
 

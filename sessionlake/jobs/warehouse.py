@@ -59,12 +59,12 @@ def series_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_days_summary(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Dashboard table: the latest days without the event total."""
-    return reports.recent_days_summary(daily_summary(spark, tables_dir), days)
+    return reports.recent_days_summary(stored_sessions(spark, tables_dir), days)
 
 
 def summary_preview(spark: SparkSession, tables_dir: str, days: int = 10) -> DataFrame:
     """The latest days of the summary with every column."""
-    return reports.summary_preview(daily_summary(spark, tables_dir), days)
+    return reports.summary_preview(stored_sessions(spark, tables_dir), days)
 
 
 def sessions_for_day(spark: SparkSession, tables_dir: str, day: str = DAY, rows: int = 5) -> DataFrame:

@@ -76,14 +76,18 @@ def series(summary: DataFrame, column: str) -> DataFrame:
     return summary.select(F.col(DAY).alias("time"), F.col(column)).orderBy("time")
 
 
-def recent_days_summary(summary: DataFrame, days: int = 7) -> DataFrame:
-    """The latest ``days`` days of the summary without the event total."""
-    return summary.orderBy(F.col(DAY).desc()).limit(days).drop("total_events")
+def summary_preview(sessions: DataFrame, days: int = 10) -> DataFrame:
+    """The daily summary of the latest ``days`` days, newest first.
+
+    The days are found first, so that only their rows are aggregated.
+    """
+    latest = sessions.select(DAY).distinct().orderBy(F.col(DAY).desc()).limit(days)
+    return daily_summary(sessions.join(latest, DAY, "left_semi"))
 
 
-def summary_preview(summary: DataFrame, days: int = 10) -> DataFrame:
-    """The latest ``days`` days of the summary, every column."""
-    return summary.orderBy(F.col(DAY).desc()).limit(days)
+def recent_days_summary(sessions: DataFrame, days: int = 7) -> DataFrame:
+    """The daily summary of the latest ``days`` days without the event total."""
+    return summary_preview(sessions, days).drop("total_events")
 
 
 def sessions_for_day(sessions: DataFrame, day: str, rows: int = 5) -> DataFrame:

@@ -28,19 +28,18 @@ log = logging.getLogger(__name__)
 class TransformRun:
     """Where a run wrote, which days it processed and its per-day report."""
 
-    events_root: str
-    sessions_root: str
+    out_root: str
     days: list[str]
     report: DataFrame
     flagged_days: list[str]
 
     def sessions(self) -> DataFrame:
         spark = self.report.sparkSession
-        return outputs.read_sessions(spark, self.sessions_root, self.days)
+        return outputs.read_sessions(spark, self.out_root, self.days)
 
     def clean_events(self) -> DataFrame:
         spark = self.report.sparkSession
-        return outputs.clean_rows(outputs.read_events(spark, self.events_root, self.days))
+        return outputs.clean_rows(outputs.read_events(spark, self.out_root, self.days))
 
 
 def run_transform(
@@ -62,19 +61,17 @@ def run_transform(
     """
     as_of = as_instant(as_of)
     spark = raw.sparkSession
-    events_root = f"{out_root.rstrip('/')}/events"
-    sessions_root = f"{out_root.rstrip('/')}/sessions"
+    root = out_root.rstrip("/")
     if day is not None:
         raw = raw.where(F.col("file_date") == F.lit(day))
 
-    events_load = outputs.write_events(outputs.classify_events(raw, as_of), events_root)
+    events_load = outputs.write_events(outputs.classify_events(raw, as_of), root)
     days = [day] if day is not None else sorted(d for d in events_load.rows if d is not None)
-    events = day_tables.read_load(spark, events_root, events_load.name, outputs.EVENTS_SCHEMA)
+    events = day_tables.read_load(spark, root, events_load, outputs.EVENTS_SCHEMA)
     sessions = session_stats(outputs.clean_rows(events), as_of, etl_date=day)
-    sessions_load = day_tables.write(sessions, sessions_root, "etl_date")
+    sessions_load = outputs.write_sessions(sessions, root)
     clean = events.where(F.col("status") == outputs.CLEAN).groupBy("file_date").count().collect()
-    day_tables.publish(spark, events_root, [events_load], days)
-    day_tables.publish(spark, sessions_root, [sessions_load], days)
+    day_tables.publish(spark, root, [events_load, sessions_load], days)
 
     clean_rows = dict(map(tuple, clean))
     counts = [(d, events_load.rows.get(d, 0), clean_rows.get(d, 0), sessions_load.rows.get(d, 0)) for d in days]
@@ -82,4 +79,4 @@ def run_transform(
     report = drop_rate_report(counted, threshold)
     flagged = [r["file_date"] for r in warn_high_drop_rates(report)]
     log.info("transform read %s raw rows of %d day(s)", sum(events_load.rows.values()), len(days))
-    return TransformRun(events_root, sessions_root, days, report, flagged)
+    return TransformRun(root, days, report, flagged)

@@ -29,6 +29,8 @@ RAW_EVENT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in
 # day of the file that held the row.
 RAW_TABLE_COLUMNS = EVENT_COLUMNS + ["file_date"]
 
+RAW_TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_TABLE_COLUMNS])
+
 # Clean events: typed time and price, the session column renamed.
 CLEAN_COLUMNS = [
     "event_time",

@@ -1,48 +1,78 @@
 """Parquet tables kept by day, whose changes become visible all at once.
 
-``rows/load=<load>/<day column>=<day>/``
+A folder holds one or more such tables:
+
+``<table>/load=<load>/<day column>=<day>/``
     the rows that one load wrote for a day; never changed afterwards;
-``changes/change=<change>/``
-    one small file for each change: the loads that hold a day's rows from then on.
+``lists/number=<number>/``
+    a complete list of the loads that hold each day's rows, of all tables.
+
+Writing a load changes nothing for readers. Publishing it writes the next list,
+and only the newest list counts: a reader sees either all of a change or none of
+it, and a run that stops before leaves the tables as they were. Lists are ordered
+by their numbers, never by clocks. A number can be taken only once, and a change
+to a day that another one has changed since it started fails.
 
-Writing a load changes nothing for readers. Publishing it writes one file, so a
-reader sees either all days of a change or none, and a run that stops before
-leaves the table as it was. Folders that no day names any more stay, since
-readers may still use them; ``unused_loads`` lists them for a clean-up.
+Loads that the newest list doesn't name stay, since readers may still use them;
+``unused_loads`` finds them for a clean-up.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionlake.sources.workdir import path_exists
+from sessionlake.sources.workdir import folder_names, move_to_new
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-CHANGES = "day string, load string, rows bigint, replaces boolean, change string"
+LISTED = "table string, day string, load string, rows bigint"
+
+
+class ChangedMeanwhile(RuntimeError):
+    """A day was changed by someone else while this change was being made."""
+
+
+@dataclass(frozen=True)
+class Contents:
+    """One list: its number and, for each table and day, the loads with their rows."""
+
+    number: int
+    loads: dict[tuple[str, str | None], dict[str, int]]
+
+    def days(self, table: str) -> list[str | None]:
+        """The days of ``table`` that hold rows."""
+        return [day for name, day in self.loads if name == table]
 
 
 @dataclass(frozen=True)
 class Load:
-    """Written rows of one load: its name and the number of rows of each day."""
+    """Written rows of one load, and what the folder held when it was started."""
 
+    table: str
     name: str
     rows: dict[str | None, int]
+    started: Contents
 
 
-def _new_name() -> str:
-    """A name that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def contents(spark: SparkSession, root: str) -> Contents:
+    """What the tables hold now; reads the newest list alone."""
+    numbers = [int(name.split("=")[1]) for name in folder_names(spark, f"{root}/lists") if name.startswith("number=")]
+    if not numbers:
+        return Contents(0, {})
+    loads: dict[tuple[str, str | None], dict[str, int]] = {}
+    for table, day, load, rows in spark.read.schema(LISTED).parquet(f"{root}/lists/number={max(numbers)}").collect():
+        loads.setdefault((table, day), {})[load] = rows
+    return Contents(max(numbers), loads)
 
 
 def write(
     rows: DataFrame,
     root: str,
+    table: str,
     day_column: str,
     partition_by: tuple[str, ...] = (),
     sort_by: tuple[str, ...] = (),
@@ -53,56 +83,83 @@ def write(
     The ``rebalance`` hint lets adaptive execution split a large day over
     several tasks and put small ones together.
     """
-    name, folders = _new_name(), [day_column, *partition_by]
+    spark, name, folders = rows.sparkSession, uuid.uuid4().hex, [day_column, *partition_by]
+    started = contents(spark, root)
     placed = rows.hint("rebalance", *folders)
     if sort_by:
         placed = placed.sortWithinPartitions(*folders, *sort_by)
-    placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(f"{root}/rows/load={name}")
-    counts = read_load(rows.sparkSession, root, name, rows.schema).groupBy(day_column).count().collect()
-    return Load(name, {None if day is None else str(day): n for day, n in counts})
+    path = f"{root}/{table}/load={name}"
+    placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(path)
+    counts = spark.read.schema(rows.schema).parquet(path).groupBy(day_column).count().collect()
+    return Load(table, name, {None if day is None else str(day): n for day, n in counts}, started)
 
 
-def read_load(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_load(spark: SparkSession, root: str, load: Load, schema: T.StructType) -> DataFrame:
     """The rows of one load, published or not."""
-    return spark.read.schema(schema).parquet(f"{root}/rows/load={name}").select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{root}/{load.table}/load={load.name}").select(*schema.fieldNames())
 
 
 def publish(spark: SparkSession, root: str, loads: list[Load], days: list[str | None], replaces: bool = True) -> None:
-    """Make ``days`` hold the rows of ``loads``, or add them to what the days hold."""
-    changed = [(day, load.name, load.rows.get(day, 0), replaces) for day in days for load in loads]
-    if changed:
-        rows = spark.createDataFrame(changed, CHANGES.removesuffix(", change string"))
-        rows.coalesce(1).write.parquet(f"{root}/changes/change={_new_name()}")
+    """Make ``days`` hold the rows of ``loads``, or add them to what the days hold.
 
-
-def history(spark: SparkSession, root: str) -> DataFrame:
-    """Every change so far: a row for each change, day and load."""
-    if not path_exists(spark, f"{root}/changes"):
-        return spark.createDataFrame([], CHANGES)
-    return spark.read.schema(CHANGES).parquet(f"{root}/changes")
-
-
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """The loads that hold each day's rows now (``day``, ``load``, ``rows``)."""
-    replaced = F.max(F.when(F.col("replaces"), F.col("change"))).over(Window.partitionBy("day"))
-    known = history(spark, root).withColumn("replaced", replaced)
-    return known.where("rows > 0 and (replaced is null or change >= replaced)").select("day", "load", "rows")
-
-
-def read(spark: SparkSession, root: str, schema: T.StructType, day_column: str, days: list[str] | None = None) -> DataFrame:
-    """The table as it is now, or only ``days`` of it; other days' folders aren't listed.
+    This applies to the tables that ``loads`` were written for. Raises
+    ``ChangedMeanwhile`` if one of the days was changed since the first load started.
+    """
+    changed = {(load.table, day) for load in loads for day in days}
+    started = min((load.started for load in loads), key=lambda seen: seen.number)
+    while changed:
+        now = contents(spark, root)
+        others = [key for key in changed if now.loads.get(key) != started.loads.get(key)]
+        if others:
+            raise ChangedMeanwhile(f"changed by another load: {sorted(map(str, others))}")
+        held = dict(now.loads)
+        for table, day in changed:
+            kept = {} if replaces else held.get((table, day), {})
+            held[table, day] = kept | {load.name: load.rows[day] for load in loads if load.table == table and load.rows.get(day)}
+        listed = [(*key, load, rows) for key, names in held.items() for load, rows in names.items()]
+        draft = f"{root}/lists/.{uuid.uuid4().hex}"
+        spark.createDataFrame(listed, LISTED).coalesce(1).write.parquet(draft)
+        if move_to_new(spark, draft, f"{root}/lists/number={now.number + 1}"):
+            return
+
+
+def read(
+    spark: SparkSession, root: str, table: str, schema: T.StructType, day_column: str, days: list[str] | None = None
+) -> DataFrame:
+    """A table as it is now, or only ``days`` of it; other days' folders aren't listed.
 
     Later changes don't touch the files of the result.
     """
-    held = current(spark, root)
-    if days is not None:
-        held = held.where(F.col("day").isin(days))
-    folders = [f"{root}/rows/load={r['load']}/{day_column}={r['day'] or NULL_DAY}" for r in held.collect()]
+    folders = [
+        f"{root}/{table}/load={load}/{day_column}={day or NULL_DAY}"
+        for (name, day), loads in contents(spark, root).loads.items()
+        if name == table and (days is None or day in days)
+        for load in loads
+    ]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", f"{root}/rows").parquet(*folders).select(*schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*folders).select(*schema.fieldNames())
 
 
-def unused_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Published loads (``load``) that hold no day's rows any more."""
-    return history(spark, root).select("load").distinct().join(current(spark, root), "load", "left_anti")
+def create_live_view(spark: SparkSession, root: str, table: str, schema: T.StructType, day_column: str, view: str) -> None:
+    """Let SQL read a table under a name that follows later changes.
+
+    The view is SQL text, so each query looks up the newest list and the folders
+    anew. It needs a table that once held rows.
+    """
+    lists = f"parquet.`{root}/lists`"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        SELECT {", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)}
+        FROM parquet.`{root}/{table}`
+        LEFT SEMI JOIN (
+            SELECT load AS listed_load, CAST(day AS DATE) AS listed_day FROM {lists}
+            WHERE table = '{table}' AND number = (SELECT max(number) FROM {lists})
+        ) ON load = listed_load AND {day_column} = listed_day""")
+
+
+def unused_loads(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Loads of a table (``load``) that hold no day's rows now, or not yet: replaced, stopped or still running."""
+    used = {load for (name, _), loads in contents(spark, root).loads.items() if name == table for load in loads}
+    written = {name.removeprefix("load=") for name in folder_names(spark, f"{root}/{table}") if name.startswith("load=")}
+    return spark.createDataFrame([(load,) for load in sorted(written - used)], "load string")

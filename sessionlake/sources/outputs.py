@@ -8,7 +8,7 @@
 
 Clean and rejected rows of a day come out of one classification of the raw
 rows and are written by one job, so the raw input is read once. Both are day
-tables: a run replaces its days as a whole, and all of them at once.
+tables of one folder: a run replaces its days in both at once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from sessionlake.operators.cleaning import classify
 from sessionlake.schemas import SESSION_SCHEMA
 from sessionlake.sources import day_tables
 
+EVENTS = "events"
+SESSIONS = "sessions"
 CLEAN = "clean"
 REJECTED = "rejected"
 
@@ -79,7 +81,7 @@ def classify_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
 
 def write_events(classified: DataFrame, root: str) -> day_tables.Load:
     """Write classified events without showing them to readers yet."""
-    return day_tables.write(classified, root, "file_date", EVENT_PARTITIONS)
+    return day_tables.write(classified, root, EVENTS, "file_date", EVENT_PARTITIONS)
 
 
 def replace_events(classified: DataFrame, root: str, day: str | None = None) -> day_tables.Load:
@@ -124,18 +126,23 @@ def rejected_rows(events: DataFrame) -> DataFrame:
 
 def read_events(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Written events, clean and rejected, of all days or of ``days``."""
-    return day_tables.read(spark, root, EVENTS_SCHEMA, "file_date", days)
+    return day_tables.read(spark, root, EVENTS, EVENTS_SCHEMA, "file_date", days)
+
+
+def write_sessions(sessions: DataFrame, root: str) -> day_tables.Load:
+    """Write session rows without showing them to readers yet."""
+    return day_tables.write(sessions, root, SESSIONS, "etl_date")
 
 
 def replace_sessions(sessions: DataFrame, root: str, days: list[str]) -> None:
     """Replace the session rows of ``days``; a day without new rows ends empty."""
-    load = day_tables.write(sessions, root, "etl_date")
+    load = write_sessions(sessions, root)
     day_tables.publish(sessions.sparkSession, root, [load], days)
 
 
 def read_sessions(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Written session rows of all days or of ``days``."""
-    return day_tables.read(spark, root, SESSION_SCHEMA, "etl_date", days)
+    return day_tables.read(spark, root, SESSIONS, SESSION_SCHEMA, "etl_date", days)
 
 
 def scan_session_stats(spark: SparkSession, root: str, day: str) -> DataFrame:

@@ -23,51 +23,31 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionlake.functions.times import as_instant
 from sessionlake.operators.cleaning import clean_events
 from sessionlake.operators.sessions import session_stats
-from sessionlake.schemas import RAW_EVENT_SCHEMA
-from sessionlake.sources.csv_files import DAY_FILE_PATTERN
+from sessionlake.sources.csv_files import DAY_FILE_PATTERN, day_file_name, read_raw_csv
 from sessionlake.sources.outputs import read_sessions, replace_sessions
 
 
-def raw_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw rows from day files under ``input_dir``, with ``file_date``.
+# How Spark describes files; their content is only read where it is asked for.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-    Columns are declared as text; each file's header is checked against
-    them. ``file_date`` is the day in the file's name (``events_<day>.csv``,
-    a file or the folder holding its parts).
+
+def day_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the day files that arrive under ``input_dir``: their path and ``file_date``.
+
+    Only names are read here, so files can differ in their columns' order.
     """
-    return with_file_day(raw_files(spark.readStream, input_dir, max_files_per_trigger))
-
-
-def raw_files(reader, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event columns of all day files under ``input_dir``, as text."""
-    reader = (
-        reader.schema(RAW_EVENT_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-    )
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv*")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(input_dir)
-
-
-def with_file_day(raw: DataFrame) -> DataFrame:
-    """Add ``file_date``, the day in each row's file name."""
-    file_day = F.regexp_extract(F.col("_metadata.file_path"), DAY_FILE_PATTERN, 1)
-    return raw.withColumn("file_date", F.nullif(file_day, F.lit("")))
+    return reader.load(input_dir).select("path", F.regexp_extract("path", DAY_FILE_PATTERN, 1).alias("file_date"))
 
 
 def _publish_batch(input_dir: str, output_root: str, as_of: datetime):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = [row["file_date"] for row in batch.select("file_date").distinct().collect()]
-        raw = with_file_day(raw_files(spark.read, input_dir)).where(F.col("file_date").isin(days))
-        sessions = session_stats(clean_events(raw, as_of), as_of)
-        replace_sessions(sessions, output_root, days)
+        days = [row["file_date"] for row in batch.select("file_date").distinct().collect() if row["file_date"]]
+        if days:
+            raw = read_raw_csv(batch.sparkSession, [f"{input_dir}/{day_file_name(day)}" for day in days])
+            replace_sessions(session_stats(clean_events(raw, as_of), as_of), output_root, days)
 
     return publish
 
@@ -84,7 +64,7 @@ def start_session_stream(
     """Start the streaming rollup; with ``available_now`` it stops when idle."""
     as_of = as_instant(as_of)
     writer = (
-        raw_file_stream(spark, input_dir, max_files_per_trigger)
+        day_file_stream(spark, input_dir, max_files_per_trigger)
         .writeStream.foreachBatch(_publish_batch(input_dir, output_root, as_of))
         .option("checkpointLocation", checkpoint_dir)
     )

@@ -23,7 +23,7 @@ def _as_utc(value):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("2020-09-24 10:00:00+00:00", _utc(2020, 9, 24, 10, 0, 0)),
+        ("2024-06-30 10:00:00+00:00", _utc(2024, 6, 30, 10, 0, 0)),
         ("2021-03-04 05:06:07+09:00", _utc(2021, 3, 3, 20, 6, 7)),
         ("2025-06-01 00:00:00-00:00", _utc(2025, 6, 1)),
         ("2025-04-01 10:00:00 UTC", None),

@@ -33,13 +33,13 @@ def _types(spark, root, day):
 
 def test_clean_events_rewrite_leaves_no_stale_type(spark, tmp_path):
     root = str(tmp_path / "events")
-    _replace_events(spark, root, "2020-09-24", ("view", "purchase", "cart"))
-    _replace_events(spark, root, "2020-09-25", ("view", "a/b"))
-    _replace_events(spark, root, "2020-09-24", ("", " view", None))
-    assert _types(spark, root, "2020-09-24") == ["", " view", "None"]
-    _replace_events(spark, root, "2020-09-24", ())
-    assert _types(spark, root, "2020-09-24") == []
-    assert _types(spark, root, "2020-09-25") == ["a/b", "view"]
+    _replace_events(spark, root, "2024-06-30", ("view", "purchase", "cart"))
+    _replace_events(spark, root, "2024-07-01", ("view", "a/b"))
+    _replace_events(spark, root, "2024-06-30", ("", " view", None))
+    assert _types(spark, root, "2024-06-30") == ["", " view", "None"]
+    _replace_events(spark, root, "2024-06-30", ())
+    assert _types(spark, root, "2024-06-30") == []
+    assert _types(spark, root, "2024-07-01") == ["a/b", "view"]
 
 
 def test_quarantine_holds_raw_rows(spark, tmp_path):
@@ -56,30 +56,30 @@ def test_quarantine_holds_raw_rows(spark, tmp_path):
 
 def test_session_write_replaces_the_day(spark, tmp_path):
     root = str(tmp_path / "sessions")
-    clean = cleaning.clean_events(_day_rows(spark, "2020-09-24"), AS_OF)
-    stats = sessions.session_stats(clean, AS_OF, etl_date="2020-09-24")
-    outputs.replace_sessions(stats, root, ["2020-09-24"])
-    outputs.replace_sessions(stats, root, ["2020-09-24"])
-    assert outputs.read_sessions(spark, root, ["2020-09-24"]).count() == 2
-    outputs.replace_sessions(stats.limit(0), root, ["2020-09-24"])
-    assert outputs.read_sessions(spark, root, ["2020-09-24"]).count() == 0
-    scanned = outputs.scan_session_stats(spark, root, "2020-09-24")
+    clean = cleaning.clean_events(_day_rows(spark, "2024-06-30"), AS_OF)
+    stats = sessions.session_stats(clean, AS_OF, etl_date="2024-06-30")
+    outputs.replace_sessions(stats, root, ["2024-06-30"])
+    outputs.replace_sessions(stats, root, ["2024-06-30"])
+    assert outputs.read_sessions(spark, root, ["2024-06-30"]).count() == 2
+    outputs.replace_sessions(stats.limit(0), root, ["2024-06-30"])
+    assert outputs.read_sessions(spark, root, ["2024-06-30"]).count() == 0
+    scanned = outputs.scan_session_stats(spark, root, "2024-06-30")
     assert scanned.schema["etl_date"].dataType.simpleString() == "date"
 
 
 def test_multi_day_run_equals_union_of_single_days(spark, tmp_path):
-    raw = _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25", ("view",))).unionByName(
-        raw_frame(spark, [raw_row(time="2020-09-24 23:00:00+00:00", day="2020-09-25", session="s0")])
+    raw = _day_rows(spark, "2024-06-30").unionByName(_day_rows(spark, "2024-07-01", ("view",))).unionByName(
+        raw_frame(spark, [raw_row(time="2024-06-30 23:00:00+00:00", day="2024-07-01", session="s0")])
     )
     whole = run_transform(raw, str(tmp_path / "all"), AS_OF)
-    assert whole.days == ["2020-09-24", "2020-09-25"]
+    assert whole.days == ["2024-06-30", "2024-07-01"]
     singles = [run_transform(raw, str(tmp_path / d), AS_OF, day=d).sessions() for d in whole.days]
     union = singles[0].unionByName(singles[1])
     assert sorted(map(tuple, whole.sessions().select(*SESSION_COLUMNS).collect())) == sorted(
         map(tuple, union.select(*SESSION_COLUMNS).collect())
     )
     counts = {r["file_date"]: tuple(r)[1:] for r in whole.report.collect()}
-    assert counts["2020-09-25"][:2] == (2, 2)
+    assert counts["2024-07-01"][:2] == (2, 2)
     event_total = whole.sessions().agg(F.sum("event_count")).first()[0]
     assert event_total == whole.clean_events().count()
 
@@ -95,18 +95,18 @@ def _conformed(spark, raw, day=None):
 
 
 def test_replace_day_is_idempotent_and_keeps_other_days(spark, tmp_path):
-    old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
+    old = _conformed(spark, _day_rows(spark, "2024-06-30").unionByName(_day_rows(spark, "2024-07-01")))
     root = _warehouse(spark, tmp_path, old)
-    new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)), "2020-09-25")
+    new = _conformed(spark, _day_rows(spark, "2024-07-01", ("view",)), "2024-07-01")
     for _ in range(2):
-        loads.replace_day(new, root, "2020-09-25")
+        loads.replace_day(new, root, "2024-07-01")
     table = warehouse.read_warehouse(spark, root)
     per_day = {r["etl_date"]: r["count"] for r in table.groupBy("etl_date").count().collect()}
-    assert per_day == {date(2020, 9, 24): 2, date(2020, 9, 25): 1}
+    assert per_day == {date(2024, 6, 30): 2, date(2024, 7, 1): 1}
 
 
 def test_upsert_replaces_matches_and_is_idempotent(spark, tmp_path):
-    old = _conformed(spark, _day_rows(spark, "2020-09-24"))
+    old = _conformed(spark, _day_rows(spark, "2024-06-30"))
     root = _warehouse(spark, tmp_path, old)
     new = _conformed(spark, raw_frame(spark, [raw_row(session="s0", event_type="cart"), raw_row(session="s9")]))
     first = loads.upsert_sessions(new, root, AS_OF)
@@ -118,62 +118,71 @@ def test_upsert_replaces_matches_and_is_idempotent(spark, tmp_path):
     assert by_session["s0"][3] == 1
 
 
-def test_resumed_load_ends_like_an_uninterrupted_one(spark, tmp_path):
-    raw = _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25"))
-    seed = _conformed(spark, raw_frame(spark, [raw_row(session="old", day="2020-09-20")]))
-    new = _conformed(spark, raw)
-    days = ["2020-09-24", "2020-09-25"]
-
-    straight = _warehouse(spark, tmp_path / "a", seed)
-    loads.resumable_load(new, straight, str(tmp_path / "state-a"), days)
-
-    stopped = _warehouse(spark, tmp_path / "b", seed)
-    loads.resumable_load(new, stopped, str(tmp_path / "state-b"), days[:1])
-    loads.resumable_load(new, stopped, str(tmp_path / "state-b"), days)
-    loads.resumable_load(new, stopped, str(tmp_path / "state-b"), days)
-
-    def table(root):
-        return sorted(map(tuple, warehouse.read_warehouse(spark, root).collect()))
-
-    assert table(straight) == table(stopped)
-    assert len(table(stopped)) == 5
+def test_stopped_backfill_keeps_its_finished_groups(spark, tmp_path, monkeypatch):
+    days = [f"2024-02-0{n}" for n in range(1, 7)]
+    raw = _day_rows(spark, days[0])
+    for day in days[1:5]:  # the last day has no rows
+        raw = raw.unionByName(_day_rows(spark, day))
+    old = _conformed(spark, raw_frame(spark, [raw_row(session="old", day=d) for d in ("2024-01-31", days[0], days[5])]))
+    straight, stopped = _warehouse(spark, tmp_path / "a", old), _warehouse(spark, tmp_path / "b", old)
+    loads.resumable_load(raw, straight, str(tmp_path / "state-a"), days, AS_OF)
+
+    write_rows, written = warehouse.write_rows, []
+
+    def stop_in_the_second_group(rows, root, *args):
+        written.append({str(r["etl_date"]) for r in rows.select("etl_date").distinct().collect()})
+        if len(written) == 2:
+            raise ConnectionError("stopped")
+        return write_rows(rows, root, *args)
+
+    monkeypatch.setattr(warehouse, "write_rows", stop_in_the_second_group)
+    with pytest.raises(ConnectionError):
+        loads.resumable_load(raw, stopped, str(tmp_path / "state-b"), days, AS_OF, days_at_once=2)
+    assert written == [set(days[:2]), set(days[2:4])]
+    half = {str(r["etl_date"]): r["n"] for r in warehouse.read_warehouse(spark, stopped).groupBy("etl_date").agg(F.count("*").alias("n")).collect()}
+    assert half == {"2024-01-31": 1, days[0]: 2, days[1]: 2, days[5]: 1}
+    for _ in range(2):
+        loads.resumable_load(raw, stopped, str(tmp_path / "state-b"), days, AS_OF, days_at_once=2)
+    assert written[2:] == [set(days[2:4]), {days[4]}]
+    assert _table(spark, stopped) == _table(spark, straight)
+    assert len(_table(spark, stopped)) == 11
 
 
 def test_refresh_summary_recomputes_changed_days_only(spark, tmp_path):
-    old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
+    old = _conformed(spark, _day_rows(spark, "2024-06-30").unionByName(_day_rows(spark, "2024-07-01")))
     root = _warehouse(spark, tmp_path, old)
     summary_root = str(tmp_path / "summary")
-    loads.refresh_daily_summary(warehouse.read_warehouse(spark, root), summary_root, ["2020-09-24", "2020-09-25"])
-    new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)), "2020-09-25")
-    loads.replace_day(new, root, "2020-09-25")
-    loads.replace_day(new.limit(0), root, "2020-09-24")
+    loads.refresh_daily_summary(warehouse.read_warehouse(spark, root), summary_root, ["2024-06-30", "2024-07-01"])
+    new = _conformed(spark, _day_rows(spark, "2024-07-01", ("view",)), "2024-07-01")
+    loads.replace_day(new, root, "2024-07-01")
+    loads.replace_day(new.limit(0), root, "2024-06-30")
     refreshed = loads.refresh_daily_summary(
-        warehouse.read_warehouse(spark, root), summary_root, ["2020-09-24", "2020-09-25"]
+        warehouse.read_warehouse(spark, root), summary_root, ["2024-06-30", "2024-07-01"]
     ).collect()
     expected = reports.daily_summary(warehouse.read_warehouse(spark, root)).collect()
     assert [tuple(r) for r in refreshed] == [tuple(r) for r in expected]
-    assert [r["etl_date"] for r in refreshed] == [date(2020, 9, 25)]
+    assert [r["etl_date"] for r in refreshed] == [date(2024, 7, 1)]
 
 
 def test_blocked_load_leaves_the_table_unchanged(spark, tmp_path):
-    old = _conformed(spark, _day_rows(spark, "2020-09-24"))
+    old = _conformed(spark, _day_rows(spark, "2024-06-30"))
     root = _warehouse(spark, tmp_path, old)
-    clash = _conformed(spark, raw_frame(spark, [raw_row(user="u1", day="2020-09-26"), raw_row(user="u2", day="2020-09-26")]))
+    clash = _conformed(spark, raw_frame(spark, [raw_row(user="u1", day="2024-07-02"), raw_row(user="u2", day="2024-07-02")]))
     before = sorted(map(tuple, warehouse.read_warehouse(spark, root).collect()))
-    result = loads.load_day(clash, root, "2020-09-26", AS_OF, fail_on_violation=False)
+    result = loads.load_day(clash, root, "2024-07-02", AS_OF, fail_on_violation=False)
     assert (result.loaded, result.rows_sent) == (False, 0)
     assert sorted(map(tuple, warehouse.read_warehouse(spark, root).collect())) == before
     with pytest.raises(loads.LoadBlocked):
-        loads.load_day(clash, root, "2020-09-26", AS_OF)
-    fine = _conformed(spark, raw_frame(spark, [raw_row(day="2020-09-27")]))
-    ok = loads.load_day(fine, root, "2020-09-27", AS_OF)
+        loads.load_day(clash, root, "2024-07-02", AS_OF)
+    fine = _conformed(spark, raw_frame(spark, [raw_row(day="2024-07-03")]))
+    ok = loads.load_day(fine, root, "2024-07-03", AS_OF)
     assert (ok.loaded, ok.rows_sent) == (True, 1)
-    assert warehouse.scan_warehouse(warehouse.read_warehouse(spark, root), "2020-09-27").count() == 1
+    assert warehouse.scan_warehouse(warehouse.read_warehouse(spark, root), "2024-07-03").count() == 1
 
 
 def test_conformed_rows_fit_the_warehouse_schema(spark):
     rows = conform.conform_session_schema(
-        sessions.session_stats(cleaning.clean_events(_day_rows(spark, "2020-09-24"), AS_OF), AS_OF), AS_OF
+        sessions.session_stats(cleaning.clean_events(_day_rows(spark, "2024-06-30"), AS_OF), AS_OF), AS_OF
     )
     from sessionlake.schemas import WAREHOUSE_SCHEMA
 
@@ -182,35 +191,35 @@ def test_conformed_rows_fit_the_warehouse_schema(spark):
 
 def test_multi_day_rerun_empties_a_day_that_lost_all_rows(spark, tmp_path):
     root = str(tmp_path / "run")
-    raw = _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25"))
+    raw = _day_rows(spark, "2024-06-30").unionByName(_day_rows(spark, "2024-07-01"))
     run_transform(raw, root, AS_OF)
-    broken = _day_rows(spark, "2020-09-24").unionByName(
-        raw_frame(spark, [raw_row(day="2020-09-25", session=None), raw_row(day="2020-09-25", user=None)])
+    broken = _day_rows(spark, "2024-06-30").unionByName(
+        raw_frame(spark, [raw_row(day="2024-07-01", session=None), raw_row(day="2024-07-01", user=None)])
     )
     again = run_transform(broken, root, AS_OF)
     per_day = {r["etl_date"]: r["count"] for r in again.sessions().groupBy("etl_date").count().collect()}
-    assert per_day == {"2020-09-24": 2}
+    assert per_day == {"2024-06-30": 2}
     report = {r["file_date"]: (r["raw_rows"], r["clean_rows"]) for r in again.report.collect()}
-    assert report == {"2020-09-24": (3, 3), "2020-09-25": (2, 0)}
+    assert report == {"2024-06-30": (3, 3), "2024-07-01": (2, 0)}
 
 
 def test_multi_day_rerun_drops_vanished_event_types(spark, tmp_path):
     root = str(tmp_path / "run")
-    first = _day_rows(spark, "2020-09-24", ("view", " purchase", "a/b", "cart")).unionByName(
-        raw_frame(spark, [raw_row(event_type=None, price="1.00"), raw_row(day="2020-09-25")])
+    first = _day_rows(spark, "2024-06-30", ("view", " purchase", "a/b", "cart")).unionByName(
+        raw_frame(spark, [raw_row(event_type=None, price="1.00"), raw_row(day="2024-07-01")])
     )
     run_transform(first, root, AS_OF)
-    again = run_transform(_day_rows(spark, "2020-09-24", ("view",)).unionByName(
-        raw_frame(spark, [raw_row(day="2020-09-25")])), root, AS_OF)
-    types = sorted(r["event_type"] for r in again.clean_events().where("file_date = '2020-09-24'").collect())
+    again = run_transform(_day_rows(spark, "2024-06-30", ("view",)).unionByName(
+        raw_frame(spark, [raw_row(day="2024-07-01")])), root, AS_OF)
+    types = sorted(r["event_type"] for r in again.clean_events().where("file_date = '2024-06-30'").collect())
     assert types == ["view"]
-    assert again.clean_events().where("file_date = '2020-09-25'").count() == 1
+    assert again.clean_events().where("file_date = '2024-07-01'").count() == 1
 
 
 def test_first_load_creates_the_table(spark, tmp_path):
     root = str(tmp_path / "new-warehouse")
-    rows = _conformed(spark, raw_frame(spark, [raw_row(day="2020-09-27"), raw_row(day="2020-09-28")]))
-    result = loads.load_day(rows, root, "2020-09-27", AS_OF)
+    rows = _conformed(spark, raw_frame(spark, [raw_row(day="2024-07-03"), raw_row(day="2024-07-04")]))
+    result = loads.load_day(rows, root, "2024-07-03", AS_OF)
     assert (result.loaded, result.rows_sent) == (True, 1)
     assert warehouse.read_warehouse(spark, root).count() == 1
 
@@ -219,14 +228,14 @@ def test_daily_run_validates_the_day_and_reruns_the_same(spark, tmp_path):
     from sessionlake.plans.daily import daily_run
     from tests.test_lake import lake_rows
 
-    lake = lake_rows(spark, "2020-09-20", 6).unionByName(lake_rows(spark, "2020-09-26", 4))
+    lake = lake_rows(spark, "2024-06-26").unionByName(lake_rows(spark, "2024-07-02"))
     root = str(tmp_path / "wh")
     with pytest.raises(ValueError):
         daily_run(lake, root, str(tmp_path / "work0"), "2020-9-22", AS_OF)
-    first = daily_run(lake, root, str(tmp_path / "work1"), "2020-09-22", AS_OF)
+    first = daily_run(lake, root, str(tmp_path / "work1"), "2024-06-28", AS_OF)
     first_rows = sorted(map(tuple, first.rows.collect()))
-    again = daily_run(lake, root, str(tmp_path / "work2"), "2020-09-22", AS_OF)
-    assert (first.slice.source, first.slice.fallback) == (date(2020, 9, 20), True)
+    again = daily_run(lake, root, str(tmp_path / "work2"), "2024-06-28", AS_OF)
+    assert (first.slice.source, first.slice.fallback) == (date(2024, 6, 26), True)
     assert first_rows == sorted(map(tuple, again.rows.collect()))
     assert first.rows_sent == first.rows_stored == warehouse.read_warehouse(spark, root).count()
 
@@ -236,11 +245,11 @@ def _table(spark, root):
 
 
 def test_change_that_stops_before_publishing_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
-    old = _conformed(spark, _day_rows(spark, "2020-09-24").unionByName(_day_rows(spark, "2020-09-25")))
+    old = _conformed(spark, _day_rows(spark, "2024-06-30").unionByName(_day_rows(spark, "2024-07-01")))
     root, summary_root = _warehouse(spark, tmp_path, old), str(tmp_path / "summary")
-    loads.refresh_daily_summary(old, summary_root, ["2020-09-24", "2020-09-25"])
+    loads.refresh_daily_summary(old, summary_root, ["2024-06-30", "2024-07-01"])
     before, summary = _table(spark, root), loads.read_summary(spark, summary_root).collect()
-    new = _conformed(spark, _day_rows(spark, "2020-09-25", ("view",)))
+    new = _conformed(spark, _day_rows(spark, "2024-07-01", ("view",)))
 
     def stop(*args, **kwargs):
         raise ConnectionError("stopped")
@@ -248,9 +257,9 @@ def test_change_that_stops_before_publishing_leaves_the_table_as_it_was(spark, t
     with monkeypatch.context() as patched:
         patched.setattr(day_tables, "publish", stop)
         for change in (
-            lambda: loads.replace_day(new, root, "2020-09-25"),
+            lambda: loads.replace_day(new, root, "2024-07-01"),
             lambda: loads.upsert_sessions(new, root, AS_OF),
-            lambda: loads.refresh_daily_summary(new, summary_root, ["2020-09-25"]),
+            lambda: loads.refresh_daily_summary(new, summary_root, ["2024-07-01"]),
         ):
             with pytest.raises(ConnectionError):
                 change()
@@ -258,54 +267,94 @@ def test_change_that_stops_before_publishing_leaves_the_table_as_it_was(spark, t
     assert loads.read_summary(spark, summary_root).collect() == summary
 
     reader = warehouse.read_warehouse(spark, root)
-    loads.replace_day(new, root, "2020-09-25")
+    loads.replace_day(new, root, "2024-07-01")
     assert sorted(map(tuple, reader.collect())) == before != _table(spark, root)
-    assert day_tables.unused_loads(spark, root).count() == 0  # the first load still holds the other day
-    loads.replace_day(new.limit(0), root, "2020-09-24")
-    assert day_tables.unused_loads(spark, root).count() == 2  # the first one, and one without rows
+    assert day_tables.contents(spark, root).days(warehouse.TABLE) == ["2024-06-30", "2024-07-01"]
+    loads.replace_day(new.limit(0), root, "2024-06-30")
+    assert day_tables.contents(spark, root).days(warehouse.TABLE) == ["2024-07-01"]
 
 
-def test_interrupted_load_redoes_only_what_is_missing(spark, tmp_path, monkeypatch):
-    days = ["2020-09-24", "2020-09-25"]
-    new = _conformed(spark, _day_rows(spark, days[0]).unionByName(_day_rows(spark, days[1])))
-    root, state = _warehouse(spark, tmp_path, new.limit(0)), str(tmp_path / "state")
-    publish, write_rows, published = day_tables.publish, warehouse.write_rows, []
+def test_changes_are_ordered_by_number_and_never_overwrite_each_other(spark, tmp_path):
+    days = ["2024-02-03", "2024-02-04"]
+    old = _conformed(spark, _day_rows(spark, days[0]).unionByName(_day_rows(spark, days[1])))
+    root = _warehouse(spark, tmp_path, old)
+    one, other = (_conformed(spark, _day_rows(spark, days[0], types)) for types in (("view",), ("cart", "cart", "cart")))
+    first, second, elsewhere = warehouse.write_rows(one, root), warehouse.write_rows(other, root), warehouse.write_rows(old, root)
+    day_tables.publish(spark, root, [first], days[:1])
+    with pytest.raises(day_tables.ChangedMeanwhile):
+        day_tables.publish(spark, root, [second], days[:1])
+    day_tables.publish(spark, root, [elsewhere], days[1:])  # another day is free to change
+    assert _table(spark, root) == sorted(map(tuple, one.union(old.where(f"etl_date = '{days[1]}'")).collect()))
+    assert day_tables.contents(spark, root).number == 3
+    assert {r["load"] for r in day_tables.unused_loads(spark, root, warehouse.TABLE).collect()} >= {second.name}
 
-    def publish_first_day_then_stop(spark, root, loads, days, replaces=True):
-        publish(spark, root, loads, days[:1], replaces)
-        raise ConnectionError("stopped")
 
-    with monkeypatch.context() as patched:
-        patched.setattr(day_tables, "publish", publish_first_day_then_stop)
-        with pytest.raises(ConnectionError):
-            loads.resumable_load(new, root, state, days)
-    first = {str(r["etl_date"]) for r in warehouse.read_warehouse(spark, root).collect()}
-    assert len(first) == 1
+def test_number_taken_by_another_is_not_overwritten(spark, tmp_path, monkeypatch):
+    rows = _conformed(spark, _day_rows(spark, "2024-02-03"))
+    root, other_day = _warehouse(spark, tmp_path, rows), _conformed(spark, _day_rows(spark, "2024-02-04"))
+    late, early = warehouse.write_rows(other_day, root), warehouse.write_rows(rows.limit(1), root)
+    move, raced = day_tables.move_to_new, []
+
+    def lose_the_race_once(spark, source, target):
+        if not raced:
+            raced.append(target)
+            day_tables.publish(spark, root, [early], ["2024-02-03"])
+        return move(spark, source, target)
+
+    monkeypatch.setattr(day_tables, "move_to_new", lose_the_race_once)
+    day_tables.publish(spark, root, [late], ["2024-02-04"])
+    assert day_tables.contents(spark, root).number == 3
+    assert warehouse.read_warehouse(spark, root).count() == 3
+
+
+def test_sql_views_follow_later_loads(spark, tmp_path):
+    root = _warehouse(spark, tmp_path, _conformed(spark, _day_rows(spark, "2024-02-03")))
+    warehouse.create_views(spark, root)
+    for day, types in (("2024-02-04", ("view",)), ("2024-02-03", ("purchase", "cart", "view", "purchase"))):
+        loads.replace_day(_conformed(spark, _day_rows(spark, day, types)), root, day)
+        table = warehouse.read_warehouse(spark, root)
+        assert sorted(map(tuple, spark.sql("SELECT * FROM session_stats").collect())) == _table(spark, root)
+        summary = spark.table("daily_summary")
+        assert summary.schema.simpleString() == reports.daily_summary(table).schema.simpleString()
+        assert summary.collect() == reports.daily_summary(table).collect()
+    loads.replace_day(table.limit(0), root, "2024-02-04")
+    assert [str(r[0]) for r in spark.sql("SELECT DISTINCT etl_date FROM daily_summary").collect()] == ["2024-02-03"]
+
+
+def _scans(spark, action) -> int:
+    """How often ``action`` reads the rows of a table that counts its reads."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(part):
+        reads.add(1)
+        yield from part
+
+    plain = _day_rows(spark, "2024-02-03").coalesce(1)
+    action(spark.createDataFrame(plain.rdd.mapPartitions(counted), plain.schema))
+    return reads.value
+
+
+def test_loads_read_their_input_once(spark, tmp_path):
+    root = _warehouse(spark, tmp_path, _conformed(spark, _day_rows(spark, "2024-02-01")))
 
-    def note_and_publish(spark, root, loads, days, replaces=True):
-        published.extend(days)
-        publish(spark, root, loads, days, replaces)
+    def roll_up(raw):
+        return sessions.raw_session_stats(raw, AS_OF)
 
-    monkeypatch.setattr(day_tables, "publish", note_and_publish)
-    monkeypatch.setattr(warehouse, "write_rows", lambda *a, **k: pytest.fail("rolled up again"))
-    loads.resumable_load(new, root, state, days)
-    loads.resumable_load(new, root, state, days)
-    assert set(published) == set(days) - first and len(published) == 1
-    monkeypatch.setattr(warehouse, "write_rows", write_rows)
-    assert _table(spark, root) == sorted(map(tuple, new.collect()))
+    assert _scans(spark, lambda raw: loads.load_day(roll_up(raw), root, "2024-02-03", AS_OF)) == 1
+    assert _scans(spark, lambda raw: loads.upsert_sessions(roll_up(raw), root, AS_OF)) == 1
 
 
 def test_unfit_values_block_a_load_and_are_reported_by_a_merge(spark, tmp_path, caplog):
     # Made-up purchases whose prices don't fit the revenue column.
     rows = [raw_row(event_type="purchase", price=p, session=p) for p in ("NaN", "99999999999.99")]
     rollup = sessions.raw_session_stats(raw_frame(spark, rows), AS_OF)
-    root = _warehouse(spark, tmp_path, _conformed(spark, _day_rows(spark, "2020-09-20")))
+    root = _warehouse(spark, tmp_path, _conformed(spark, _day_rows(spark, "2024-06-26")))
     before = _table(spark, root)
     with pytest.raises(loads.LoadBlocked):
-        loads.load_day(rollup, root, "2020-09-24", AS_OF)
+        loads.load_day(rollup, root, "2024-06-30", AS_OF)
     with pytest.raises(loads.LoadBlocked):
         loads.upsert_sessions(rollup.withColumn("etl_date", F.lit(None).cast("string")), root, AS_OF)
     assert _table(spark, root) == before
     merged = loads.upsert_sessions(rollup, root, AS_OF)
-    assert merged.where("etl_date = '2020-09-24' and total_revenue is null").count() == 2
+    assert merged.where("etl_date = '2024-06-30' and total_revenue is null").count() == 2
     assert "total_revenue_overflow" in caplog.text

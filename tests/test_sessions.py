@@ -41,13 +41,13 @@ def test_shared_session_id_gives_two_rows_and_a_key_violation(spark):
 
 def test_session_across_midnight_gives_one_row_per_file_day(spark):
     rows = [
-        raw_row(time="2020-09-24 23:59:00+00:00", day="2020-09-24"),
-        raw_row(time="2020-09-25 00:01:00+00:00", day="2020-09-25"),
-        raw_row(time="2020-09-23 23:00:00+00:00", day="2020-09-25"),
+        raw_row(time="2024-06-30 23:59:00+00:00", day="2024-06-30"),
+        raw_row(time="2024-07-01 00:01:00+00:00", day="2024-07-01"),
+        raw_row(time="2024-06-29 23:00:00+00:00", day="2024-07-01"),
     ]
     stats = sessions.session_stats(cleaning.clean_events(raw_frame(spark, rows), AS_OF), AS_OF)
     got = sorted((r["etl_date"], r["event_count"]) for r in stats.collect())
-    assert got == [("2020-09-24", 1), ("2020-09-25", 2)]
+    assert got == [("2024-06-30", 1), ("2024-07-01", 2)]
 
 
 def test_user_with_two_sessions_counts_once(spark):
@@ -78,10 +78,10 @@ def test_duration_drops_fractions_before_subtracting(spark):
 def test_conform_turns_unfit_values_into_nulls_and_reports_them(spark):
     df = spark.createDataFrame(
         [
-            ("s1", "u1", None, 1, 1, 1e10, None, None, 0.0, True, "2020-09-24", None),
-            ("s2", "u1", None, 1, 1, float("nan"), None, None, 0.0, True, "2020-09-24", None),
-            ("s3", "u1", None, 1, 1, 2.005, None, None, 1e7, True, "2020-09-24", None),
-            (None, "u1", None, 1, 1, 1.0, None, None, 0.0, True, "2020-09-24", None),
+            ("s1", "u1", None, 1, 1, 1e10, None, None, 0.0, True, "2024-06-30", None),
+            ("s2", "u1", None, 1, 1, float("nan"), None, None, 0.0, True, "2024-06-30", None),
+            ("s3", "u1", None, 1, 1, 2.005, None, None, 1e7, True, "2024-06-30", None),
+            (None, "u1", None, 1, 1, 1.0, None, None, 0.0, True, "2024-06-30", None),
         ],
         "session_id string, user_id string, device string, event_count long, purchase_count long, "
         "total_revenue double, session_start timestamp, session_end timestamp, session_duration_min double, "
@@ -98,7 +98,7 @@ def test_conform_turns_unfit_values_into_nulls_and_reports_them(spark):
 
 
 def test_rollup_aggregates_partially_before_the_shuffle(spark):
-    rows = [raw_row(time=f"2020-09-24 10:{m:02d}:00+00:00") for m in range(30)]
+    rows = [raw_row(time=f"2024-06-30 10:{m:02d}:00+00:00") for m in range(30)]
     stats = sessions.session_stats(cleaning.clean_events(raw_frame(spark, rows), AS_OF), AS_OF)
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
@@ -108,7 +108,7 @@ def test_rollup_aggregates_partially_before_the_shuffle(spark):
 
 def test_rollup_does_not_depend_on_partitioning(spark):
     rows = [
-        raw_row(time=f"2020-09-24 10:{m:02d}:00+00:00", session=f"s{m % 7}", user=f"u{m % 3}",
+        raw_row(time=f"2024-06-30 10:{m:02d}:00+00:00", session=f"s{m % 7}", user=f"u{m % 3}",
                 event_type="purchase" if m % 5 == 0 else "view", price=f"{m}.25")
         for m in range(60)
     ]
@@ -134,7 +134,7 @@ def test_fused_rollup_equals_filter_then_rollup(spark):
         raw_row(user=None, session="s3"),
         raw_row(time="2025-04-01 10:00:00 UTC", session="s3"),
         raw_row(time="2099-01-01 00:00:00+00:00", session="s4"),
-        raw_row(day="2020-09-25", time="2020-09-23 08:00:00+00:00"),
+        raw_row(day="2024-07-01", time="2024-06-29 08:00:00+00:00"),
     ]
     raw = raw_frame(spark, rows)
 
