@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.jobs import AS_OF
-from sessionlake.operators import cleaning, conform, lake, quality, reports, sessions
+from sessionlake.operators import cleaning, conform, lake, quality, reports, restatement, sessions, shopping
 from sessionlake.schemas import RAW_TABLE_COLUMNS, SESSION_COLUMNS
 from sessionlake.sources import day_tables, outputs, workdir
 from sessionlake.sources.tables import shop_events, stored_sessions
@@ -170,3 +170,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines repeated within a file or re-sent from the previous day's file."""
     return quality.repeated_deliveries(shop_events(spark, tables_dir))
+
+
+def kpi_restatement(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Daily figures by true event day, lines sent again counted once, beside those first reported."""
+    return restatement.kpi_restatement(shop_events(spark, tables_dir), as_of)
+
+
+def category_funnel(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per category, how many visits went from viewing to the cart and on to a purchase."""
+    return shopping.category_funnel(clean_events(spark, tables_dir, as_of))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, k: int = 10, as_of: str = AS_OF) -> DataFrame:
+    """For each product, the ``k`` others that most of the same users bought."""
+    return shopping.bought_together(clean_events(spark, tables_dir, as_of), k)

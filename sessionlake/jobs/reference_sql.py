@@ -423,3 +423,77 @@ SELECT counted.file_date, CAST(sum(copies) AS BIGINT) AS raw_rows, CAST(sum(copi
 FROM counted LEFT JOIN resent USING (file_date)
 GROUP BY counted.file_date
 """
+
+# Every different line once, under the UTC day of its time.
+_LINE = "event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
+_TYPED_LINES = f"""
+typed AS (
+    SELECT *, {_STRICT_TIME} AS event_ts, {_PRICE} AS price_value,
+           strftime(({_STRICT_TIME}) AT TIME ZONE 'UTC', '%Y-%m-%d') AS file_date
+    FROM (SELECT DISTINCT {_LINE} FROM shop_events)
+)"""
+_SUMMARY_OF_LINES = SESSION_ROLLUP_WITH.replace(_TYPED, _TYPED_LINES) + summary_sql("conformed")
+
+KPI_RESTATEMENT = f"""
+SELECT coalesce(r.etl_date, t.etl_date) AS day,
+       CASE WHEN r.etl_date IS NULL THEN 0 ELSE r.total_sessions END AS reported_sessions,
+       CASE WHEN t.etl_date IS NULL THEN 0 ELSE t.total_sessions END AS restated_sessions,
+       CASE WHEN r.etl_date IS NULL THEN 0 ELSE r.total_events END AS reported_events,
+       CASE WHEN t.etl_date IS NULL THEN 0 ELSE t.total_events END AS restated_events,
+       CASE WHEN r.etl_date IS NULL THEN 0 ELSE r.total_purchases END AS reported_purchases,
+       CASE WHEN t.etl_date IS NULL THEN 0 ELSE t.total_purchases END AS restated_purchases,
+       CASE WHEN r.etl_date IS NULL THEN 0 ELSE r.total_revenue END AS reported_revenue,
+       CASE WHEN t.etl_date IS NULL THEN 0 ELSE t.total_revenue END AS restated_revenue
+FROM ({SUMMARY_FROM_EVENTS}) r FULL JOIN ({_SUMMARY_OF_LINES}) t ON r.etl_date = t.etl_date
+"""
+
+CATEGORY_FUNNEL = (
+    _CLEAN
+    + """,
+viewed AS (
+    SELECT session_id, user_id, category_id, min(event_time) AS at FROM clean
+    WHERE event_type = 'view' GROUP BY ALL
+),
+carted AS (
+    SELECT session_id, user_id, category_id, min(event_time) AS at
+    FROM clean JOIN viewed USING (session_id, user_id, category_id)
+    WHERE event_type = 'cart' AND event_time >= viewed.at GROUP BY ALL
+),
+bought AS (
+    SELECT DISTINCT session_id, user_id, category_id
+    FROM clean JOIN carted USING (session_id, user_id, category_id)
+    WHERE event_type = 'purchase' AND event_time >= carted.at
+),
+codes AS (SELECT category_id, min(category_code) AS category_code FROM clean GROUP BY category_id)
+SELECT category_id, category_code, count(*) AS viewed, count(c.at) AS carted, count(b.session_id) AS bought
+FROM viewed
+LEFT JOIN carted c USING (session_id, user_id, category_id)
+LEFT JOIN bought b USING (session_id, user_id, category_id)
+JOIN codes USING (category_id)
+GROUP BY category_id, category_code
+"""
+)
+
+BOUGHT_TOGETHER = (
+    _CLEAN
+    + """,
+bought AS (SELECT DISTINCT user_id, product_id FROM clean WHERE event_type = 'purchase' AND product_id IS NOT NULL),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS users
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+    GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY users DESC, other_product_id) AS INTEGER) AS rank
+FROM pairs
+QUALIFY rank <= 10
+"""
+)
+
+USER_RETENTION = """
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', etl_date) AS DATE) AS week FROM stored_sessions),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_later, count(*) AS users,
+       count(*) / (SELECT count(*) FROM cohorts c WHERE c.cohort_week = cohorts.cohort_week) AS retention
+FROM active JOIN cohorts USING (user_id)
+GROUP BY cohort_week, week
+"""

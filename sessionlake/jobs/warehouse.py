@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlake.operators import quality, reports, runs, sessions
+from sessionlake.operators import customers, quality, reports, runs, sessions
 from sessionlake.sources import warehouse
 from sessionlake.sources.tables import job_runs, stored_sessions
 
@@ -99,3 +99,13 @@ def load_reconciliation(spark: SparkSession, tables_dir: str, fail: bool = False
 def validate_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's requested day, parsed or with the reason it is unusable."""
     return runs.validate_run_dates(job_runs(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of each week's new users came back in each later week."""
+    return customers.user_retention(stored_sessions(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every known user is to buy within the next seven days."""
+    return customers.purchase_propensity(stored_sessions(spark, tables_dir))

@@ -61,7 +61,7 @@ def bought_together(clean: DataFrame, k: int = 10, products_at_once: int = PRODU
     left = dealt.select("user_id", F.col("part").alias("left_part"), others.alias("right_part"), F.col("product_id").alias("a"))
     right = dealt.select("user_id", others.alias("left_part"), F.col("part").alias("right_part"), F.col("product_id").alias("b"))
     pairs = left.join(right, ["user_id", "left_part", "right_part"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("users"))
-    sides = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")), F.struct(F.col("b"), F.col("a"))))
-    both = pairs.select(sides.alias("pair"), "users").select("pair.*", "users")
+    named = ["product_id", "other_product_id", "users"]
+    both = pairs.toDF(*named).union(pairs.select("b", "a", "users"))
     order = Window.partitionBy("product_id").orderBy(F.desc("users"), "other_product_id")
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -65,6 +65,10 @@ CASES = {
     "backfill_days": (runs.backfill_days, sql.SESSION_ROWS),
     "late_arrivals": (events.late_arrivals, sql.LATE_ARRIVALS),
     "repeated_deliveries": (events.repeated_deliveries, sql.REPEATED_DELIVERIES),
+    "kpi_restatement": (events.kpi_restatement, sql.KPI_RESTATEMENT),
+    "category_funnel": (events.category_funnel, sql.CATEGORY_FUNNEL),
+    "bought_together": (events.bought_together, sql.BOUGHT_TOGETHER),
+    "user_retention": (warehouse.user_retention, sql.USER_RETENTION),
 }
 
 ORDERED = {
