@@ -12,9 +12,11 @@ are estimated there from the partition's share of the vocabulary. The
 predictive probabilities use the mean seating of the sweeps after the first
 ones and the exact totals over all partitions, so they sum to 1.
 
-What was learned is a table with a row for each word and one for each pair of
-neighbouring words, however many there are. Scoring joins it with the words and
-pairs of the documents.
+What was learned is kept for each word and for each pair of neighbouring words,
+however many there are. Their hashes would hardly compress as single rows, so they
+are sorted, dealt to buckets by their range and packed, many to a row. Documents
+are scored in blocks: a block sends its distinct words and pairs to the buckets,
+which answer in the same order.
 """
 
 from __future__ import annotations
@@ -24,16 +26,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.tables import in_blocks, in_small_batches, saved, unpacked
 
-END = xxhash.xxh64_intdigest(b" ")
-TOKENS_AT_ONCE = 1_000_000
-PAIRING = np.int64(-7046029254386353131)
-SEATED = "pair long, word long, customers long, excess double, parent_tables double, tables double"
+END = np.uint64(xxhash.xxh64_intdigest(b" "))
+TOKENS_AT_ONCE = 2_000_000
+PART_BYTES = 8_000_000
+PAIRING = np.uint64(0x9E3779B97F4A7C15)
+CELLS = "part int, words binary, contexts binary, n binary"
+# Packed keys of a bucket with what is known of each; a column that says nothing of them is NULL.
+KNOWN = "paired boolean, bucket int, keys binary, customers binary, excess binary, tables binary, parent_tables binary"
+COLUMNS = ["customers", "excess", "tables", "parent_tables"]
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,37 @@ def token_hashes(text: str) -> np.ndarray:
     """A hash of each word, A to Z in lower case, and of the end of the text."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.append(hashes, np.uint64(END)).view(np.int64)
+    return np.append(hashes, END)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes, compressed with bytes of the same place next to each other."""
+    octets = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)
+    return zstandard.ZstdCompressor(level=1).compress(octets.T.tobytes())
+
+
+def numbers_of(data: bytes, kind: type = np.float64) -> np.ndarray:
+    """What ``packed`` was given, as numbers of ``kind``."""
+    octets = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(octets.reshape(8, -1).T).view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes, packed as their distances."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def keys_of(data: bytes) -> np.ndarray:
+    """What ``packed_keys`` was given."""
+    return numbers_of(data, np.uint64).cumsum(dtype=np.uint64)
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """The bucket of every run of sorted keys; each bucket has an equal range of hashes."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    found, starts = np.unique(bucket, return_index=True)
+    for number, start, end in zip(found.tolist(), starts, np.append(starts[1:], len(keys)), strict=True):
+        yield number, slice(start, end)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
@@ -81,8 +119,8 @@ def _slabs(source: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The word before each token; the end mark before the first of a text."""
-    before = np.concatenate(([0], tokens[:-1]))
-    before[starts] = np.uint64(END).view(np.int64)
+    before = np.roll(tokens, 1)
+    before[starts] = END
     return before
 
 
@@ -91,8 +129,11 @@ def _pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context * PAIRING + word
 
 
-def _cells(texts: DataFrame) -> DataFrame:
-    """How often each word follows each other word, counted for parts of the corpus."""
+def _cells(texts: DataFrame, parts: int) -> DataFrame:
+    """How often each word follows each other word, counted for parts of the corpus.
+
+    Words are dealt to ``parts`` by their hash.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, starts in _slabs(_texts(batches)):
@@ -100,10 +141,14 @@ def _cells(texts: DataFrame) -> DataFrame:
             context = np.searchsorted(words, _before(tokens, starts))
             cells, counts = np.unique(word * len(words) + context, return_counts=True)
             word, context = np.divmod(cells, len(words))
-            columns = [pa.array(words[word]), pa.array(words[context]), pa.array(counts.astype(np.int32))]
-            yield from pa.table(columns, ["word", "context", "n"]).to_batches(max_chunksize=100_000)
+            part = (words % np.uint64(parts)).astype(np.int32)[word]
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            rows = np.split(order, first[1:])
+            columns = [[packed(values[row]) for row in rows] for values in (words[word], words[context], counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, columns)], ["part", "words", "contexts", "n"])
 
-    return texts.mapInArrow(count, "word long, context long, n int")
+    return texts.mapInArrow(count, CELLS)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -157,45 +202,62 @@ def sample_seating(
     return mean, parent_mean
 
 
-def _seated(cells: DataFrame, parts: int, prior: Prior, how: Sampling) -> DataFrame:
-    """What the seating adds to the probability of each pair and of each word, and
-    each partition's tables in each word's restaurant."""
+def _rows(paired: bool, keys: np.ndarray, buckets: int, **columns: np.ndarray) -> list[dict]:
+    """What is known of sorted keys, a row for each bucket (``KNOWN``)."""
+    return [
+        {"paired": paired, "bucket": bucket, "keys": packed_keys(keys[run])}
+        | {name: packed(columns[name][run].astype(np.float64)) if name in columns else None for name in COLUMNS}
+        for bucket, run in _dealt(keys, buckets)
+    ]
 
-    schema = pa.schema(
-        {"pair": pa.int64(), "word": pa.int64(), "customers": pa.int64()}
-        | {"excess": pa.float64(), "parent_tables": pa.float64(), "tables": pa.float64()}
-    )
 
-    def rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-        n = len(next(iter(columns.values())))
-        arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema]
-        return iter(pa.table(arrays, schema=schema).to_batches(max_chunksize=100_000))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [[b.column(c).to_numpy() for c in ("word", "context", "n")] for b in batches]
-        if not columns:
-            return
-        word, context, n = map(np.concatenate, zip(*columns, strict=True))
-        del columns
-        words, word = np.unique(word, return_inverse=True)
-        contexts, context = np.unique(context, return_inverse=True)
+def _table(rows: list[dict]) -> pa.Table:
+    kinds = [("paired", pa.bool_()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", *COLUMNS))]
+    return pa.Table.from_pylist(rows, pa.schema(kinds))
+
+
+def _seated(cells: DataFrame, parts: int, buckets: int, prior: Prior, how: Sampling) -> DataFrame:
+    """What the seating of each part tells of pairs, of words, and of words as contexts."""
+
+    def sample(part: pa.Table) -> pa.Table:
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.concatenate([numbers_of(data.as_py(), kind) for data in part.column(name)])
+
+        words, word = np.unique(column("words", np.uint64), return_inverse=True)
+        contexts, context = np.unique(column("contexts", np.uint64), return_inverse=True)
         cells, cell = np.unique(word * len(contexts) + context, return_inverse=True)
-        customers = np.bincount(cell, n).astype(np.int64)
+        customers = np.bincount(cell, column("n", np.int64)).astype(np.int64)
         word, context = np.divmod(cells, len(contexts))
-        part = len(np.unique(words % parts)) / parts
-        tables, parent_tables = sample_seating(word, context, customers, part, prior, how)
-
-        yield from rows(pair=_pairs(contexts[context], words[word]), excess=customers - prior.discount * tables)
-        yield from rows(
-            word=words,
-            customers=np.bincount(word, customers).astype(np.int64),
-            excess=np.bincount(word, tables) - prior.parent_discount * parent_tables,
-            parent_tables=parent_tables,
+        tables, parent_tables = sample_seating(word, context, customers, 1 / parts, prior, how)
+
+        pairs = _pairs(contexts[context], words[word])
+        order = np.argsort(pairs)
+        excess = customers - prior.discount * tables
+        of_words = {
+            "customers": np.bincount(word, customers),
+            "excess": np.bincount(word, tables) - prior.parent_discount * parent_tables,
+            "parent_tables": parent_tables,
+        }
+        return _table(
+            _rows(True, pairs[order], buckets, excess=excess[order])
+            + _rows(False, words, buckets, **of_words)
+            + _rows(False, contexts, buckets, tables=np.bincount(context, tables))
         )
-        yield from rows(word=contexts, tables=np.bincount(context, tables))
 
-    dealt = cells.repartition(parts, F.pmod("word", F.lit(parts)))
-    return dealt.mapInArrow(sample, SEATED)
+    return cells.groupBy("part").applyInArrow(sample, KNOWN)
+
+
+def _known(rows: pa.Table) -> dict[str, np.ndarray]:
+    """All keys of some rows in order, and the sum of what the rows say of each."""
+    found = [keys_of(data.as_py()) for data in rows.column("keys")]
+    keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True)
+    known, starts = {"keys": keys}, np.cumsum([0, *map(len, found)])
+    for name in COLUMNS:
+        known[name] = np.zeros(len(keys))
+        for start, end, data in zip(starts, starts[1:], rows.column(name), strict=False):
+            if data.is_valid:
+                np.add.at(known[name], place[start:end], numbers_of(data.as_py()))
+    return known
 
 
 @dataclass(frozen=True)
@@ -210,31 +272,43 @@ class Totals:
 
 @dataclass(frozen=True)
 class Model:
-    """``counts`` has a row for each word and, where ``paired``, for each pair.
+    """``known`` has the packed counts of words and, where ``paired``, of pairs.
 
     A word follows as many tokens as it precedes, so ``customers`` are also
     those of its own restaurant, and ``tables`` the tables there.
     """
 
-    counts: DataFrame
+    known: DataFrame
+    buckets: int
     totals: Totals
     prior: Prior
 
 
 def fit(docs: DataFrame, prior: Prior = Prior(), how: Sampling = Sampling()) -> Model:
-    """Learn from the whole text of every row of ``docs``; a NULL text is an empty one."""
+    """Learn from the whole text of every row of ``docs``; a NULL text is an empty one.
+
+    The numbers of parts and buckets grow with the text, so that each fits a task.
+    """
     texts = in_small_batches(docs.select(F.coalesce("text", F.lit("")).alias("text")))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seated = saved(_seated(_cells(texts), parts, prior, how), "seating")
-    sums = [F.sum(c).alias(c) for c in ("customers", "excess", "parent_tables", "tables")]
-    words = saved(seated.where("pair IS NULL").groupBy("word").agg(*sums), "words")
-    row = words.agg(F.sum("customers"), F.sum("tables"), F.sum("parent_tables"), F.count("*")).first()
-    none = F.lit(None)
-    pairs = seated.where("pair IS NOT NULL").select(
-        F.lit(True).alias("paired"), F.col("pair").alias("key"), none.cast("long").alias("customers"), "excess", none.cast("double").alias("tables")
-    )
-    counts = pairs.union(words.select(F.lit(False), "word", "customers", "excess", "tables"))
-    return Model(counts, Totals(*[x or 0 for x in row]), prior)
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    seated = saved(_seated(_cells(texts, parts), parts, parts, prior, how), "seating")
+
+    def merge(bucket: pa.Table) -> pa.Table:
+        known = _known(bucket)
+        row, *_ = _rows(False, known.pop("keys"), 1, **known)
+        sums = {f"all_{name}": float(known[name].sum()) for name in COLUMNS} | {"n_words": len(known["tables"])}
+        row["bucket"] = bucket.column("bucket")[0].as_py()
+        merged = _table([row])
+        for name, value in sums.items():
+            merged = merged.append_column(name, pa.array([value]))
+        return merged
+
+    sums = ", ".join(f"all_{name} double" for name in COLUMNS)
+    words = saved(seated.where("NOT paired").groupBy("bucket").applyInArrow(merge, f"{KNOWN}, {sums}, n_words long"), "words")
+    total = words.agg(*[F.sum(c) for c in ("all_customers", "all_tables", "all_parent_tables", "n_words")]).first()
+    customers, tables, parent_tables, n_words = (x or 0 for x in total)
+    known = seated.where("paired").union(words.select(*seated.columns))
+    return Model(known, parts, Totals(int(customers), tables, parent_tables, n_words), prior)
 
 
 def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
@@ -243,40 +317,59 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     Columns: doc_id, n_tokens (words and the end), n_known (those seen in
     training), train_tokens, base_score (add-half unigram model) and score,
     both sums of log10 probabilities. ``perplexity`` is that of the score. All
-    unseen words together have the probability of one. Documents meet the
-    counts of their words and pairs in blocks, each distinct one of a block once.
+    unseen words together have the probability of one.
     """
-    blocks = in_blocks(docs)
+    blocks, buckets, totals, prior = in_blocks(docs), model.buckets, model.totals, model.prior
 
-    def distinct(block: pa.Table) -> pa.Table:
+    def distinct(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words, pairs = [], []
         for tokens, starts in _slabs(unpacked(block)):
             words.append(np.unique(tokens))
             pairs.append(np.unique(_pairs(_before(tokens, starts), tokens)))
-        words, pairs = np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
-        number = np.full(len(words) + len(pairs), block.column("block")[0].as_py(), np.int32)
-        paired = np.arange(len(number)) >= len(words)
-        return pa.table({"block": number, "paired": paired, "key": np.concatenate([words, pairs])})
-
-    totals, prior = model.totals, model.prior
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        found = _sorted(known)
+        return np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
+
+    def ask(block: pa.Table) -> pa.Table:
+        number = block.column("block")[0].as_py()
+        rows = [
+            {"paired": paired, "bucket": bucket, "block": number, "keys": packed_keys(keys[run])}
+            for paired, keys in zip((False, True), distinct(block), strict=True)
+            for bucket, run in _dealt(keys, buckets)
+        ]
+        return pa.Table.from_pylist(rows, asked_schema)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        held, rows = _known(known), []
+        for row in asked.to_pylist():
+            keys = keys_of(row.pop("keys"))
+            at = np.searchsorted(held["keys"], keys)
+            there = np.append(held["keys"], np.uint64(0))[at] == keys
+            there &= at < len(held["keys"])
+            values = {name: packed(np.where(there, np.append(held[name], 0.0)[at], 0.0)) for name in COLUMNS[:3]}
+            rows.append(row | values)
+        return pa.Table.from_pylist(rows, answer_schema)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.Table.from_pylist([], score_schema)
+        answers = answers.sort_by([("paired", "ascending"), ("bucket", "ascending")])
+        found = []
+        for paired, keys in zip((False, True), distinct(block), strict=True):
+            rows = answers.filter(pc.equal(answers["paired"], paired))
+            found.append({"keys": keys} | {c: np.concatenate([numbers_of(d.as_py()) for d in rows.column(c)]) for c in COLUMNS[:3]})
         scores = [_scores(tokens, starts, *found, totals, prior) for tokens, starts in _slabs(unpacked(block))]
-        n_tokens, n_known, base, own = map(np.concatenate, zip(*scores, strict=True)) if scores else [np.zeros(0)] * 4
-        return pa.table(
-            {
-                "doc_id": block.column("doc_id"),
-                "n_tokens": n_tokens.astype(np.int64),
-                "n_known": n_known.astype(np.int64),
-                "base_score": base,
-                "score": own,
-            }
-        )
+        return pa.table([block.column("doc_id"), *map(np.concatenate, zip(*scores, strict=True))], schema=score_schema)
 
-    asked = blocks.groupBy("block").applyInArrow(distinct, "block int, paired boolean, key long")
-    known = asked.join(model.counts, ["paired", "key"]).groupBy("block")
-    scored = blocks.groupBy("block").cogroup(known).applyInArrow(
+    key = [("paired", pa.bool_()), ("bucket", pa.int32()), ("block", pa.int32())]
+    asked_schema = pa.schema([*key, ("keys", pa.binary())])
+    answer_schema = pa.schema([*key, *((name, pa.binary()) for name in COLUMNS[:3])])
+    counted = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
+    score_schema = pa.schema([*counted, ("base_score", pa.float64()), ("score", pa.float64())])
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "paired boolean, bucket int, block int, keys binary")
+    answers = asked.groupBy("paired", "bucket").cogroup(model.known.groupBy("paired", "bucket")).applyInArrow(
+        answer, "paired boolean, bucket int, block int, customers binary, excess binary, tables binary"
+    )
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(
@@ -290,31 +383,13 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _sorted(known: pa.Table) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """The rows of words and those of pairs, each by key and with zeros at the end."""
-    paired, key = known.column("paired").to_numpy(), known.column("key").to_numpy()
-
-    def part(chosen: np.ndarray, names: list[str]) -> dict[str, np.ndarray]:
-        order = np.flatnonzero(chosen)
-        order = order[np.argsort(key[order])]
-        return {"key": key[order]} | {c: np.append(known.column(c).to_numpy()[order], 0) for c in names}
-
-    return part(~paired, ["customers", "excess", "tables"]), part(paired, ["excess"])
-
-
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is in the sorted ``keys``, or one past their end."""
-    at = np.searchsorted(keys, wanted)
-    return np.where(np.append(keys, 0)[at] == wanted, at, len(keys))
-
-
 def _scores(
     tokens: np.ndarray, starts: np.ndarray, words: dict[str, np.ndarray], pairs: dict[str, np.ndarray], totals: Totals, prior: Prior
 ) -> tuple[np.ndarray, ...]:
-    """Tokens, known tokens, base score and score of each text."""
+    """Tokens, known tokens, base score and score of each text; ``words`` and ``pairs`` hold all of theirs."""
     before = _before(tokens, starts)
-    at, context = _places(words["key"], tokens), _places(words["key"], before)
-    own = pairs["excess"][_places(pairs["key"], _pairs(before, tokens))]
+    at, context = np.searchsorted(words["keys"], tokens), np.searchsorted(words["keys"], before)
+    own = pairs["excess"][np.searchsorted(pairs["keys"], _pairs(before, tokens))]
     customers = words["customers"][at]
 
     base_new = (prior.parent_strength + prior.parent_discount * totals.parent_tables) / (totals.words + 1)

@@ -1,10 +1,13 @@
 """Tokenising, packing, scoring and the quality classifier. All texts here are made up."""
 
+import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -86,16 +89,52 @@ def test_probabilities_sum_to_one(spark):
     asked = spark.createDataFrame([(i, f"{c} {w}", "") for c in ("w1", "w49") for i, w in enumerate([*seen, "never"])], DOCS)
     pairs = pitman_yor.log_probabilities(asked, model).count()
     assert pairs == 2 * (len(seen) + 1)
-    known = pitman_yor._sorted(model.counts.toArrow())
-    every = np.append(known[0]["key"], 12345)
+    rows = model.known.toArrow()
+    words, paired = (pitman_yor._known(rows.filter(pc.equal(rows["paired"], kind))) for kind in (False, True))
+
+    def padded(known, wanted):
+        """What is known of the wanted keys, zeros for those never seen."""
+        keys = np.unique(np.concatenate([known["keys"], wanted]))
+        seen = np.isin(keys, known["keys"])
+        return {"keys": keys} | {c: np.bincount(np.flatnonzero(seen), known[c], len(keys)) for c in pitman_yor.COLUMNS}
+
+    every = np.append(words["keys"], np.uint64(12345))
     for context in ("w1", "w2", "w49", "never"):
-        before = pitman_yor.token_hashes(context)[0]
-        tokens = np.stack([np.full(len(every), before), every], axis=1).ravel()
+        before = pitman_yor.token_hashes(context)[:1]
+        tokens = np.stack([np.repeat(before, len(every)), every], axis=1).ravel()
+        pairs = np.concatenate([pitman_yor._pairs(before, every), pitman_yor._pairs(np.array([pitman_yor.END]), before)])
+        known = padded(words, np.append(before, every)), padded(paired, pairs)
         both = pitman_yor._scores(tokens, np.arange(0, len(tokens), 2), *known, model.totals, model.prior)[3]
-        first = pitman_yor._scores(np.array([before]), np.array([0]), *known, model.totals, model.prior)[3]
+        first = pitman_yor._scores(before, np.array([0]), *known, model.totals, model.prior)[3]
         assert np.sum(10 ** (both - first)) == pytest.approx(1, abs=1e-5)
 
 
+def test_counts_and_base_score_match_their_formula(docs, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "PART_BYTES", 2_000)
+    monkeypatch.setattr(pitman_yor, "TOKENS_AT_ONCE", 700)
+
+    def tokens(text):
+        return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]
+
+    learned = TEXTS[:7]
+    counts = Counter(t for text in learned for t in tokens(text))
+    n, v = counts.total(), len(counts)
+    found = pitman_yor.log_probabilities(docs.where("doc_id IS NOT NULL").distinct(), pitman_yor.fit(docs.where("doc_id < 7").dropDuplicates(["doc_id"])))
+    rows = [r for r in found.collect() if r.doc_id != 5]
+    assert len(rows) == len(TEXTS) - 1
+    for r in rows:
+        own = tokens(TEXTS[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), n)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in own))
+
+
+def test_packed_numbers_come_back():
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 999, np.uint64))
+    for numbers in (keys, keys[:0], keys[:1]):
+        assert (pitman_yor.keys_of(pitman_yor.packed_keys(numbers)) == numbers).all()
+    assert {b for b, _ in pitman_yor._dealt(keys, 7)} == set(range(7))
+
+
 def test_rare_words_are_contexts_too(spark):
     texts = [f"a{i} b{i}" for i in range(3000)]
     model = pitman_yor.fit(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts * 4)], DOCS))
