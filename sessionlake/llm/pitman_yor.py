@@ -232,14 +232,14 @@ def _seated(cells: DataFrame, parts: int, buckets: int, prior: Prior, how: Sampl
 
         pairs = _pairs(contexts[context], words[word])
         order = np.argsort(pairs)
-        excess = customers - prior.discount * tables
+        all_tables = np.rint(tables * how.samples)  # whole numbers pack far better than their mean
         of_words = {
             "customers": np.bincount(word, customers),
             "excess": np.bincount(word, tables) - prior.parent_discount * parent_tables,
             "parent_tables": parent_tables,
         }
         return _table(
-            _rows(True, pairs[order], buckets, excess=excess[order])
+            _rows(True, pairs[order], buckets, customers=customers[order], tables=all_tables[order])
             + _rows(False, words, buckets, **of_words)
             + _rows(False, contexts, buckets, tables=np.bincount(context, tables))
         )
@@ -262,12 +262,13 @@ def _known(rows: pa.Table) -> dict[str, np.ndarray]:
 
 @dataclass(frozen=True)
 class Totals:
-    """Sums over the vocabulary that every probability needs."""
+    """Sums over the vocabulary that every probability needs, and the number of averaged samples."""
 
     customers: int
     tables: float
     parent_tables: float
     words: int
+    samples: int
 
 
 @dataclass(frozen=True)
@@ -275,7 +276,8 @@ class Model:
     """``known`` has the packed counts of words and, where ``paired``, of pairs.
 
     A word follows as many tokens as it precedes, so ``customers`` are also
-    those of its own restaurant, and ``tables`` the tables there.
+    those of its own restaurant, and ``tables`` the tables there. The ``tables`` of a
+    pair are those of all samples together.
     """
 
     known: DataFrame
@@ -308,7 +310,7 @@ def fit(docs: DataFrame, prior: Prior = Prior(), how: Sampling = Sampling()) ->
     total = words.agg(*[F.sum(c) for c in ("all_customers", "all_tables", "all_parent_tables", "n_words")]).first()
     customers, tables, parent_tables, n_words = (x or 0 for x in total)
     known = seated.where("paired").union(words.select(*seated.columns))
-    return Model(known, parts, Totals(int(customers), tables, parent_tables, n_words), prior)
+    return Model(known, parts, Totals(int(customers), tables, parent_tables, n_words, how.samples), prior)
 
 
 def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
@@ -389,7 +391,8 @@ def _scores(
     """Tokens, known tokens, base score and score of each text; ``words`` and ``pairs`` hold all of theirs."""
     before = _before(tokens, starts)
     at, context = np.searchsorted(words["keys"], tokens), np.searchsorted(words["keys"], before)
-    own = pairs["excess"][np.searchsorted(pairs["keys"], _pairs(before, tokens))]
+    pair = np.searchsorted(pairs["keys"], _pairs(before, tokens))
+    own = pairs["customers"][pair] - prior.discount * pairs["tables"][pair] / totals.samples
     customers = words["customers"][at]
 
     base_new = (prior.parent_strength + prior.parent_discount * totals.parent_tables) / (totals.words + 1)
