@@ -44,8 +44,8 @@ class Contents:
     loads: dict[tuple[str, str | None], dict[str, int]]
 
     def days(self, table: str) -> list[str | None]:
-        """The days of ``table`` that hold rows."""
-        return [day for name, day in self.loads if name == table]
+        """The days of ``table`` that hold rows, in order."""
+        return sorted((day for name, day in self.loads if name == table), key=lambda day: day or "")
 
 
 @dataclass(frozen=True)
