@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.jobs import AS_OF
-from sessionlake.operators import cleaning, conform, lake, quality, reports, restatement, sessions, shopping
+from sessionlake.operators import accounts, cleaning, conform, lake, prices, quality, reports, restatement, sessions, shopping
 from sessionlake.schemas import RAW_TABLE_COLUMNS, SESSION_COLUMNS
 from sessionlake.sources import day_tables, outputs, workdir
-from sessionlake.sources.tables import shop_events, stored_sessions
+from sessionlake.sources.tables import lake_events, shop_events, stored_sessions
 
 TRANSFORM_DAY = "2025-04-07"
 
@@ -185,3 +185,20 @@ def category_funnel(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 def bought_together(spark: SparkSession, tables_dir: str, k: int = 10, as_of: str = AS_OF) -> DataFrame:
     """For each product, the ``k`` others that most of the same users bought."""
     return shopping.bought_together(clean_events(spark, tables_dir, as_of), k)
+
+
+def inactivity_sessions(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Sessions by pauses of half an hour in each user's activity, over all file days."""
+    return accounts.inactivity_sessions(shop_events(spark, tables_dir), as_of)
+
+
+def linked_users(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every user with the group of accounts that share session ids with theirs."""
+    return accounts.linked_users(clean_events(spark, tables_dir, as_of))
+
+
+def price_history(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every product's prices as periods, from the lake and all day files."""
+    columns = [F.col("product_id").cast("string").alias("product_id"), "event_time", "price"]
+    delivered = lake.typed_events(shop_events(spark, tables_dir)).select(*columns)
+    return prices.price_history(lake_events(spark, tables_dir).select(*columns).union(delivered), as_of)

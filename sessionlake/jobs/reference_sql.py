@@ -497,3 +497,60 @@ SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS
 FROM active JOIN cohorts USING (user_id)
 GROUP BY cohort_week, week
 """
+
+# Every user's different lines in order; a row half an hour or more after the one before starts a session.
+INACTIVITY_SESSIONS = f"""
+WITH {_TYPED_LINES.strip()},
+kept AS (
+    SELECT * FROM typed
+    WHERE user_id IS NOT NULL AND event_ts IS NOT NULL AND event_ts <= {_AS_OF} AND {_KEEPS_PURCHASE_RULE}
+),
+marked AS (
+    SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) < INTERVAL 30 MINUTE
+                   THEN 0 ELSE 1 END AS starts
+    FROM kept
+),
+placed AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_ts, starts DESC ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS event_count,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+       coalesce(sum(price_value) FILTER (WHERE event_type = 'purchase'), 0) AS total_revenue,
+       count(DISTINCT user_session) AS source_sessions
+FROM placed
+GROUP BY user_id, visit
+"""
+
+# Whoever can be reached over shared session ids, step by step.
+LINKED_USERS = (
+    _CLEAN.replace("WITH", "WITH RECURSIVE", 1)
+    + """,
+members AS (SELECT DISTINCT user_id, session_id FROM clean),
+links AS (SELECT DISTINCT a.user_id, b.user_id AS other FROM members a JOIN members b USING (session_id)),
+reached AS (
+    SELECT user_id, other FROM links
+    UNION
+    SELECT reached.user_id, links.other FROM reached JOIN links ON links.user_id = reached.other
+)
+SELECT user_id, min(other) AS group_id, count(*) AS group_users FROM reached GROUP BY user_id
+"""
+)
+
+PRICE_HISTORY = f"""
+WITH seen AS (
+    SELECT CAST(product_id AS VARCHAR) AS product_id, event_time, price FROM lake_events
+    UNION ALL
+    SELECT product_id, event_time, price FROM ({TYPED_EVENT_ROWS})
+),
+days AS (
+    SELECT product_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, price FROM seen
+    WHERE event_time <= {_AS_OF} AND price > 0 AND isfinite(price)
+    QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY event_time DESC, price) = 1
+),
+changes AS (
+    SELECT * FROM days QUALIFY lag(price) OVER (PARTITION BY product_id ORDER BY day) IS DISTINCT FROM price
+)
+SELECT product_id, day AS valid_from,
+       CAST(lead(day) OVER (PARTITION BY product_id ORDER BY day) - INTERVAL 1 DAY AS DATE) AS valid_to, price
+FROM changes
+"""

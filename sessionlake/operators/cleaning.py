@@ -111,9 +111,9 @@ def with_typed_values(df: DataFrame, pattern: str = STRICT_PATTERN) -> DataFrame
     return df.withColumns({"event_ts": typed_event_time(df, pattern=pattern), "price_value": typed_price(df)})
 
 
-def _reason(as_of: str | datetime) -> Column:
+def _reason(as_of: str | datetime, needs_session: bool) -> Column:
     return (
-        F.when(F.col("user_session").isNull(), F.lit("missing_session"))
+        F.when(F.col("user_session").isNull() & F.lit(needs_session), F.lit("missing_session"))
         .when(F.col("user_id").isNull(), F.lit("missing_user"))
         .when(F.col("event_ts").isNull(), F.lit("bad_time"))
         .when(~purchase_rule_keeps(F.col("event_type"), F.col("price_value")), F.lit("bad_purchase"))
@@ -121,13 +121,16 @@ def _reason(as_of: str | datetime) -> Column:
     )
 
 
-def classify(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> DataFrame:
+def classify(
+    df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN, needs_session: bool = True
+) -> DataFrame:
     """Raw rows with ``event_ts``, ``price_value`` and ``reason``.
 
     ``reason`` is the first cleaning rule the row breaks, in the order of
-    ``REJECT_REASONS``, or NULL for a row that cleaning keeps.
+    ``REJECT_REASONS``, or NULL for a row that cleaning keeps. Without
+    ``needs_session`` a missing session breaks no rule.
     """
-    return with_typed_values(df, pattern).withColumn("reason", _reason(as_of))
+    return with_typed_values(df, pattern).withColumn("reason", _reason(as_of, needs_session))
 
 
 def clean_events(df: DataFrame, as_of: str | datetime, pattern: str = STRICT_PATTERN) -> DataFrame:

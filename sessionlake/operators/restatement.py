@@ -22,13 +22,13 @@ FIGURES = {
 }
 
 
-def distinct_clean_events(raw: DataFrame, as_of: str | datetime) -> DataFrame:
+def distinct_clean_events(raw: DataFrame, as_of: str | datetime, needs_session: bool = True) -> DataFrame:
     """Clean events under the UTC day of their time, lines that were sent again counted once.
 
     Lines are the same if all nine event columns hold the same text, in
     whatever files. Each line is parsed once, before repeats are removed.
     """
-    kept = classify(raw, as_of).where("reason is null")
+    kept = classify(raw, as_of, needs_session=needs_session).where("reason is null")
     lines = kept.groupBy(*EVENT_COLUMNS).agg(F.any_value("event_ts").alias("event_ts"), F.any_value("price_value").alias("price_value"))
     return lines.select(
         F.col("event_ts").alias("event_time"),

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +34,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in ``path``; none if it doesn't exist."""
     jvm = spark.sparkContext._jvm

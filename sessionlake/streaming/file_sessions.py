@@ -14,6 +14,7 @@ for as long as parts of their day can still arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +43,32 @@ def day_file_stream(spark: SparkSession, input_dir: str, max_files_per_trigger:
     return reader.load(input_dir).select("path", F.regexp_extract("path", DAY_FILE_PATTERN, 1).alias("file_date"))
 
 
-def _publish_batch(input_dir: str, output_root: str, as_of: datetime):
-    def publish(batch: DataFrame, batch_id: int) -> None:
+def start_file_stream(
+    spark: SparkSession,
+    input_dir: str,
+    checkpoint_dir: str,
+    keep: Callable[[DataFrame, list[str]], None],
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Call ``keep`` with all raw rows of the days whose files arrive, and with these days.
+
+    It must replace what it kept of these days before. With ``available_now`` the
+    stream stops when idle.
+    """
+
+    def keep_days(batch: DataFrame, batch_id: int) -> None:
         days = [row["file_date"] for row in batch.select("file_date").distinct().collect() if row["file_date"]]
         if days:
-            raw = read_raw_csv(batch.sparkSession, [f"{input_dir}/{day_file_name(day)}" for day in days])
-            replace_sessions(session_stats(clean_events(raw, as_of), as_of), output_root, days)
+            keep(read_raw_csv(batch.sparkSession, [f"{input_dir}/{day_file_name(day)}" for day in days]), days)
 
-    return publish
+    writer = (
+        day_file_stream(spark, input_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(keep_days)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_session_stream(
@@ -63,13 +82,11 @@ def start_session_stream(
 ) -> StreamingQuery:
     """Start the streaming rollup; with ``available_now`` it stops when idle."""
     as_of = as_instant(as_of)
-    writer = (
-        day_file_stream(spark, input_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_publish_batch(input_dir, output_root, as_of))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def keep(raw: DataFrame, days: list[str]) -> None:
+        replace_sessions(session_stats(clean_events(raw, as_of), as_of), output_root, days)
+
+    return start_file_stream(spark, input_dir, checkpoint_dir, keep, available_now, max_files_per_trigger)
 
 
 def run_until_caught_up(

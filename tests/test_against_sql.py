@@ -68,6 +68,9 @@ CASES = {
     "kpi_restatement": (events.kpi_restatement, sql.KPI_RESTATEMENT),
     "category_funnel": (events.category_funnel, sql.CATEGORY_FUNNEL),
     "bought_together": (events.bought_together, sql.BOUGHT_TOGETHER),
+    "inactivity_sessions": (events.inactivity_sessions, sql.INACTIVITY_SESSIONS),
+    "linked_users": (events.linked_users, sql.LINKED_USERS),
+    "price_history": (events.price_history, sql.PRICE_HISTORY),
     "user_retention": (warehouse.user_retention, sql.USER_RETENTION),
 }
 
