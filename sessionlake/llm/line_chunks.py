@@ -36,20 +36,20 @@ def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     text, and rows that repeat both doc_id and text are one document and end up
     alike. NULL ids sort first.
     """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
     keyed = docs.select(
-        F.struct("*").alias("doc"),
         F.col("doc_id").alias("id"),
         F.xxhash64("text").alias("digest"),
         F.col("text").alias("body"),
+        *([F.struct(*others).alias("others")] if others else []),
     )
     repeated = _repeated_lines(keyed, min_words)
     joined = _with_lines(keyed.join(repeated, _same_document(keyed, repeated), "left").select(keyed["*"], "gone"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    body = F.when(F.col("gone").isNull(), F.col("body")).otherwise(text)
-    return joined.select(F.col("doc"), body.alias("body")).select(
-        *[F.col("body").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns]
-    )
+    columns = {"doc_id": F.col("id"), "text": F.when(F.col("gone").isNull(), F.col("body")).otherwise(text)}
+    columns |= {c: F.col("others").getField(c) for c in others}
+    return joined.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def _same_document(left: DataFrame, right: DataFrame) -> Column:
@@ -117,36 +117,29 @@ def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
 
 
 def _repeated_lines(keyed: DataFrame, min_words: int) -> DataFrame:
-    """Per document with repeated passages, the numbers of the lines to remove."""
+    """Per document with repeated passages, the numbers of the lines to remove.
+
+    Only numbers are stored. Candidates' texts are cut out of the documents in the
+    same job that removes lines from them, so Spark can shuffle the documents once
+    for both.
+    """
     chunks = _chunks(keyed, min_words)
     frequent = chunks.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
     spans = chunks.join(frequent, "chunk").groupBy("id", "digest").agg(
         F.collect_set(F.struct("chunk", "start", "size")).alias("spans")
     )
-    texts = _with_lines(
-        spans.join(keyed.select("id", "digest", "body").alias("k"), _same_document(spans, keyed)).select(
-            spans["*"], "body"
-        )
-    )
-    found = texts.select(
-        "id",
-        "digest",
-        F.inline(
-            F.transform(
-                "spans",
-                lambda s: F.struct(
-                    s["chunk"].alias("chunk"),
-                    s["start"].alias("start"),
-                    s["size"].alias("size"),
-                    F.array_join(F.slice("lines", s["start"] + 1, s["size"]), "\n").alias("chunk_text"),
-                ),
-            )
-        ),
-    )
-    found = saved(found, "repeated-chunks")
+    spans = saved(spans, "repeated-chunks")
+    bodies = keyed.select("id", "digest", "body")
+    texts = _with_lines(bodies.join(spans, _same_document(bodies, spans)).select(bodies["*"], "spans"))
+
+    def passage(s: Column) -> Column:
+        text = F.array_join(F.slice("lines", s["start"] + 1, s["size"]), "\n")
+        return F.struct(s["chunk"].alias("chunk"), s["start"].alias("start"), s["size"].alias("size"), text.alias("chunk_text"))
+
     place = F.struct("id", "digest", "start")
     first = (
-        found.groupBy("chunk")
+        texts.select("id", "digest", F.inline(F.transform("spans", passage)))
+        .groupBy("chunk")
         .agg(F.min(place).alias("first"), F.min("chunk_text").alias("low"), F.max("chunk_text").alias("high"))
         .where("low = high")
         .select("chunk", "first")
@@ -154,7 +147,7 @@ def _repeated_lines(keyed: DataFrame, min_words: int) -> DataFrame:
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     start = F.when(same, F.greatest("start", F.col("first.start") + F.col("size"))).otherwise(F.col("start"))
     return (
-        found.drop("chunk_text")
+        spans.select("id", "digest", F.inline("spans"))
         .join(first, "chunk")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy("id", "digest")
