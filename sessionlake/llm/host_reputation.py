@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import ascii_lower, saved
+from sessionlake.llm.tables import ascii_lower
+from sessionlake.sources.workdir import saved
 
 #: Suffixes of two labels under which names are registered; others have one.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.bpe import Ranks, WordIds
-from sessionlake.llm.tables import in_small_batches, numbered, saved
+from sessionlake.llm.tables import in_small_batches, numbered
+from sessionlake.sources.workdir import saved
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 BATCH_BYTES = 2_000_000

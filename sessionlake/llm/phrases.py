@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import UPPER, in_small_batches, saved
+from sessionlake.llm.tables import UPPER, in_small_batches
+from sessionlake.sources.workdir import saved
 
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 END = b"\xff"  # no UTF-8 text holds this byte

@@ -32,7 +32,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import in_blocks, in_small_batches, saved, unpacked
+from sessionlake.llm.tables import in_blocks, in_small_batches, unpacked
+from sessionlake.sources.workdir import saved
 
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 TOKENS_AT_ONCE = 2_000_000

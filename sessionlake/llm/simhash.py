@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.llm.components import component_roots
-from sessionlake.llm.tables import in_small_batches, saved
+from sessionlake.llm.tables import in_small_batches
+from sessionlake.operators.components import component_roots
+from sessionlake.sources.workdir import saved
 
 BITS = 64
 HASH_SEED = 42
@@ -146,9 +147,13 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
 
 
 def _spread_out(fingerprints: DataFrame) -> DataFrame:
-    """Deal few rows that are about to become many to all tasks."""
+    """Deal few rows that are about to become many to all tasks.
+
+    They are dealt by a hash of their own, as Spark would keep rows that it has
+    already grouped by fingerprint in the few tasks that they fill.
+    """
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fingerprints.repartition(tasks, "fingerprint")
+    return fingerprints.repartition(tasks, F.xxhash64("fingerprint"))
 
 
 def _halfway_values(distance: int) -> Column:

@@ -9,21 +9,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlake.sources.workdir import fresh_dir
-
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, UPPER, UPPER.lower())

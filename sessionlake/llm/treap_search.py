@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sessionlake.llm.tables import UPPER, in_small_batches, saved
+from sessionlake.llm.tables import UPPER, in_small_batches
+from sessionlake.sources.workdir import saved
 
 ITEM_BLOCK_BYTES = 4_000_000
 TILE_DOCUMENTS = 1 << 14
