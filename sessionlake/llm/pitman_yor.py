@@ -21,7 +21,7 @@ which answer in the same order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,7 @@ END = np.uint64(xxhash.xxh64_intdigest(b" "))
 TOKENS_AT_ONCE = 2_000_000
 PART_BYTES = 8_000_000
 PAIRING = np.uint64(0x9E3779B97F4A7C15)
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 CELLS = "part int, words binary, contexts binary, n binary"
 # Packed keys of a bucket with what is known of each; a column that says nothing of them is NULL.
 KNOWN = "paired boolean, bucket int, keys binary, customers binary, excess binary, tables binary, parent_tables binary"
@@ -126,8 +127,12 @@ def _before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair of a word and the one before it."""
-    return context * PAIRING + word
+    """One hash for each pair of a word and the one before it.
+
+    Of its bits 56 are used: among a trillion known pairs, one new pair in 70,000 is
+    then taken for a known one, and each pair takes a byte less wherever it is stored.
+    """
+    return context * PAIRING + word & PAIR_BITS
 
 
 def _cells(texts: DataFrame, parts: int) -> DataFrame:
@@ -257,7 +262,7 @@ def _known(rows: pa.Table) -> dict[str, np.ndarray]:
         known[name] = np.zeros(len(keys))
         for start, end, data in zip(starts, starts[1:], rows.column(name), strict=False):
             if data.is_valid:
-                np.add.at(known[name], place[start:end], numbers_of(data.as_py()))
+                known[name][place[start:end]] += numbers_of(data.as_py())  # a row has each key once
     return known
 
 
@@ -324,9 +329,9 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     """
     blocks, buckets, totals, prior = in_blocks(docs), model.buckets, model.totals, model.prior
 
-    def distinct(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(slabs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         words, pairs = [], []
-        for tokens, starts in _slabs(unpacked(block)):
+        for tokens, starts in slabs:
             words.append(np.unique(tokens))
             pairs.append(np.unique(_pairs(_before(tokens, starts), tokens)))
         return np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
@@ -335,7 +340,7 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
         number = block.column("block")[0].as_py()
         rows = [
             {"paired": paired, "bucket": bucket, "block": number, "keys": packed_keys(keys[run])}
-            for paired, keys in zip((False, True), distinct(block), strict=True)
+            for paired, keys in zip((False, True), distinct(_slabs(unpacked(block))), strict=True)
             for bucket, run in _dealt(keys, buckets)
         ]
         return pa.Table.from_pylist(rows, asked_schema)
@@ -355,11 +360,11 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
         if not len(block):
             return pa.Table.from_pylist([], score_schema)
         answers = answers.sort_by([("paired", "ascending"), ("bucket", "ascending")])
-        found = []
-        for paired, keys in zip((False, True), distinct(block), strict=True):
+        found, slabs = [], list(_slabs(unpacked(block)))
+        for paired, keys in zip((False, True), distinct(slabs), strict=True):
             rows = answers.filter(pc.equal(answers["paired"], paired))
             found.append({"keys": keys} | {c: np.concatenate([numbers_of(d.as_py()) for d in rows.column(c)]) for c in COLUMNS[:3]})
-        scores = [_scores(tokens, starts, *found, totals, prior) for tokens, starts in _slabs(unpacked(block))]
+        scores = [_scores(tokens, starts, *found, totals, prior) for tokens, starts in slabs]
         return pa.table([block.column("doc_id"), *map(np.concatenate, zip(*scores, strict=True))], schema=score_schema)
 
     key = [("paired", pa.bool_()), ("bucket", pa.int32()), ("block", pa.int32())]
