@@ -135,6 +135,18 @@ def _pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context * PAIRING + word & PAIR_BITS
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting finds them faster than a hash table."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
+def _places(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is among sorted keys; equal values are looked up once."""
+    different, place = np.unique(values, return_inverse=True)
+    return np.searchsorted(keys, different)[place]
+
+
 def _cells(texts: DataFrame, parts: int) -> DataFrame:
     """How often each word follows each other word, counted for parts of the corpus.
 
@@ -332,9 +344,9 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
     def distinct(slabs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         words, pairs = [], []
         for tokens, starts in slabs:
-            words.append(np.unique(tokens))
-            pairs.append(np.unique(_pairs(_before(tokens, starts), tokens)))
-        return np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
+            words.append(_distinct(tokens))
+            pairs.append(_distinct(_pairs(_before(tokens, starts), tokens)))
+        return _distinct(np.concatenate(words)), _distinct(np.concatenate(pairs))
 
     def ask(block: pa.Table) -> pa.Table:
         number = block.column("block")[0].as_py()
@@ -347,13 +359,12 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         held, rows = _known(known), []
+        n, held = len(held["keys"]), {name: np.append(values, values.dtype.type(0)) for name, values in held.items()}
         for row in asked.to_pylist():
             keys = keys_of(row.pop("keys"))
-            at = np.searchsorted(held["keys"], keys)
-            there = np.append(held["keys"], np.uint64(0))[at] == keys
-            there &= at < len(held["keys"])
-            values = {name: packed(np.where(there, np.append(held[name], 0.0)[at], 0.0)) for name in COLUMNS[:3]}
-            rows.append(row | values)
+            at = np.searchsorted(held["keys"][:n], keys)
+            at[held["keys"][at] != keys] = n  # the last place stands for what isn't known
+            rows.append(row | {name: packed(held[name][at]) for name in COLUMNS[:3]})
         return pa.Table.from_pylist(rows, answer_schema)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -395,9 +406,10 @@ def _scores(
     tokens: np.ndarray, starts: np.ndarray, words: dict[str, np.ndarray], pairs: dict[str, np.ndarray], totals: Totals, prior: Prior
 ) -> tuple[np.ndarray, ...]:
     """Tokens, known tokens, base score and score of each text; ``words`` and ``pairs`` hold all of theirs."""
-    before = _before(tokens, starts)
-    at, context = np.searchsorted(words["keys"], tokens), np.searchsorted(words["keys"], before)
-    pair = np.searchsorted(pairs["keys"], _pairs(before, tokens))
+    at = _places(words["keys"], tokens)
+    context = np.roll(at, 1)
+    context[starts] = np.searchsorted(words["keys"], END)
+    pair = _places(pairs["keys"], _pairs(_before(tokens, starts), tokens))
     own = pairs["customers"][pair] - prior.discount * pairs["tables"][pair] / totals.samples
     customers = words["customers"][at]
 
