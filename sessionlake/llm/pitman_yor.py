@@ -9,8 +9,13 @@ leave and are seated again, each at a new table or an old one with the odds
 that the rest of the seating gives. The customers of a word in all restaurants
 are in one partition. Totals over all words, which change little in a sweep,
 are estimated there from the partition's share of the vocabulary. The
-predictive probabilities use the mean seating of the sweeps after the first
-ones and the exact totals over all partitions, so they sum to 1.
+predictive probabilities are averaged over the sweeps after the first ones. Each
+uses its sweep's exact totals over all partitions, so they sum to 1.
+
+A context gives a word its own customers there, less the discount for their tables,
+and a share of what the parent gives. Only that share is a product of two sampled
+numbers. So pairs need only their tables of all sweeps together, and words keep
+those of every sweep.
 
 What was learned is kept for each word and for each pair of neighbouring words,
 however many there are. Their hashes would hardly compress as single rows, so they
@@ -42,8 +47,8 @@ PAIRING = np.uint64(0x9E3779B97F4A7C15)
 PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 CELLS = "part int, words binary, contexts binary, n binary"
 # Packed keys of a bucket with what is known of each; a column that says nothing of them is NULL.
-KNOWN = "paired boolean, bucket int, keys binary, customers binary, excess binary, tables binary, parent_tables binary"
-COLUMNS = ["customers", "excess", "tables", "parent_tables"]
+KNOWN = "paired boolean, bucket int, keys binary, customers binary, sent binary, tables binary, parent_tables binary"
+COLUMNS = ["customers", "sent", "tables", "parent_tables"]
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,7 @@ def packed(numbers: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(octets.T.tobytes())
 
 
-def numbers_of(data: bytes, kind: type = np.float64) -> np.ndarray:
+def numbers_of(data: bytes, kind: type = np.int64) -> np.ndarray:
     """What ``packed`` was given, as numbers of ``kind``."""
     octets = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
     return np.ascontiguousarray(octets.reshape(8, -1).T).view(kind).ravel()
@@ -190,8 +195,10 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
 
 def sample_seating(
     word: np.ndarray, context: np.ndarray, customers: np.ndarray, part: float, prior: Prior, how: Sampling
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mean tables of each cell, and of each word in the parent restaurant.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tables of each cell in all samples together, and three arrays with a row for
+    each sample: tables of each context, customers that each word sends to the parent
+    restaurant, and its tables there.
 
     ``word`` and ``context`` number those of this partition from 0; ``part`` is
     its share of the vocabulary. A cell's own tables are known and only those of
@@ -201,7 +208,7 @@ def sample_seating(
     random = np.random.default_rng([how.seed, len(word)])
     n_words = int(word.max()) + 1
     tables, parent_tables = np.ones_like(customers), np.ones(n_words, np.int64)
-    mean, parent_mean = np.zeros(len(word)), np.zeros(n_words)
+    all_tables, seatings = np.zeros_like(customers), []
     base = part / (n_words + part)
     for sweep in range(how.burn_in + how.samples):
         sent = np.bincount(word, tables, n_words)
@@ -215,16 +222,19 @@ def sample_seating(
         sent = np.bincount(word, tables, n_words).astype(np.int64)
         parent_tables = seat(sent, np.full(n_words, new * base), prior.parent_discount, random)
         if sweep >= how.burn_in:
-            mean += tables / how.samples
-            parent_mean += parent_tables / how.samples
-    return mean, parent_mean
+            all_tables += tables
+            seatings.append((np.bincount(context, tables).astype(np.int64), sent, parent_tables))
+    return all_tables, *map(np.stack, zip(*seatings, strict=True))
 
 
 def _rows(paired: bool, keys: np.ndarray, buckets: int, **columns: np.ndarray) -> list[dict]:
-    """What is known of sorted keys, a row for each bucket (``KNOWN``)."""
+    """What is known of sorted keys, a row for each bucket (``KNOWN``).
+
+    A column has a number for each key, or a row of them for each sample.
+    """
     return [
         {"paired": paired, "bucket": bucket, "keys": packed_keys(keys[run])}
-        | {name: packed(columns[name][run].astype(np.float64)) if name in columns else None for name in COLUMNS}
+        | {name: packed(columns[name][..., run]) if name in columns else None for name in COLUMNS}
         for bucket, run in _dealt(keys, buckets)
     ]
 
@@ -246,47 +256,53 @@ def _seated(cells: DataFrame, parts: int, buckets: int, prior: Prior, how: Sampl
         cells, cell = np.unique(word * len(contexts) + context, return_inverse=True)
         customers = np.bincount(cell, column("n", np.int64)).astype(np.int64)
         word, context = np.divmod(cells, len(contexts))
-        tables, parent_tables = sample_seating(word, context, customers, 1 / parts, prior, how)
+        tables, of_contexts, sent, parent_tables = sample_seating(word, context, customers, 1 / parts, prior, how)
 
         pairs = _pairs(contexts[context], words[word])
         order = np.argsort(pairs)
-        all_tables = np.rint(tables * how.samples)  # whole numbers pack far better than their mean
-        of_words = {
-            "customers": np.bincount(word, customers),
-            "excess": np.bincount(word, tables) - prior.parent_discount * parent_tables,
-            "parent_tables": parent_tables,
-        }
+        of_words = np.bincount(word, customers).astype(np.int64)
         return _table(
-            _rows(True, pairs[order], buckets, customers=customers[order], tables=all_tables[order])
-            + _rows(False, words, buckets, **of_words)
-            + _rows(False, contexts, buckets, tables=np.bincount(context, tables))
+            _rows(True, pairs[order], buckets, customers=customers[order], tables=tables[order])
+            + _rows(False, words, buckets, customers=of_words, sent=sent, parent_tables=parent_tables)
+            + _rows(False, contexts, buckets, tables=of_contexts)
         )
 
     return cells.groupBy("part").applyInArrow(sample, KNOWN)
 
 
-def _known(rows: pa.Table) -> dict[str, np.ndarray]:
-    """All keys of some rows in order, and the sum of what the rows say of each."""
+def _depth(name: str, samples: int) -> int:
+    """How many numbers a column has for each key; customers don't change between samples."""
+    return 1 if name == "customers" else samples
+
+
+def _known(rows: pa.Table, samples: int) -> dict[str, np.ndarray]:
+    """All keys of some rows in order, and the sum of what the rows say of each.
+
+    ``samples`` is 1 for pairs, whose samples were added up.
+    """
     found = [keys_of(data.as_py()) for data in rows.column("keys")]
     keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True)
     known, starts = {"keys": keys}, np.cumsum([0, *map(len, found)])
     for name in COLUMNS:
-        known[name] = np.zeros(len(keys))
+        known[name] = np.zeros((_depth(name, samples), len(keys)), np.int64)
         for start, end, data in zip(starts, starts[1:], rows.column(name), strict=False):
-            if data.is_valid:
-                known[name][place[start:end]] += numbers_of(data.as_py())  # a row has each key once
+            if data.is_valid:  # a row has each key once
+                known[name][:, place[start:end]] += numbers_of(data.as_py()).reshape(len(known[name]), -1)
     return known
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Sums over the vocabulary that every probability needs, and the number of averaged samples."""
+    """Sums over the vocabulary that every probability needs; those of tables for each sample."""
 
     customers: int
-    tables: float
-    parent_tables: float
     words: int
-    samples: int
+    tables: list[int]
+    parent_tables: list[int]
+
+    @property
+    def samples(self) -> int:
+        return len(self.tables)
 
 
 @dataclass(frozen=True)
@@ -294,8 +310,8 @@ class Model:
     """``known`` has the packed counts of words and, where ``paired``, of pairs.
 
     A word follows as many tokens as it precedes, so ``customers`` are also
-    those of its own restaurant, and ``tables`` the tables there. The ``tables`` of a
-    pair are those of all samples together.
+    those of its own restaurant, and ``tables`` the tables there, for each sample.
+    The ``tables`` of a pair are those of all samples together.
     """
 
     known: DataFrame
@@ -314,21 +330,19 @@ def fit(docs: DataFrame, prior: Prior = Prior(), how: Sampling = Sampling()) ->
     seated = saved(_seated(_cells(texts, parts), parts, parts, prior, how), "seating")
 
     def merge(bucket: pa.Table) -> pa.Table:
-        known = _known(bucket)
-        row, *_ = _rows(False, known.pop("keys"), 1, **known)
-        sums = {f"all_{name}": float(known[name].sum()) for name in COLUMNS} | {"n_words": len(known["tables"])}
+        known = _known(bucket, how.samples)
+        keys = known.pop("keys")
+        row, *_ = _rows(False, keys, 1, **known)
         row["bucket"] = bucket.column("bucket")[0].as_py()
-        merged = _table([row])
-        for name, value in sums.items():
-            merged = merged.append_column(name, pa.array([value]))
-        return merged
-
-    sums = ", ".join(f"all_{name} double" for name in COLUMNS)
-    words = saved(seated.where("NOT paired").groupBy("bucket").applyInArrow(merge, f"{KNOWN}, {sums}, n_words long"), "words")
-    total = words.agg(*[F.sum(c) for c in ("all_customers", "all_tables", "all_parent_tables", "n_words")]).first()
-    customers, tables, parent_tables, n_words = (x or 0 for x in total)
+        sums = [len(keys), *(int(n) for name in summed for n in known[name].sum(axis=1))]
+        return _table([row]).append_column("sums", pa.array([sums], pa.list_(pa.int64())))
+
+    summed = ("customers", "tables", "parent_tables")
+    words = saved(seated.where("NOT paired").groupBy("bucket").applyInArrow(merge, f"{KNOWN}, sums array<long>"), "words")
+    sums = words.agg(*[F.coalesce(F.sum(F.get("sums", F.lit(i))), F.lit(0)) for i in range(2 + 2 * how.samples)]).first()
+    n_words, customers, *tables = sums
     known = seated.where("paired").union(words.select(*seated.columns))
-    return Model(known, parts, Totals(int(customers), tables, parent_tables, n_words, how.samples), prior)
+    return Model(known, parts, Totals(customers, n_words, tables[: how.samples], tables[how.samples :]), prior)
 
 
 def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
@@ -358,15 +372,23 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
         return pa.Table.from_pylist(rows, asked_schema)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        held, rows = _known(known), []
-        n, held = len(held["keys"]), {name: np.append(values, values.dtype.type(0)) for name, values in held.items()}
+        if not len(asked):
+            return pa.Table.from_pylist([], answer_schema)
+        held, rows = _known(known, samples_of[asked.column("paired")[0].as_py()]), []
+        known_keys = held.pop("keys")
+        n, known_keys = len(known_keys), np.append(known_keys, np.uint64(0))
+        held = {name: np.pad(values, ((0, 0), (0, 1))) for name, values in held.items()}
         for row in asked.to_pylist():
             keys = keys_of(row.pop("keys"))
-            at = np.searchsorted(held["keys"][:n], keys)
-            at[held["keys"][at] != keys] = n  # the last place stands for what isn't known
-            rows.append(row | {name: packed(held[name][at]) for name in COLUMNS[:3]})
+            at = np.searchsorted(known_keys[:n], keys)
+            at[known_keys[at] != keys] = n  # the last place stands for what isn't known
+            rows.append(row | {name: packed(values[:, at]) for name, values in held.items()})
         return pa.Table.from_pylist(rows, answer_schema)
 
+    def joined(name: str, paired: bool, runs: pa.ChunkedArray) -> np.ndarray:
+        depth = _depth(name, samples_of[paired])
+        return np.concatenate([numbers_of(run.as_py()).reshape(depth, -1) for run in runs], axis=1)
+
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(block):
             return pa.Table.from_pylist([], score_schema)
@@ -374,19 +396,20 @@ def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
         found, slabs = [], list(_slabs(unpacked(block)))
         for paired, keys in zip((False, True), distinct(slabs), strict=True):
             rows = answers.filter(pc.equal(answers["paired"], paired))
-            found.append({"keys": keys} | {c: np.concatenate([numbers_of(d.as_py()) for d in rows.column(c)]) for c in COLUMNS[:3]})
+            found.append({"keys": keys} | {c: joined(c, paired, rows.column(c)) for c in COLUMNS})
         scores = [_scores(tokens, starts, *found, totals, prior) for tokens, starts in slabs]
         return pa.table([block.column("doc_id"), *map(np.concatenate, zip(*scores, strict=True))], schema=score_schema)
 
+    samples_of = {True: 1, False: totals.samples}
     key = [("paired", pa.bool_()), ("bucket", pa.int32()), ("block", pa.int32())]
     asked_schema = pa.schema([*key, ("keys", pa.binary())])
-    answer_schema = pa.schema([*key, *((name, pa.binary()) for name in COLUMNS[:3])])
+    answer_schema = pa.schema([*key, *((name, pa.binary()) for name in COLUMNS)])
     counted = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
     score_schema = pa.schema([*counted, ("base_score", pa.float64()), ("score", pa.float64())])
 
     asked = blocks.groupBy("block").applyInArrow(ask, "paired boolean, bucket int, block int, keys binary")
     answers = asked.groupBy("paired", "bucket").cogroup(model.known.groupBy("paired", "bucket")).applyInArrow(
-        answer, "paired boolean, bucket int, block int, customers binary, excess binary, tables binary"
+        answer, "paired boolean, bucket int, block int, customers binary, sent binary, tables binary, parent_tables binary"
     )
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -410,13 +433,15 @@ def _scores(
     context = np.roll(at, 1)
     context[starts] = np.searchsorted(words["keys"], END)
     pair = _places(pairs["keys"], _pairs(_before(tokens, starts), tokens))
-    own = pairs["customers"][pair] - prior.discount * pairs["tables"][pair] / totals.samples
-    customers = words["customers"][at]
-
-    base_new = (prior.parent_strength + prior.parent_discount * totals.parent_tables) / (totals.words + 1)
-    parent = (words["excess"][at] + base_new) / (prior.parent_strength + totals.tables)
-    new = prior.strength + prior.discount * words["tables"][context]
-    probability = (own + new * parent) / (prior.strength + words["customers"][context])
+    own = pairs["customers"][0][pair] - prior.discount * pairs["tables"][0][pair] / totals.samples
+    customers, backed_off = words["customers"][0][at], np.zeros(len(tokens))
+    for sample, (all_tables, all_parent_tables) in enumerate(zip(totals.tables, totals.parent_tables, strict=True)):
+        base_new = (prior.parent_strength + prior.parent_discount * all_parent_tables) / (totals.words + 1)
+        excess = words["sent"][sample] - prior.parent_discount * words["parent_tables"][sample]
+        parent = (excess + base_new) / (prior.parent_strength + all_tables)
+        new = prior.strength + prior.discount * words["tables"][sample]
+        backed_off += new[context] * parent[at]
+    probability = (own + backed_off / totals.samples) / (prior.strength + words["customers"][0][context])
     base = (customers + 0.5) / (totals.customers + 0.5 * (totals.words + 1))
     return (
         np.diff(np.append(starts, len(tokens))),

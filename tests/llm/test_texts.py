@@ -90,13 +90,20 @@ def test_probabilities_sum_to_one(spark):
     pairs = pitman_yor.log_probabilities(asked, model).count()
     assert pairs == 2 * (len(seen) + 1)
     rows = model.known.toArrow()
-    words, paired = (pitman_yor._known(rows.filter(pc.equal(rows["paired"], kind))) for kind in (False, True))
+    words, paired = (
+        pitman_yor._known(rows.filter(pc.equal(rows["paired"], kind)), samples)
+        for kind, samples in ((False, model.totals.samples), (True, 1))
+    )
 
     def padded(known, wanted):
         """What is known of the wanted keys, zeros for those never seen."""
         keys = np.unique(np.concatenate([known["keys"], wanted]))
         seen = np.isin(keys, known["keys"])
-        return {"keys": keys} | {c: np.bincount(np.flatnonzero(seen), known[c], len(keys)) for c in pitman_yor.COLUMNS}
+        found = {"keys": keys}
+        for name in pitman_yor.COLUMNS:
+            found[name] = np.zeros((len(known[name]), len(keys)))
+            found[name][:, seen] = known[name]
+        return found
 
     every = np.append(words["keys"], np.uint64(12345))
     for context in ("w1", "w2", "w49", "never"):
@@ -109,6 +116,52 @@ def test_probabilities_sum_to_one(spark):
         assert np.sum(10 ** (both - first)) == pytest.approx(1, abs=1e-5)
 
 
+def test_score_is_the_mean_probability_of_all_samples(spark):
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"w{x}" for x in draw.zipf(1.4, 40) % 60) for _ in range(150)]
+    prior, how = pitman_yor.Prior(), pitman_yor.Sampling(samples=3)
+    model = pitman_yor.fit(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), prior, how)
+
+    tokens = [[int(t) for t in pitman_yor.token_hashes(text)] for text in texts]
+    pairs = Counter(p for text in tokens for p in zip([int(pitman_yor.END), *text], text, strict=False))
+    vocabulary = sorted({w for _, w in pairs})
+    number = {w: i for i, w in enumerate(vocabulary)}
+    cells = sorted(pairs, key=lambda p: (p[1], p[0]))
+    word, context = (np.array([number[p[place]] for p in cells]) for place in (1, 0))
+    customers = np.array([pairs[p] for p in cells])
+
+    def single(samples):
+        """Tables of each pair in the last of so many samples, and what the others tell there."""
+        seated = [pitman_yor.sample_seating(word, context, customers, 1.0, prior, pitman_yor.Sampling(samples=n)) for n in (samples, samples - 1) if n]
+        before = seated[1][0] if samples > 1 else 0
+        return dict(zip(cells, seated[0][0] - before, strict=True)), *(values[-1] for values in seated[0][1:])
+
+    seatings = [single(n + 1) for n in range(how.samples)]
+    of_context = Counter()
+    for (before, _), n in pairs.items():
+        of_context[before] += n
+
+    def probability(before, word):
+        found = []
+        for tables, context_tables, sent, parent_tables in seatings:
+            base = (prior.parent_strength + prior.parent_discount * parent_tables.sum()) / (len(vocabulary) + 1)
+            parent = base
+            if word in number:
+                parent += sent[number[word]] - prior.parent_discount * parent_tables[number[word]]
+            parent /= prior.parent_strength + sent.sum()
+            own = pairs[before, word] - prior.discount * tables.get((before, word), 0)
+            open_tables = context_tables[number[before]] if before in number else 0
+            found.append((own + (prior.strength + prior.discount * open_tables) * parent) / (prior.strength + of_context[before]))
+        return sum(found) / len(found)
+
+    asked = [*texts[:5], "w1 never w2 w1", ""]
+    scores = pitman_yor.log_probabilities(spark.createDataFrame([(i, t, "") for i, t in enumerate(asked)], DOCS), model)
+    for row in scores.collect():
+        text = [int(t) for t in pitman_yor.token_hashes(asked[row.doc_id])]
+        plain = sum(math.log10(probability(*p)) for p in zip([int(pitman_yor.END), *text], text, strict=False))
+        assert row.score == pytest.approx(plain)
+
+
 def test_counts_and_base_score_match_their_formula(docs, monkeypatch):
     monkeypatch.setattr(pitman_yor, "PART_BYTES", 2_000)
     monkeypatch.setattr(pitman_yor, "TOKENS_AT_ONCE", 700)
