@@ -10,13 +10,15 @@ host's posterior is high enough.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.tables import ascii_lower
 from sessionlake.sources.workdir import saved
 
-#: Suffixes of two labels under which names are registered; others have one.
+#: Common suffixes of two labels under which names are registered; others have one.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 
 LEVELS = ("suffix", "domain", "host")
@@ -48,19 +50,19 @@ def matching_rule(host: Column, path: Column, rules: Rules) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in longest_first], F.lit(None).cast("string"))
 
 
-def host_posteriors(outcomes: DataFrame) -> DataFrame:
+def host_posteriors(outcomes: DataFrame, two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """The beta posterior (good, bad) of every host.
 
     ``outcomes`` has host and good (true, false, or NULL for pages nobody
     judged). A host without judged pages gets its domain's posterior mean with
-    the prior's strength.
+    the prior's strength. Hosts are names without a port.
     """
     hosts = outcomes.groupBy("host").agg(
         F.count_if("good").alias("host_good"), F.count("good").alias("host_n")
     )
     labels = F.split("host", r"\.")
     two = F.array_join(F.slice(labels, -2, 2), ".")
-    suffix_size = F.when((F.size(labels) > 1) & two.isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
+    suffix_size = F.when((F.size(labels) > 1) & two.isin(*two_label_suffixes), 2).otherwise(1)
 
     def last(n: Column) -> Column:
         return F.array_join(F.slice(labels, -F.least(n, F.size(labels)), F.least(n, F.size(labels))), ".")
@@ -104,11 +106,19 @@ def _strength(groups: DataFrame, level: str) -> float:
 
 
 def judge_urls(
-    pages: DataFrame, good: Column, rules: Rules, least_share: float = 0.5, deviations: float = 1.645
+    pages: DataFrame,
+    good: Column,
+    rules: Rules,
+    least_share: float = 0.5,
+    deviations: float = 1.645,
+    two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """One row per row of ``pages`` with its verdict, ``allow`` or ``block``.
 
-    ``good`` judges a page where it can and is NULL elsewhere. Columns:
+    ``good`` is the labelled outcome of a page, such as a column joined from a table
+    of labels, and NULL for pages without one. All ports of a host share its
+    record. A host whose last two labels are among ``two_label_suffixes`` is
+    registered under both. Columns:
     page_id, host, path, rule (NULL where none fits), verdict, and the share
     of good pages expected of the host with its lower bound, the mean less
     ``deviations`` standard deviations. Pages without a host are judged as one
@@ -120,14 +130,16 @@ def judge_urls(
     a, b = F.col("good"), F.col("bad")
     mean = a / (a + b)
     bound = mean - deviations * F.sqrt(mean * (1 - mean) / (a + b + 1))
-    known = host_posteriors(parts).select("host", mean.alias("good_share"), bound.alias("good_share_bound"))
+    parts = parts.withColumn("site", F.regexp_replace("host", r":\d*$", ""))
+    outcomes = parts.select(F.col("site").alias("host"), "good")
+    known = host_posteriors(outcomes, two_label_suffixes).select(F.col("host").alias("site"), mean.alias("good_share"), bound.alias("good_share_bound"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.create_map(*[F.lit(x) for action, name in rules for x in (name, action)]) if rules else None
     by_record = F.when(F.col("good_share_bound") >= least_share, "allow").otherwise("block")
     verdict = F.coalesce(by_rule[F.col("rule")], by_record) if rules else by_record
     return (
         parts.drop("good")
-        .join(known, "host")
+        .join(known, "site")
         .withColumn("rule", rule)
         .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "good_share", "good_share_bound")
     )

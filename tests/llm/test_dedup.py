@@ -73,6 +73,30 @@ def test_repeated_passages_of_short_lines(spark):
     assert after[3] == [row] * 2
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_passages_match_comparing_them_all(spark, seed):
+    draw = random.Random(seed)
+    stock = [words(500 + i, 1 + i % 5) for i in range(25)]
+    texts = [[draw.choice(stock) for _ in range(draw.randint(1, 14))] for _ in range(30)]
+    for _ in range(20):  # passages taken from one text into another
+        source, target = draw.choice(texts), draw.choice(texts)
+        start = draw.randrange(len(source))
+        target[len(target) // 2 : len(target) // 2] = source[start : start + draw.randint(2, 8)]
+    first, gone = {}, {i: set() for i in range(len(texts))}
+    for i, text in enumerate(texts):
+        for start in range(len(text)):
+            for end in range(start + 2, len(text) + 1):
+                passage = "\n".join(text[start:end])
+                if len(passage.split()) >= 8:
+                    doc, place = first.setdefault(passage, (i, start))
+                    if (doc, place) != (i, start):
+                        gone[i].update(range(max(start, place + end - start) if doc == i else start, end))
+    docs = spark.createDataFrame([(i, "\n".join(t), "x") for i, t in enumerate(texts)], DOCS)
+    after = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert any(gone.values())
+    assert after == {i: "\n".join(line for k, line in enumerate(t) if k not in gone[i]) for i, t in enumerate(texts)}
+
+
 def test_repeated_passages_of_odd_rows(spark):
     copy = "\n".join(lines(1, 8))
     rows = [(1, copy, "a"), (1, copy, "a"), (2, None, "b"), (3, "", "c"), (4, "\n\n\n", "d"), (5, "\n\n\n", "e"), (None, "one line", "f")]
