@@ -4,14 +4,14 @@ A fingerprint bit is set if it is set in over half of the hashes of the
 document's word shingles. To find fingerprints at most ``distance`` bits apart
 without comparing all pairs, each is cut into so few segments that one of them
 differs in at most one bit. Leaving out each bit of each segment in turn gives
-its signatures; two such fingerprints share one, so an equality join finds
-them, and counting the differing bits confirms the link.
-
-Where more than two different fingerprints share a signature, their pairs would
-grow with the square of their number. They are linked another way, as exactly:
-each is noted under every value that lies up to half of ``distance`` bits away
-from it. Two fingerprints have such a value in common just when they are close
-enough, so all that are noted under a value are linked to the first of them.
+its signatures; two such fingerprints share one, so equal signatures give the
+candidates.
+
+Pairing off all that share a signature would grow with the square of their number.
+Instead each candidate is noted under every value that lies up to half of
+``distance`` bits away from it. Two fingerprints have such a value in common just
+when they are close enough, so all that are noted under a value are linked to the
+first of them.
 """
 
 from __future__ import annotations
@@ -132,18 +132,11 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     Every close pair is linked, directly or through fingerprints close to both.
     """
     signatures = _masked(_spread_out(fingerprints), _segment_masks(distance))
-    shared = signatures.groupBy("mask_no", "rest").agg(
-        F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
-    )
-    shared = saved(shared.where("n > 1"), "signatures")
-    pairs = shared.where("n = 2").select("a", "b")
-    close = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-
-    crowded = signatures.join(shared.where("n > 2"), ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
-    noted = _spread_out(crowded).select("fingerprint", F.explode(_halfway_values(distance)).alias("value"))
+    shared = signatures.groupBy("mask_no", "rest").agg(F.count("*").alias("n")).where("n > 1")
+    alike = signatures.join(shared, ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
+    noted = _spread_out(alike).select("fingerprint", F.explode(_halfway_values(distance)).alias("value"))
     first = noted.groupBy("value").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
-    chained = noted.join(first, "value").select("a", F.col("fingerprint").alias("b")).where("a != b")
-    return close.union(chained).distinct()
+    return noted.join(first, "value").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
 
 
 def _spread_out(fingerprints: DataFrame) -> DataFrame:
