@@ -36,6 +36,17 @@ def lake_rows(raw: DataFrame) -> DataFrame:
     return with_event_date(typed.withColumns({name: _whole_number(F.col(name)) for name in NUMBERED}))
 
 
+def rows_to_add(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """Each distinct row of ``arrived`` that ``held`` lacks; both have the same columns.
+
+    Rows are shuffled before they are grouped. Nearly all differ, so grouping them
+    where they are read as well would only hold all rows of a file in memory.
+    """
+    both = arrived.withColumn("held", F.lit(False)).union(held.withColumn("held", F.lit(True)))
+    grouped = both.repartition(*arrived.columns).groupBy(*arrived.columns).agg(F.bool_or("held").alias("held"))
+    return grouped.where("NOT held").select(*arrived.columns)
+
+
 def merge_files(raw: DataFrame, lake: Store) -> Merged:
     """Add the rows of one or more day files to the days on which they happened.
 
@@ -49,9 +60,7 @@ def merge_files(raw: DataFrame, lake: Store) -> Merged:
     arrived = lake_rows(raw).select(*columns)
     days = [row[0] for row in arrived.select(lake.day_column).distinct().collect()]
     held = day_tables.read(spark, lake.root, lake.table, lake.schema, lake.day_column, days)
-    both = arrived.withColumn("held", F.lit(False)).union(held.withColumn("held", F.lit(True)))
-    new = both.groupBy(*columns).agg(F.bool_or("held").alias("held")).where("NOT held").select(*columns)
-    load = replace(day_tables.write(new, lake.root, lake.table, lake.day_column), started=started)
+    load = replace(day_tables.write(rows_to_add(arrived, held), lake.root, lake.table, lake.day_column), started=started)
     day_tables.publish(spark, lake.root, [load], list(load.rows), replaces=False)
     now = day_tables.contents(spark, lake.root)
     rows = sum(n for (table, _), loads in now.loads.items() if table == lake.table for n in loads.values())
