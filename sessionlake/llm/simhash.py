@@ -80,15 +80,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     fingerprint there and tells components apart; component_id is the smallest
     doc_id. Rows without a doc_id take part but never name a component (NULL if
     no row of it has an id), and components that share a doc_id can share a name.
+    All tables grow with ``docs``, so none is broadcast from the driver.
     """
     rows = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = component_roots(close_fingerprints(distinct.select("fingerprint"), distance))
     root = F.coalesce("root", "fingerprint").alias("root")
-    members = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", root)
+    members = distinct.join(roots.hint("merge"), distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", root)
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(names, "root").select("fingerprint", "root", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "digest", "fingerprint", "root", "component_id")
+    named = members.join(names.hint("merge"), "root").select("fingerprint", "root", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select("doc_id", "digest", "fingerprint", "root", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -133,10 +134,10 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     """
     signatures = _masked(_spread_out(fingerprints), _segment_masks(distance))
     shared = signatures.groupBy("mask_no", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    alike = signatures.join(shared, ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
+    alike = signatures.join(shared.hint("merge"), ["mask_no", "rest"], "left_semi").select("fingerprint").distinct()
     noted = _spread_out(alike).select("fingerprint", F.explode(_halfway_values(distance)).alias("value"))
     first = noted.groupBy("value").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return noted.join(first, "value").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
+    return noted.join(first.hint("merge"), "value").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
 
 
 def _spread_out(fingerprints: DataFrame) -> DataFrame:

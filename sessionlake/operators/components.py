@@ -14,7 +14,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one type, ``a`` and ``b``. The root is the
     smallest node of the component. Nodes are tied to their smallest neighbour in
     turn from above and from below until every component is a star; the number of
-    rounds grows with the logarithm of the component's size.
+    rounds grows with the logarithm of the component's size. Links are joined by
+    shuffling both sides: each round's tables would otherwise pass through the
+    driver, which keeps those of many rounds.
     """
     pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root")
     pairs = saved(pairs.distinct(), "links")
@@ -35,11 +37,11 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of all its neighbours."""
     both = pairs.union(pairs.select("root", "node")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("root"))
+    return both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("node"), F.col("least").alias("root"))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     least = pairs.groupBy("node").agg(F.min("root").alias("least"))
-    moved = pairs.join(least, "node").where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    moved = pairs.join(least.hint("merge"), "node").where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.union(least.select("node", F.col("least").alias("root"))).distinct()
